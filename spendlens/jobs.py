@@ -16,9 +16,14 @@ from pyspark.sql import functions as F
 from spendlens import session as S
 from spendlens.functions.money import from_micros
 from spendlens.functions.timeparts import UTC
+from spendlens.operators import audits as audit_ops
+from spendlens.operators import breakdowns as breakdown_ops
 from spendlens.operators import budgets as budget_ops
 from spendlens.operators import digest as digest_ops
+from spendlens.operators import models as model_ops
 from spendlens.operators import notifications as note_ops
+from spendlens.operators import series as series_ops
+from spendlens.operators import sketches as sketch_ops
 from spendlens.operators import spend as spend_ops
 from spendlens.plans import backfill as backfill_plan
 from spendlens.plans import daily_report as report_plan
@@ -228,3 +233,220 @@ def cap_alerts(spark: SparkSession, root: str) -> DataFrame:
 def budget_threshold_crossings(spark: SparkSession, root: str) -> DataFrame:
     """When each budget first crossed each alert threshold in each interval."""
     return note_ops.threshold_crossings(_decoded(spark, root))
+
+
+def notification_export_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Each budget's latest notified month cost against the exported cost."""
+    board = note_ops.status_board(note_ops.latest_per_message(_decoded(spark, root)))
+    billing = read_table(spark, root, "billing_export")
+    return audit_ops.reconcile_notifications(board, billing)
+
+
+def post_cap_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Spend that kept accruing on capped projects after the disable request."""
+    actions = cap_actions_batch(spark, root)
+    return audit_ops.post_cap_spend(read_table(spark, root, "billing_export"), actions).select(
+        "project_id", "enable_epoch", "currency", "cost_after", "lines_after", "last_usage"
+    )
+
+
+def disabled_project_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Disabled projects that still export usage after their status check."""
+    billing = _billing(spark, root)
+    return audit_ops.disabled_project_spend(billing, read_table(spark, root, "billing_status")).select(
+        "project_id", "currency", "cost_after", "lines_after", "last_usage"
+    )
+
+
+# --- breakdowns, audits and series over the whole export ----------------
+
+
+def service_month_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Cost per invoice month, service and currency."""
+    return breakdown_ops.service_month_cost(_billing(spark, root))
+
+
+def label_cost_allocation(spark: SparkSession, root: str) -> DataFrame:
+    """Chargeback by the 'team' label per invoice month and currency."""
+    return breakdown_ops.label_cost_allocation(_billing(spark, root))
+
+
+def label_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Inventory of resource label keys."""
+    return breakdown_ops.label_inventory(_billing(spark, root))
+
+
+def region_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Cost per invoice month, region and currency."""
+    return breakdown_ops.region_cost(_billing(spark, root))
+
+
+def top_skus_per_project(spark: SparkSession, root: str, month: str = DEFAULT_MONTH, k: int = 5) -> DataFrame:
+    """The k costliest SKUs of each project in an invoice month."""
+    return breakdown_ops.top_skus_per_project(_billing(spark, root), month, k)
+
+
+def top_projects_by_month(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The k costliest projects per invoice month and currency."""
+    return breakdown_ops.top_projects_by_month(_billing(spark, root), k)
+
+
+def month_over_month_change(spark: SparkSession, root: str) -> DataFrame:
+    """Project cost per invoice month against the month before."""
+    return breakdown_ops.month_over_month_change(_billing(spark, root))
+
+
+def rolling_7day_cost(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Trailing seven-day cost per project, currency and local usage day."""
+    return series_ops.rolling_7day_cost(_billing(spark, root), tz)
+
+
+def cost_share_by_service(spark: SparkSession, root: str) -> DataFrame:
+    """Each service's share of a project's invoice-month cost."""
+    return breakdown_ops.cost_share_by_service(_billing(spark, root))
+
+
+def credit_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Credits per invoice month, credit type and currency."""
+    return breakdown_ops.credit_summary(_billing(spark, root))
+
+
+def late_rows_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Late and prior-month lines per ingestion day."""
+    return audit_ops.late_rows_audit(_billing(spark, root))
+
+
+def post_close_cost(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Cost posted to an invoice month after the month closed."""
+    return audit_ops.post_close_cost(_billing(spark, root), tz)
+
+
+def duplicate_line_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Exact repeated lines per ingestion day and the cost they double count."""
+    return audit_ops.duplicate_line_audit(_billing(spark, root))
+
+
+def missing_export_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days without exported lines inside each account's export span."""
+    return audit_ops.missing_export_days(_billing(spark, root))
+
+
+def sku_unit_cost(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Effective unit cost per SKU, local usage day, currency and unit."""
+    return series_ops.sku_unit_cost(_billing(spark, root), tz)
+
+
+def currency_mix_projects(spark: SparkSession, root: str) -> DataFrame:
+    """Projects billed in more than one currency within an invoice month."""
+    return breakdown_ops.currency_mix_projects(_billing(spark, root))
+
+
+def cost_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Cost subtotals at account, project and service level with a grand total."""
+    return breakdown_ops.cost_rollup(_billing(spark, root))
+
+
+def unattributed_cost_allocation(spark: SparkSession, root: str) -> DataFrame:
+    """Project-less cost spread over the account's projects by their own cost."""
+    return breakdown_ops.unattributed_cost_allocation(_billing(spark, root))
+
+
+def project_activity(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """First and last usage, active days and lines of every billed project."""
+    return audit_ops.project_activity(_billing(spark, root), tz)
+
+
+def hourly_cost_profile(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Cost by local hour of usage per service and currency."""
+    return series_ops.hourly_cost_profile(_billing(spark, root), tz)
+
+
+def dormant_budgets(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Current budgets whose project exported no cost in the last 32 days."""
+    billing = _billing(spark, root)
+    return audit_ops.dormant_budgets(billing, budget_ops.latest_budgets(read_table(spark, root, "budgets")), as_of)
+
+
+def budget_name_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Budgets naming no billed project exactly, with a case/space candidate."""
+    billing = _billing(spark, root)
+    return audit_ops.budget_name_mismatches(billing, budget_ops.latest_budgets(read_table(spark, root, "budgets")))
+
+
+def export_freshness(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per account, how current the export is at as_of."""
+    return audit_ops.export_freshness(_billing(spark, root), as_of)
+
+
+def invoice_month_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Cost, credits and net cost per account, invoice month, project and currency."""
+    return breakdown_ops.invoice_month_totals(_billing(spark, root))
+
+
+def daily_project_cost(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Cost per project, currency and local usage day over the whole export."""
+    return series_ops.daily_project_cost(_billing(spark, root), tz)
+
+
+def distinct_skus_per_project(spark: SparkSession, root: str) -> DataFrame:
+    """Exact distinct SKUs and services per project and invoice month."""
+    return series_ops.distinct_skus_per_project(_billing(spark, root))
+
+
+def approx_distinct_skus(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch estimate of distinct SKUs per project and invoice month."""
+    return sketch_ops.approx_distinct_skus(_billing(spark, root))
+
+
+def daily_cost_percentiles(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Exact percentiles of project-day cost per service and currency."""
+    return series_ops.daily_cost_percentiles(_billing(spark, root), tz)
+
+
+def approx_daily_cost_quantiles(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Approximate percentiles of project-day cost per service and currency."""
+    return sketch_ops.approx_daily_cost_quantiles(_billing(spark, root), tz)
+
+
+def approx_top_skus(spark: SparkSession, root: str) -> DataFrame:
+    """The SKUs carrying the most cost per currency."""
+    return sketch_ops.approx_top_skus(_billing(spark, root))
+
+
+def daily_cost_spikes(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Project-days costing over three times the mean of the week before."""
+    return series_ops.daily_cost_spikes(_billing(spark, root), tz)
+
+
+def smoothed_daily_cost(spark: SparkSession, root: str, tz: str = DEFAULT_TZ, alpha: float = 0.3) -> DataFrame:
+    """Exponentially smoothed daily cost per project and currency."""
+    return series_ops.smoothed_daily_cost(_billing(spark, root), tz, alpha)
+
+
+def month_end_forecast(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Forecast of each project's invoice-month total from the cost so far."""
+    return model_ops.month_end_forecast(_billing(spark, root), as_of, tz)
+
+
+def project_spend_clusters(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Projects grouped into clusters of similar spending profile."""
+    return model_ops.project_spend_clusters(_billing(spark, root), tz)
+
+
+def spend_anomaly_model(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Each project-day scored against the project's own recent normal."""
+    return model_ops.spend_anomaly_model(_billing(spark, root), tz)
+
+
+def budget_burn_down(spark: SparkSession, root: str, month: str = DEFAULT_MONTH, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Cumulative invoice-month cost per project and usage day against its budget."""
+    billing = _billing(spark, root).where(F.col("invoice.month") == F.lit(month))
+    latest = budget_ops.latest_budgets(read_table(spark, root, "budgets"))
+    usable = latest.where(F.col("budget_units").isNotNull() & (F.col("budget_units") != 0)).select("project_id")
+    rows = billing.join(usable, billing["project.id"] == usable["project_id"], "left_semi")
+    return budget_ops.budget_burn_down(series_ops.daily_micros(rows, tz), latest)
+
+
+def usd_normalised_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Cost per invoice month and project in US dollars at each line's rate."""
+    return breakdown_ops.usd_normalised_cost(_billing(spark, root))
