@@ -28,7 +28,10 @@ from spendlens.operators import spend as spend_ops
 from spendlens.plans import backfill as backfill_plan
 from spendlens.plans import daily_report as report_plan
 from spendlens.sources import outbox
-from spendlens.sources.tables import read_billing, read_table
+from spendlens.sources.tables import read_billing, read_table, stream_table, table_path
+from spendlens.streaming import cap_stream, spend_streams
+from spendlens.streaming import notification_streams as note_streams
+from spendlens.streaming.partials import run_to_completion
 
 DEFAULT_AS_OF = datetime(2026, 12, 14, 22, 0, tzinfo=UTC)
 DEFAULT_TZ = "Australia/Sydney"
@@ -450,3 +453,71 @@ def budget_burn_down(spark: SparkSession, root: str, month: str = DEFAULT_MONTH,
 def usd_normalised_cost(spark: SparkSession, root: str) -> DataFrame:
     """Cost per invoice month and project in US dollars at each line's rate."""
     return breakdown_ops.usd_normalised_cost(_billing(spark, root))
+
+
+# --- streams: each job runs its stream over the table's files to the end
+# (available-now trigger) in a fresh folder and returns the stored result.
+
+
+def _stream_folder(spark: SparkSession, kind: str) -> str:
+    S.prepare(spark)
+    return S.fresh_folder(spark, kind)
+
+
+def budget_cap_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Continuous capping over the notification stream; returns the requests written."""
+    base = _stream_folder(spark, "budget_cap_stream")
+    stream = stream_table(spark, root, "budget_messages", files_per_batch=1)
+    query = cap_stream.start_cap_stream(
+        stream, table_path(root, "billing_status"), table_path(root, "cap_ledger"), base
+    )
+    run_to_completion(query)
+    return cap_stream.requests(spark, base).select(*note_ops.ACTION_COLUMNS)
+
+
+def unique_notifications(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming de-duplication of redelivered notifications."""
+    base = _stream_folder(spark, "unique_notifications")
+    stream = stream_table(spark, root, "budget_messages", files_per_batch=1)
+    run_to_completion(note_streams.start_unique(stream, f"{base}/partials", f"{base}/checkpoint"))
+    return note_streams.unique_notifications(spark, f"{base}/partials")
+
+
+def budget_status_board(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming board of each budget's latest reported cost per interval."""
+    base = _stream_folder(spark, "budget_status_board")
+    stream = stream_table(spark, root, "budget_messages", files_per_batch=1)
+    run_to_completion(note_streams.start_board(stream, f"{base}/partials", f"{base}/checkpoint"))
+    return note_streams.status_board(spark, f"{base}/partials")
+
+
+def hourly_spend_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming hourly cost per project and currency on export time."""
+    base = _stream_folder(spark, "hourly_spend_stream")
+    stream = stream_table(spark, root, "billing_export", files_per_batch=1)
+    run_to_completion(spend_streams.start_hourly(stream, f"{base}/partials", f"{base}/checkpoint"))
+    return spend_streams.hourly_spend(spark, f"{base}/partials")
+
+
+def rolling_24h_spend_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming rolling 24-hour cost per project and currency, hourly."""
+    base = _stream_folder(spark, "rolling_24h_spend_stream")
+    stream = stream_table(spark, root, "billing_export", files_per_batch=1)
+    run_to_completion(spend_streams.start_hourly(stream, f"{base}/partials", f"{base}/checkpoint"))
+    return spend_streams.rolling_24h_spend(spark, f"{base}/partials")
+
+
+def mtd_spend_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming invoice-month cost per project, currency and category."""
+    base = _stream_folder(spark, "mtd_spend_stream")
+    stream = stream_table(spark, root, "billing_export", files_per_batch=1)
+    run_to_completion(spend_streams.start_mtd(stream, f"{base}/partials", f"{base}/checkpoint"))
+    return spend_streams.mtd_spend(spark, f"{base}/partials")
+
+
+def billing_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream export files into a flattened table partitioned by ingestion day."""
+    base = _stream_folder(spark, "billing_stream_ingest")
+    stream = stream_table(spark, root, "billing_export", files_per_batch=1)
+    run_to_completion(spend_streams.start_ingest(stream, f"{base}/table", f"{base}/checkpoint"))
+    return spend_streams.read_ingested(spark, f"{base}/table")

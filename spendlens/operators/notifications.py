@@ -49,7 +49,7 @@ def _finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
-def decode_notifications(raw: DataFrame) -> DataFrame:
+def decode_notifications(raw: DataFrame, passthrough: tuple[str, ...] = ()) -> DataFrame:
     """Envelopes to typed rows; one output row per input row.
 
     ``data`` must be standard padded base64 of strict UTF-8 holding one JSON
@@ -58,6 +58,7 @@ def decode_notifications(raw: DataFrame) -> DataFrame:
     bare NaN or Infinity is read leniently, so such an amount is reported as
     a bad amount rather than bad JSON. ``reject_reason`` is one of
     bad_base64, bad_utf8, bad_json, bad_amount, or NULL for a valid row.
+    ``passthrough`` names raw columns to keep beside the typed ones.
     """
     data = F.col("data")
     b64_ok = data.rlike(_BASE64_TEXT) & (F.length(data) % 4 == 0)
@@ -107,6 +108,7 @@ def decode_notifications(raw: DataFrame) -> DataFrame:
         "message_id",
         "publish_time",
         "delivery_attempt",
+        *passthrough,
         kept(F.col("_name")).alias("budget_display_name"),
         kept(F.when(_finite(F.col("_cost")), F.col("_cost"))).alias("cost_amount"),
         kept(F.when(_finite(F.col("_budget")), F.col("_budget"))).alias("budget_amount"),
