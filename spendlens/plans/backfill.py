@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.categories import cost_category
 from spendlens.functions.money import sum_micros
-from spendlens.functions.timeparts import local_report_moment
+from spendlens.functions.timeparts import local_report_moment, window_start_date
 from spendlens.operators.spend import SNAPSHOT_KEY, floor_micros
-from spendlens.sources.tables import billing_window_filter, flatten_billing
+from spendlens.sources.tables import flatten_billing
 
 REPORT_TIME = "09:00:00"
 
@@ -39,8 +39,9 @@ def snapshot_history(
     """
     first_moment = local_report_moment(first, tz)
     last_moment = local_report_moment(last, tz)
-    rows = billing_window_filter(billing, first_moment, lookback_days).where(
-        F.col("export_time") <= F.lit(last_moment)
+    rows = billing.where(
+        (F.col("partition_date") >= F.lit(window_start_date(first_moment, lookback_days)))
+        & (F.col("export_time") <= F.lit(last_moment))
     )
     items = flatten_billing(rows).withColumn("cost_category", cost_category(F.col("service")))
     local = F.from_utc_timestamp(F.col("export_time"), tz)
