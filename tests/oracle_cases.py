@@ -1,7 +1,7 @@
 """Pairs of (job, DuckDB SQL) that must agree on any input tables."""
 
 from spendlens import jobs
-from spendlens.operators import audits_sql, breakdowns_sql, budgets_sql, series_sql, spend_sql
+from spendlens.operators import audits_sql, breakdowns_sql, budgets_sql, notifications_sql, series_sql, spend_sql
 from spendlens.plans import backfill_sql
 from spendlens.streaming import streams_sql
 
@@ -55,4 +55,14 @@ CASES = {
     "mtd_spend_stream": (jobs.mtd_spend_stream, streams_sql.MTD_SPEND_STREAM_SQL),
     "billing_stream_ingest": (jobs.billing_stream_ingest, streams_sql.BILLING_STREAM_INGEST_SQL),
     "unique_notifications": (jobs.unique_notifications, streams_sql.UNIQUE_NOTIFICATIONS_SQL),
+    "decoded_notifications": (jobs.decoded_notifications, notifications_sql.DECODED_NOTIFICATIONS_SQL),
+    "budget_breaches": (jobs.budget_breaches, notifications_sql.BUDGET_BREACHES_SQL),
+    "billed_breaches": (jobs.billed_breaches, notifications_sql.BILLED_BREACHES_SQL),
+    "cap_actions_batch": (jobs.cap_actions_batch, notifications_sql.CAP_ACTIONS_BATCH_SQL),
+    "cap_alerts": (jobs.cap_alerts, notifications_sql.CAP_ALERTS_SQL),
+    "budget_threshold_crossings": (jobs.budget_threshold_crossings, notifications_sql.BUDGET_THRESHOLD_CROSSINGS_SQL),
+    "budget_status_board": (jobs.budget_status_board, notifications_sql.BUDGET_STATUS_BOARD_SQL),
+    "notification_export_reconcile": (jobs.notification_export_reconcile, notifications_sql.NOTIFICATION_EXPORT_RECONCILE_SQL),
+    "post_cap_spend": (jobs.post_cap_spend, notifications_sql.POST_CAP_SPEND_SQL),
+    "disabled_project_spend": (jobs.disabled_project_spend, notifications_sql.DISABLED_PROJECT_SPEND_SQL),
 }
