@@ -49,6 +49,18 @@ def _finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
+def evaluate_once(df: DataFrame, *columns: Column) -> DataFrame:
+    """Append ``columns``, each evaluated exactly once per row.
+
+    The values come out of a one-row generator. The optimizer cannot push a
+    later filter below a generator that produces the filtered columns, nor
+    fold the expressions into later projections, so an expensive expression
+    (a base64 decode, a JSON parse) is never re-evaluated for each place
+    that reads it.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*columns))))
+
+
 def decode_notifications(raw: DataFrame, passthrough: tuple[str, ...] = ()) -> DataFrame:
     """Envelopes to typed rows; one output row per input row.
 
@@ -61,16 +73,22 @@ def decode_notifications(raw: DataFrame, passthrough: tuple[str, ...] = ()) -> D
     ``passthrough`` names raw columns to keep beside the typed ones.
     """
     data = F.col("data")
-    b64_ok = data.rlike(_BASE64_TEXT) & (F.length(data) % 4 == 0)
-    staged = (
-        raw.withColumn("_b64_ok", F.coalesce(b64_ok, F.lit(False)))
-        .withColumn("_raw", F.when(F.col("_b64_ok"), F.expr("try_to_binary(data, 'base64')").cast("string")))
-        .withColumn("_text", F.when(F.expr("is_valid_utf8(_raw)"), F.col("_raw")))
-        .withColumn("_v", F.expr("try_parse_json(_text)"))
-        .withColumn(
-            "_j",
-            F.when(F.col("_v").isNull() & F.col("_text").isNotNull(), F.from_json("_text", _LENIENT_SCHEMA, _LENIENT_OPTIONS)),
-        )
+    b64_ok = F.coalesce(data.rlike(_BASE64_TEXT) & (F.length(data) % 4 == 0), F.lit(False))
+    staged = evaluate_once(
+        raw.select("message_id", "publish_time", "delivery_attempt", *passthrough, "data"),
+        b64_ok.alias("_b64_ok"),
+    )
+    staged = evaluate_once(
+        staged, F.when(F.col("_b64_ok"), F.expr("try_to_binary(data, 'base64')").cast("string")).alias("_raw")
+    )
+    staged = evaluate_once(staged, F.when(F.expr("is_valid_utf8(_raw)"), F.col("_raw")).alias("_text"))
+    staged = evaluate_once(staged, F.expr("try_parse_json(_text)").alias("_v"))
+    staged = evaluate_once(
+        staged,
+        F.when(
+            F.col("_v").isNull() & F.col("_text").isNotNull(),
+            F.from_json("_text", _LENIENT_SCHEMA, _LENIENT_OPTIONS),
+        ).alias("_j"),
     )
     strict = F.col("_v").isNotNull()
     is_object = F.when(strict, F.expr("schema_of_variant(_v)").startswith("OBJECT")).otherwise(
@@ -83,8 +101,9 @@ def decode_notifications(raw: DataFrame, passthrough: tuple[str, ...] = ()) -> D
     def number_field(key: str) -> Column:
         return F.when(strict, _variant_number(key)).otherwise(F.col(f"_j.{key}"))
 
-    parsed = staged.withColumn("_obj", F.coalesce(is_object, F.lit(False))).select(
-        "*",
+    parsed = evaluate_once(
+        staged,
+        F.coalesce(is_object, F.lit(False)).alias("_obj"),
         text_field("budgetDisplayName").alias("_name"),
         number_field("costAmount").alias("_cost"),
         number_field("budgetAmount").alias("_budget"),
@@ -99,10 +118,9 @@ def decode_notifications(raw: DataFrame, passthrough: tuple[str, ...] = ()) -> D
         .when(~F.col("_obj"), F.lit("bad_json"))
         .when(~_finite(F.col("_cost")) | ~_finite(F.col("_budget")), F.lit("bad_amount"))
     )
-    ok_json = F.col("_obj")
 
     def kept(c: Column) -> Column:
-        return F.when(ok_json, c)
+        return F.when(F.col("_obj"), c)
 
     return parsed.select(
         "message_id",
