@@ -25,6 +25,7 @@ from spendlens.operators import notifications as note_ops
 from spendlens.operators import series as series_ops
 from spendlens.operators import sketches as sketch_ops
 from spendlens.operators import spend as spend_ops
+from spendlens.operators.joins import checked_broadcast
 from spendlens.plans import backfill as backfill_plan
 from spendlens.plans import daily_report as report_plan
 from spendlens.sources import outbox
@@ -445,7 +446,9 @@ def budget_burn_down(spark: SparkSession, root: str, month: str = DEFAULT_MONTH,
     """Cumulative invoice-month cost per project and usage day against its budget."""
     billing = _billing(spark, root).where(F.col("invoice.month") == F.lit(month))
     latest = budget_ops.latest_budgets(read_table(spark, root, "budgets"))
-    usable = latest.where(F.col("budget_units").isNotNull() & (F.col("budget_units") != 0)).select("project_id")
+    usable = checked_broadcast(
+        latest.where(F.col("budget_units").isNotNull() & (F.col("budget_units") != 0)).select("project_id")
+    )
     rows = billing.join(usable, billing["project.id"] == usable["project_id"], "left_semi")
     return budget_ops.budget_burn_down(series_ops.daily_micros(rows, tz), latest)
 

@@ -1 +1,3 @@
-"""DataFrame-to-DataFrame operators. None performs an action or I/O."""
+"""DataFrame-to-DataFrame operators. None performs I/O; the only action any
+of them runs is counting a per-project dimension before broadcasting it
+(see ``joins``)."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.money import from_micros, sum_micros
 from spendlens.functions.timeparts import as_utc, hours_between, local_date, month_start
+from spendlens.operators.joins import checked_broadcast
 
 
 def late_rows_audit(billing: DataFrame) -> DataFrame:
@@ -130,13 +131,13 @@ def spend_after(billing: DataFrame, since: DataFrame, keys: list[str]) -> DataFr
     moment in ``since`` (columns ``project_id``, ``since`` and ``keys``),
     per ``keys`` and currency.
 
-    ``since`` holds about one row per project; the adaptive planner
-    broadcasts it once measured, so line items are never shuffled by
-    project and a hot project causes no skew."""
+    ``since`` holds about one row per project. It is broadcast once its
+    size is checked, so line items are never shuffled by project and a hot
+    project causes no skew."""
     lines = billing.select(
         F.col("project.id").alias("project_id"), "usage_start_time", "currency", "cost"
     )
-    joined = lines.join(since, "project_id").where(F.col("usage_start_time") >= F.col("since"))
+    joined = lines.join(checked_broadcast(since), "project_id").where(F.col("usage_start_time") >= F.col("since"))
     return joined.groupBy(*keys, "currency").agg(
         from_micros(sum_micros(F.col("cost"))).alias("cost_after"),
         F.count(F.lit(1)).alias("lines_after"),
@@ -188,6 +189,7 @@ def dormant_budgets(billing: DataFrame, latest: DataFrame, as_of: datetime, look
     lines = billing.where(F.col("export_time") <= F.lit(as_of)).select(
         F.col("project.id").alias("project_id"), "export_time"
     )
+    budgeted = checked_broadcast(budgeted)
     lines = lines.join(budgeted, lines["project_id"] == budgeted["_pid"], "left_semi")
     seen = lines.groupBy("project_id").agg(
         F.max("export_time").alias("last_export_time"),

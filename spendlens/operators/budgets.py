@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.money import from_micros
+from spendlens.operators.joins import checked_broadcast
 
 # A whole-unit amount: an optionally signed decimal integer, spaces around it allowed.
 _UNITS_PATTERN = r"^\s*([+-]?[0-9]+)\s*$"
@@ -65,7 +66,7 @@ def budget_utilisation(summary: DataFrame, latest: DataFrame) -> DataFrame:
     or 0; ``used_pct`` rounds it to a whole percent, halves to even. A
     currency mismatch is noted, never converted.
     """
-    joined = summary.join(latest, "project_id", "left")
+    joined = summary.join(checked_broadcast(latest), "project_id", "left")
     units = F.col("budget_units")
     month = F.col("month_micros")
     ratio = F.when(
@@ -88,7 +89,7 @@ def budget_gaps(summary: DataFrame, latest: DataFrame) -> DataFrame:
         .when(F.col("budget_units").isNull() | (F.col("budget_units") == 0), F.lit("unusable_amount"))
     )
     return (
-        summary.join(latest.withColumn("_matched", F.lit(True)), "project_id", "left")
+        summary.join(checked_broadcast(latest.withColumn("_matched", F.lit(True))), "project_id", "left")
         .withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
         .drop("_matched")
@@ -125,7 +126,7 @@ def budget_burn_down(daily: DataFrame, latest: DataFrame) -> DataFrame:
         Window.unboundedPreceding, Window.currentRow
     )
     return (
-        daily.join(usable, "project_id")
+        daily.join(checked_broadcast(usable), "project_id")
         .withColumn("cumulative_micros", F.sum("day_micros").over(running))
         .select(
             "project_id",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendlens.functions.money import plain_amount
+from spendlens.operators.joins import checked_broadcast
 from spendlens.sources.schemas import NOTIFICATION_PAYLOAD
 
 # Standard base64 alphabet, '=' padding only at the end; the length check
@@ -171,7 +172,7 @@ def still_billed(breaches: DataFrame, status: DataFrame) -> DataFrame:
         F.col("enable_epoch").alias("_epoch"),
         F.lit(True).alias("_has_status"),
     )
-    joined = breaches.join(s, "project_id", "left")
+    joined = breaches.join(checked_broadcast(s), "project_id", "left")
     assumed = F.col("_has_status").isNull() | ~F.coalesce(F.col("_lookup_ok"), F.lit(False))
     enabled = F.coalesce(F.col("_lookup_ok"), F.lit(False)) & F.coalesce(F.col("_enabled"), F.lit(False))
     return joined.where(assumed | enabled).select(
@@ -207,7 +208,7 @@ def earliest_per_pair(billed: DataFrame) -> DataFrame:
 
 def cap_actions(billed: DataFrame, ledger: DataFrame) -> DataFrame:
     """One disable request per (project, enable epoch) not already in the ledger."""
-    done = ledger.select("project_id", "enable_epoch")
+    done = checked_broadcast(ledger.select("project_id", "enable_epoch"))
     return earliest_per_pair(billed).join(done, ["project_id", "enable_epoch"], "left_anti").select(*ACTION_COLUMNS)
 
 

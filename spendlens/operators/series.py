@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from spendlens.functions.money import from_micros, sum_micros
 from spendlens.functions.timeparts import local_date
+from spendlens.operators.joins import checked_broadcast
 
 
 def _named(billing: DataFrame) -> DataFrame:
@@ -99,17 +100,84 @@ def project_day_costs(billing: DataFrame, tz: str) -> DataFrame:
     ).agg(from_micros(sum_micros(F.col("cost"))).alias("cost"))
 
 
+def exact_quantiles(
+    values: DataFrame, group: list[str], value: str, quantiles: dict[str, tuple[int, int]], accuracy: int = 10_000
+) -> DataFrame:
+    """Exact inverse-distribution quantiles per group without ranking a whole
+    group in one task.
+
+    For quantile p = num/den the answer is the k-th smallest value with
+    k = ceil(p * n), computed in integers. Approximate summaries (rank error
+    about n / ``accuracy``) give, per group and quantile, a bracket of values
+    around it; one pass counts the values below the bracket and inside it,
+    and only the values inside (about 4n / ``accuracy`` of them) are ranked.
+    A bracket that misses the k-th value, which the summary's error bound
+    rules out, falls back to ranking that group's values in full, so the
+    result is exact either way.
+    """
+    names = list(quantiles)
+    margin = 2.0 / accuracy
+    probes: list[float] = []
+    for name in names:
+        num, den = quantiles[name]
+        probes += [max(num / den - margin, 0.0), min(num / den + margin, 1.0)]
+    summary = values.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx(value, probes, accuracy).alias("q")
+    )
+    bounds = summary.select(
+        *group,
+        "n",
+        F.explode(
+            F.array(*[
+                F.struct(
+                    F.lit(name).alias("quantile"),
+                    F.expr(f"(n * {quantiles[name][0]} + {quantiles[name][1] - 1}) div {quantiles[name][1]}").alias("k"),
+                    F.col("q")[2 * i].alias("lo"),
+                    F.col("q")[2 * i + 1].alias("hi"),
+                )
+                for i, name in enumerate(names)
+            ])
+        ).alias("b"),
+    ).select(*[F.col(g).alias(f"_g_{g}") for g in group], "n", "b.*")
+    bounds = checked_broadcast(bounds)
+    probe = values.join(bounds, _renamed_cond(values, bounds, group))
+    v = F.col(value)
+    stats = probe.groupBy(*group, "quantile").agg(
+        F.first("k").alias("k"),
+        F.count_if(v < F.col("lo")).alias("below"),
+        F.count_if((v >= F.col("lo")) & (v <= F.col("hi"))).alias("inside"),
+    )
+    ok = (F.col("below") < F.col("k")) & (F.col("k") <= F.col("below") + F.col("inside"))
+    stats = checked_broadcast(
+        stats.select(*[F.col(g).alias(f"_s_{g}") for g in group], F.col("quantile").alias("_s_q"),
+                     ok.alias("ok"), F.when(ok, F.col("k") - F.col("below")).otherwise(F.col("k")).alias("target"))
+    )
+    cond = F.col("quantile") == F.col("_s_q")
+    for g in group:
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_s_{g}"))
+    candidates = probe.join(stats, cond).where(~F.col("ok") | ((v >= F.col("lo")) & (v <= F.col("hi"))))
+    order = Window.partitionBy(*group, "quantile").orderBy(v)
+    picked = candidates.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") == F.col("target"))
+    return picked.groupBy(*group).agg(
+        F.first("n").alias("n"),
+        *[F.max(F.when(F.col("quantile") == name, v)).alias(name) for name in names],
+    )
+
+
+def _renamed_cond(values: DataFrame, bounds: DataFrame, group: list[str]):
+    cond = values[group[0]].eqNullSafe(bounds[f"_g_{group[0]}"])
+    for g in group[1:]:
+        cond = cond & values[g].eqNullSafe(bounds[f"_g_{g}"])
+    return cond
+
+
 def daily_cost_percentiles(billing: DataFrame, tz: str) -> DataFrame:
     """Exact p50, p90 and p99 of project-day cost per service and currency:
     the smallest value with at least that share of the values at or below
-    it (``percentile_disc``, which aggregates value counts per group)."""
+    it (see ``exact_quantiles``)."""
     days = project_day_costs(billing, tz)
-    return days.groupBy("service", "currency").agg(
-        F.count(F.lit(1)).alias("project_days"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY cost)").alias("p50"),
-        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY cost)").alias("p90"),
-        F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY cost)").alias("p99"),
-    )
+    q = exact_quantiles(days, ["service", "currency"], "cost", {"p50": (50, 100), "p90": (90, 100), "p99": (99, 100)})
+    return q.select("service", "currency", F.col("n").alias("project_days"), "p50", "p90", "p99")
 
 
 def daily_cost_spikes(billing: DataFrame, tz: str, factor: float = 3.0, min_cost: float = 1.0) -> DataFrame:
