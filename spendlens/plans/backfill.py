@@ -12,22 +12,27 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.categories import cost_category
 from spendlens.functions.money import sum_micros
-from spendlens.functions.timeparts import local_report_moment, window_start_date
+from spendlens.functions.timeparts import local_month, local_report_moment, window_start_date
+from spendlens.operators.joins import checked_broadcast
 from spendlens.operators.spend import SNAPSHOT_KEY, floor_micros
 from spendlens.sources.tables import flatten_billing
 
-REPORT_TIME = "09:00:00"
+REPORT_HOUR = 9
+
+
+def _report_wall_time(day: Column) -> Column:
+    """09:00 on a date as a wall-clock timestamp (the session is in UTC)."""
+    return day.cast("timestamp") + F.expr(f"INTERVAL {REPORT_HOUR} HOURS")
 
 
 def report_moment(day: Column, tz: str) -> Column:
     """UTC instant of the 09:00 local report on a local date column."""
-    wall = F.to_timestamp(F.concat(day.cast("string"), F.lit(" " + REPORT_TIME)))
-    return F.to_utc_timestamp(wall, tz)
+    return F.to_utc_timestamp(_report_wall_time(day), tz)
 
 
 def snapshot_history(
@@ -46,9 +51,7 @@ def snapshot_history(
     items = flatten_billing(rows).withColumn("cost_category", cost_category(F.col("service")))
     local = F.from_utc_timestamp(F.col("export_time"), tz)
     local_day = F.to_date(local)
-    seen_from = F.when(
-        local <= F.to_timestamp(F.concat(local_day.cast("string"), F.lit(" " + REPORT_TIME))), local_day
-    ).otherwise(F.date_add(local_day, 1))
+    seen_from = F.when(local <= _report_wall_time(local_day), local_day).otherwise(F.date_add(local_day, 1))
     items = items.withColumn("r0", seen_from)
     day_hours = F.expr("INTERVAL 24 HOURS")
     items = items.withColumn("d0", F.col("export_time") > report_moment(F.col("r0"), tz) - day_hours).withColumn(
@@ -59,15 +62,11 @@ def snapshot_history(
     )
     start = F.greatest(F.col("r0"), F.lit(first))
     stop = F.least(F.lit(last), F.date_add(F.col("partition_date"), lookback_days + 1))
-    fanned = partial.where(start <= stop).withColumn(
-        "report_date", F.explode(F.sequence(start, stop))
-    )
-    moment = report_moment(F.col("report_date"), tz)
-    part_start = F.col("partition_date").cast("timestamp")
-    in_month = (F.col("invoice_month") == F.date_format(F.col("report_date"), "yyyyMM")) & (
-        part_start >= moment - F.expr(f"INTERVAL {lookback_days * 24} HOURS")
-    )
-    in_day = (part_start >= moment - F.expr("INTERVAL 48 HOURS")) & (
+    fanned = partial.where(start <= stop).withColumn("report_date", F.explode(F.sequence(start, stop)))
+    days = checked_broadcast(report_day_bounds(fanned.sparkSession, tz, first, last, lookback_days))
+    fanned = fanned.join(days, "report_date")
+    in_month = (F.col("invoice_month") == F.col("month")) & (F.col("partition_date") >= F.col("month_from"))
+    in_day = (F.col("partition_date") >= F.col("day_from")) & (
         ((F.col("report_date") == F.col("r0")) & F.col("d0"))
         | ((F.col("report_date") == F.date_add(F.col("r0"), 1)) & F.col("d1"))
     )
@@ -85,3 +84,14 @@ def snapshot_history(
 
 def report_days(first: date, last: date) -> list[date]:
     return [first + timedelta(days=i) for i in range((last - first).days + 1)]
+
+
+def report_day_bounds(spark: SparkSession, tz: str, first: date, last: date, lookback_days: int) -> DataFrame:
+    """One row per report day: its invoice month and the first ingestion
+    dates inside its month window and its 48-hour window. Computed from the
+    parameters alone, one row per day of the range."""
+    rows = []
+    for day in report_days(first, last):
+        moment = local_report_moment(day, tz)
+        rows.append((day, local_month(moment, tz), window_start_date(moment, lookback_days), window_start_date(moment, 2)))
+    return spark.createDataFrame(rows, "report_date date, month string, month_from date, day_from date")
