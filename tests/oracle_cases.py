@@ -1,7 +1,7 @@
 """Pairs of (job, DuckDB SQL) that must agree on any input tables."""
 
 from spendlens import jobs
-from spendlens.operators import audits_sql, breakdowns_sql, budgets_sql, notifications_sql, series_sql, spend_sql
+from spendlens.operators import audits_sql, breakdowns_sql, budgets_sql, digest_sql, notifications_sql, series_sql, spend_sql
 from spendlens.plans import backfill_sql
 from spendlens.streaming import streams_sql
 
@@ -12,6 +12,8 @@ CASES = {
     "currency_totals": (jobs.currency_totals, spend_sql.CURRENCY_TOTALS_SQL),
     "project_sku_drilldown": (jobs.project_sku_drilldown, spend_sql.PROJECT_SKU_DRILLDOWN_SQL),
     "all_projects_sku_drilldown": (jobs.all_projects_sku_drilldown, spend_sql.ALL_PROJECTS_SKU_DRILLDOWN_SQL),
+    "render_lines": (jobs.render_lines, digest_sql.RENDER_LINES_SQL),
+    "digest_lines": (jobs.digest_lines, digest_sql.DIGEST_LINES_SQL),
     "latest_budgets": (jobs.latest_budgets, budgets_sql.LATEST_BUDGETS_SQL),
     "superseded_budgets": (jobs.superseded_budgets, budgets_sql.SUPERSEDED_BUDGETS_SQL),
     "budget_utilisation": (jobs.budget_utilisation, budgets_sql.BUDGET_UTILISATION_SQL),
