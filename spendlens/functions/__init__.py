@@ -2,5 +2,5 @@
 
 Everything here builds built-in Spark expressions (JVM side, inside
 whole-stage codegen) or computes query constants from the caller's
-parameters on the driver; no data passes through Python.
+parameters on the Spark driver; no data passes through Python.
 """

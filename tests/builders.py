@@ -1,4 +1,7 @@
-"""Small hand-made input tables for tests, in the real input schemas."""
+"""Small hand-made input tables for tests, in the real input schemas.
+
+Every project, budget, notification and status row built here is made up
+for the tests."""
 
 from __future__ import annotations
 

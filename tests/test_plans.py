@@ -79,6 +79,5 @@ def test_results_do_not_depend_on_partition_count(spark, data_root):
         b = jobs.project_summary(spark, root).collect()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
-    key = lambda r: (r.project_id, r.currency)
-    assert sorted(map(tuple, a), key=lambda t: repr(t)) == sorted(map(tuple, b), key=lambda t: repr(t))
-    assert sorted(a, key=key) and len(a) == len(b)
+    assert len(a) == len(b) > 0
+    assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
