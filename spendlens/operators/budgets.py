@@ -8,10 +8,13 @@ threshold and shuffles otherwise.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.money import from_micros
+from spendlens.functions.timeparts import month_progress
 from spendlens.operators.joins import checked_broadcast
 
 # A whole-unit amount: an optionally signed decimal integer, spaces around it allowed.
@@ -108,6 +111,11 @@ def pace_flags(usage: DataFrame, progress: Column, highlight_at: float = 0.8) ->
     )
 
 
+def flag_pace(usage: DataFrame, as_of: datetime, tz: str, highlight_at: float = 0.8) -> DataFrame:
+    """``pace_flags`` with the month progress of the report moment ``as_of`` in ``tz``."""
+    return pace_flags(usage, F.lit(month_progress(as_of, tz)), highlight_at)
+
+
 def progress_of_day(day: Column) -> Column:
     """Month progress of a local date column: day of month over days in month."""
     return F.dayofmonth(day) / F.dayofmonth(F.last_day(day))

@@ -96,33 +96,44 @@ def render_lines(flags: DataFrame, totals: DataFrame, home_currency: str = "AUD"
     return rows.withColumn("text", text).withColumn("label", _wrap(F.col("label"), hl))
 
 
-def digest_lines(rendered: DataFrame, max_chars: int = 2000, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Order rendered rows into the 'flagged' and 'projects' sections and cut
-    each section into pages of about ``max_chars`` characters.
+def _rank_order() -> list:
+    """Descending (used_ratio if flagged else 0, day total, month total);
+    ties by project then currency, ascending."""
+    return [
+        "grp",
+        F.col("o_ratio").desc_nulls_last(), F.col("o_day").desc_nulls_last(), F.col("o_month").desc_nulls_last(),
+        F.col("project_id").asc_nulls_first(), F.col("currency").asc_nulls_first(),
+    ]
 
-    Project rows rank descending by (used_ratio if flagged else 0, day
-    total, month total), ties by project then currency. 'projects' starts
-    with the currency totals. A section with spend but no flagged project
-    gets the placeholder line; no rows at all give no lines.
-    """
+
+def _project_lines(rendered: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     sort_ratio = F.when(F.col("flagged"), F.col("used_ratio")).otherwise(F.lit(0.0))
-    projects = rendered.where(F.col("kind") == "project")
-    lines = (
-        projects.select(
-            *keys,
-            F.when(F.col("flagged"), F.lit("flagged")).otherwise(F.lit("projects")).alias("section"),
-            F.lit(1).alias("grp"),
-            sort_ratio.alias("o_ratio"), F.col("day_total").alias("o_day"), F.col("month_total").alias("o_month"),
-            "project_id", "currency", "label", "text",
-        )
-        .unionByName(
-            rendered.where(F.col("kind") == "total").select(
-                *keys, F.lit("projects").alias("section"), F.lit(0).alias("grp"),
-                F.lit(None).cast("double").alias("o_ratio"), F.lit(None).cast("double").alias("o_day"),
-                F.lit(None).cast("double").alias("o_month"),
-                "project_id", "currency", "label", "text",
-            )
-        )
+    return rendered.where(F.col("kind") == "project").select(
+        *keys,
+        F.when(F.col("flagged"), F.lit("flagged")).otherwise(F.lit("projects")).alias("section"),
+        F.lit(1).alias("grp"),
+        sort_ratio.alias("o_ratio"), F.col("day_total").alias("o_day"), F.col("month_total").alias("o_month"),
+        "project_id", "currency", "label", "text",
+    )
+
+
+def rank_projects(rendered: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Split project rows into the 'flagged' and 'projects' sections and
+    rank each section from 1, best first. No limit."""
+    order = Window.partitionBy(*keys, "section").orderBy(*_rank_order())
+    return _project_lines(rendered, keys).withColumn("rank", F.row_number().over(order)).drop("grp")
+
+
+def assemble_digest(rendered: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """One ordered line table: 'flagged' holds flagged projects, or the
+    placeholder line when there is spend but none is flagged; 'projects'
+    holds the currency totals (by currency), then the unflagged projects.
+    ``line_no`` counts from 1 per section. No rows give no lines."""
+    totals = rendered.where(F.col("kind") == "total").select(
+        *keys, F.lit("projects").alias("section"), F.lit(0).alias("grp"),
+        F.lit(None).cast("double").alias("o_ratio"), F.lit(None).cast("double").alias("o_day"),
+        F.lit(None).cast("double").alias("o_month"),
+        "project_id", "currency", "label", "text",
     )
     placeholder = (
         rendered.groupBy(*keys)
@@ -139,27 +150,34 @@ def digest_lines(rendered: DataFrame, max_chars: int = 2000, keys: tuple[str, ..
             F.lit(NO_FLAGGED[0]).alias("label"), F.lit(NO_FLAGGED[1]).alias("text"),
         )
     )
-    lines = lines.unionByName(placeholder)
-    order = Window.partitionBy(*keys, "section").orderBy(
-        "grp",
-        F.col("o_ratio").desc_nulls_last(), F.col("o_day").desc_nulls_last(), F.col("o_month").desc_nulls_last(),
-        F.col("project_id").asc_nulls_first(), F.col("currency").asc_nulls_first(),
+    lines = _project_lines(rendered, keys).unionByName(totals).unionByName(placeholder)
+    order = Window.partitionBy(*keys, "section").orderBy(*_rank_order())
+    return lines.withColumn("line_no", F.row_number().over(order).cast("int")).select(
+        *keys, "section", "line_no", "label", "text"
     )
+
+
+def paginate(lines: DataFrame, max_chars: int = 2000, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Cut each section into pages of equal line counts: with ``chars`` the
+    summed length of labels and texts, ``n = max(ceil(chars / max_chars), 1)``
+    pages of ``ceil(lines / n)`` lines (the last may be shorter)."""
     whole = Window.partitionBy(*keys, "section")
-    numbered = (
-        lines.withColumn("line_no", F.row_number().over(order))
-        .withColumn("_chars", F.sum(F.length("label") + F.length("text")).over(whole))
-        .withColumn("_lines", F.count(F.lit(1)).over(whole))
+    sized = lines.withColumn("_chars", F.sum(F.length("label") + F.length("text")).over(whole)).withColumn(
+        "_lines", F.count(F.lit(1)).over(whole)
     )
     pages = F.greatest(F.ceil(F.col("_chars") / F.lit(float(max_chars))), F.lit(1))
     step = F.ceil(F.col("_lines") / pages)
-    return numbered.select(
-        *keys, "section", F.col("line_no").cast("int").alias("line_no"),
-        F.floor((F.col("line_no") - 1) / step).cast("int").alias("page_no"),
+    return sized.select(
+        *keys, "section", "line_no", F.floor((F.col("line_no") - 1) / step).cast("int").alias("page_no"),
         "label", "text",
     )
 
 
+def digest_lines(rendered: DataFrame, max_chars: int = 2000, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Ordered, numbered and paged digest lines (``assemble_digest`` then ``paginate``)."""
+    return paginate(assemble_digest(rendered, keys), max_chars, keys)
+
+
 def digest_pages(lines: DataFrame, legend: str, run_key: str) -> DataFrame:
     """One row per (section, page): newline-joined labels and texts, each
     framed by a header row and a closing rule; the legend on the first

@@ -4,6 +4,7 @@ here for another system to deliver."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -22,6 +23,12 @@ def write_run(df: DataFrame, path: str, run_key_column: str = "run_key") -> None
     )
 
 
+def write_outbox(df: DataFrame, path: str, run_key: str) -> None:
+    """Store ``df`` as run ``run_key`` of the outbox at ``path``, replacing
+    an earlier run with that key."""
+    write_run(df.withColumn("run_key", F.lit(run_key)), path)
+
+
 def read_runs(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Stored runs, read back with the run key as a string column."""
     try:

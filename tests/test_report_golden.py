@@ -194,3 +194,26 @@ def test_pagination_uneven(spark):
 
 def test_pagination_even(spark):
     assert _paged(spark, 9, 7000) == [3, 3, 3]
+
+
+def test_rank_projects(golden):
+    _, items, listing = golden
+    frames = R.report_frames(items, listing, AS_OF, TZ)
+    ranked = D.rank_projects(D.render_lines(frames.flags, frames.totals))
+    got = [(r.section, r.rank, r.project_id) for r in ranked.orderBy("section", "rank").collect()]
+    assert got == [
+        ("flagged", 1, "alpha"), ("flagged", 2, "gamma"),
+        ("projects", 1, "beta"), ("projects", 2, "<none>"), ("projects", 3, "delta"), ("projects", 4, "eps"),
+    ]
+
+
+def test_outbox_replaces_only_the_same_run(spark, tmp_path):
+    from spendlens.sources.outbox import read_runs, write_outbox
+
+    path = str(tmp_path / "outbox")
+    page = spark.createDataFrame([("a",)], "text string")
+    write_outbox(page, path, "r1")
+    write_outbox(page.union(page), path, "r2")
+    write_outbox(spark.createDataFrame([("b",)], "text string"), path, "r1")
+    stored = read_runs(spark, path, "text string, run_key string")
+    assert sorted((r.run_key, r.text) for r in stored.collect()) == [("r1", "b"), ("r2", "a"), ("r2", "a")]
