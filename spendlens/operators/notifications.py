@@ -92,7 +92,10 @@ def decode_notifications(raw: DataFrame, passthrough: tuple[str, ...] = ()) -> D
         ).alias("_j"),
     )
     strict = F.col("_v").isNotNull()
-    is_object = F.when(strict, F.expr("schema_of_variant(_v)").startswith("OBJECT")).otherwise(
+    # The parsers stop at the end of the first value; text after the closing
+    # brace (other than JSON white space) makes the payload bad JSON.
+    ends_with_object = F.col("_text").rlike(r"\}[ \t\n\r]*$")
+    is_object = ends_with_object & F.when(strict, F.expr("schema_of_variant(_v)").startswith("OBJECT")).otherwise(
         F.col("_j").isNotNull() & F.col("_j._corrupt").isNull() & F.ltrim(F.col("_text")).startswith("{")
     )
 

@@ -6,6 +6,7 @@ The notification payloads here are made up for the tests.
 from __future__ import annotations
 
 import base64
+import json
 
 import pytest
 
@@ -38,6 +39,8 @@ def payload(**changes):
         (base64.b64encode(b'{"budgetDisplayName": "\xff\xfe", "costAmount": 1.0, "budgetAmount": 1.0}').decode(), "bad_utf8"),
         (envelope('{"budgetDisplayName": "proj-a", "costAmount": 1'), "bad_json"),
         (envelope("[1, 2]"), "bad_json"),
+        (envelope(json.dumps(SAMPLE) + " trailing"), "bad_json"),
+        (envelope(json.dumps(SAMPLE) + "\n"), None),
         (envelope(payload(costAmount="110.01")), "bad_amount"),
         (envelope(payload(budgetAmount=...)), "bad_amount"),
         (envelope('{"budgetDisplayName": "p", "costAmount": NaN, "budgetAmount": 1.0}'), "bad_amount"),
