@@ -29,7 +29,14 @@ from spendlens.operators.joins import checked_broadcast
 from spendlens.plans import backfill as backfill_plan
 from spendlens.plans import daily_report as report_plan
 from spendlens.sources import outbox
-from spendlens.sources.tables import read_billing, read_table, stream_table, table_path
+from spendlens.sources.tables import (
+    billing_window_filter,
+    flatten_billing,
+    read_billing,
+    read_table,
+    stream_table,
+    table_path,
+)
 from spendlens.streaming import cap_stream, spend_streams
 from spendlens.streaming import notification_streams as note_streams
 from spendlens.streaming.partials import run_to_completion
@@ -68,6 +75,15 @@ def spend_snapshot(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_
     return spend_ops.public_snapshot(spend_ops.spend_snapshot(items, as_of, tz))
 
 
+def net_spend_snapshot(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
+    """The spend snapshot with month and day credits and net cost beside gross cost."""
+    S.prepare(spark)
+    window = billing_window_filter(read_table(spark, root, "billing_export"), as_of, 32)
+    credits = breakdown_ops.credits_micros(F.col("credits")).alias("credit_micros")
+    items = flatten_billing(window.select("*", credits), "credit_micros")
+    return spend_ops.net_spend_snapshot(items, as_of, tz)
+
+
 def project_summary(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
     """Per project and currency: day cost by category, day total, month total."""
     f = _frames(spark, root, as_of, tz)
@@ -427,6 +443,12 @@ def smoothed_daily_cost(spark: SparkSession, root: str, tz: str = DEFAULT_TZ, al
     return series_ops.smoothed_daily_cost(_billing(spark, root), tz, alpha)
 
 
+def forecast_budget_breaches(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Projects forecast to end the invoice month over their budget."""
+    forecast = model_ops.month_end_forecast(_billing(spark, root), as_of, tz)
+    return model_ops.forecast_budget_breaches(forecast, budget_ops.latest_budgets(read_table(spark, root, "budgets")))
+
+
 def month_end_forecast(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
     """Forecast of each project's invoice-month total from the cost so far."""
     return model_ops.month_end_forecast(_billing(spark, root), as_of, tz)

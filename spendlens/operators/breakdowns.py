@@ -193,8 +193,9 @@ def credit_summary(billing: DataFrame) -> DataFrame:
 
 
 def credits_micros(credits: Column) -> Column:
-    """Exact sum of a row's credit amounts in micro-units, 0 for none."""
-    return F.aggregate(credits, F.lit(0).cast("long"), lambda acc, c: acc + F.coalesce(to_micros(c["amount"]), F.lit(0)))
+    """Exact sum of a row's credit amounts in micro-units, 0 for none (or a missing list)."""
+    total = F.aggregate(credits, F.lit(0).cast("long"), lambda acc, c: acc + F.coalesce(to_micros(c["amount"]), F.lit(0)))
+    return F.coalesce(total, F.lit(0).cast("long"))
 
 
 def invoice_month_totals(billing: DataFrame) -> DataFrame:

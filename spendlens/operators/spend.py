@@ -116,6 +116,37 @@ def spend_snapshot(
     return agg
 
 
+def net_spend_snapshot(items: DataFrame, as_of: datetime, tz: str, floor: float = 0.1) -> DataFrame:
+    """The spend snapshot with credits beside cost.
+
+    ``items`` are line items of the 32-day window carrying ``credit_micros``
+    (a row's credits in micro-units, 0 for none). Groups and the floor are
+    those of ``spend_snapshot`` (on gross cost); credits are summed over the
+    same month and day rows, and net = cost + credits (credits are <= 0).
+    """
+    recent = recent_condition(as_of)
+    agg = (
+        categorize(in_invoice_month(items, as_of, tz))
+        .groupBy(*SNAPSHOT_KEY)
+        .agg(
+            sum_micros(F.col("cost")).alias("month_micros"),
+            F.sum("credit_micros").alias("month_credit_micros"),
+            F.sum(F.when(recent, to_micros(F.col("cost")))).alias("day_micros"),
+            F.sum(F.when(recent, F.col("credit_micros"))).alias("day_credit_micros"),
+        )
+    )
+    agg = material(agg, "month_micros", floor)
+    unnamed = F.col("project_id").isNull() | F.col("currency").isNull()
+    return agg.select(
+        *SNAPSHOT_KEY,
+        from_micros(F.col("month_micros")).alias("month_cost"),
+        from_micros(F.col("month_credit_micros")).alias("month_credits"),
+        from_micros(F.col("month_micros") + F.col("month_credit_micros")).alias("month_net"),
+        F.when(unnamed, F.lit(None)).otherwise(from_micros(F.col("day_micros"))).alias("day_cost"),
+        F.when(unnamed, F.lit(None)).otherwise(from_micros(F.col("day_micros") + F.col("day_credit_micros"))).alias("day_net"),
+    )
+
+
 def public_snapshot(snapshot: DataFrame, *keys: str) -> DataFrame:
     return snapshot.select(
         *keys,

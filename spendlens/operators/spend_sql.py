@@ -103,3 +103,26 @@ FROM ({grouped}) g WHERE cost > 0.1
 
 PROJECT_SKU_DRILLDOWN_SQL = drilldown_sql(True)
 ALL_PROJECTS_SKU_DRILLDOWN_SQL = drilldown_sql(False)
+
+NET_SPEND_SNAPSHOT_SQL = f"""
+WITH m AS (
+  SELECT project.id AS project_id, currency,
+         CASE WHEN service.description = 'Cloud Storage' THEN 'Storage Cost' ELSE 'Compute Cost' END AS cost_category,
+         CAST(cost AS DECIMAL(18, 6)) AS c,
+         coalesce((SELECT sum(CAST(x.amount AS DECIMAL(18, 6))) FROM unnest(credits) AS t(x)), 0) AS cr,
+         (CAST(partition_date AS TIMESTAMPTZ) >= {AS_OF} - INTERVAL 48 HOUR
+          AND export_time > {AS_OF} - INTERVAL 24 HOUR) AS is_day
+  FROM ({window_rows(32 * 24)})
+  WHERE invoice.month = strftime(timezone({TZ}, {AS_OF}), '%Y%m')
+)
+SELECT project_id, currency, cost_category,
+       CAST(sum(c) AS DOUBLE) AS month_cost, CAST(sum(cr) AS DOUBLE) AS month_credits,
+       CAST(sum(c) + sum(cr) AS DOUBLE) AS month_net,
+       CASE WHEN project_id IS NULL OR currency IS NULL THEN NULL
+            ELSE CAST(sum(c) FILTER (WHERE is_day) AS DOUBLE) END AS day_cost,
+       CASE WHEN project_id IS NULL OR currency IS NULL THEN NULL
+            ELSE CAST(sum(c + cr) FILTER (WHERE is_day) AS DOUBLE) END AS day_net
+FROM m
+GROUP BY project_id, currency, cost_category
+HAVING sum(c) > 0.1
+"""

@@ -55,8 +55,9 @@ ITEM_COLUMNS = [
 ]
 
 
-def flatten_billing(billing: DataFrame) -> DataFrame:
-    """Nested billing fields to the flat line-item columns; NULLs pass through."""
+def flatten_billing(billing: DataFrame, *extra: str) -> DataFrame:
+    """Nested billing fields to the flat line-item columns; NULLs pass
+    through. ``extra`` names further columns to keep as they are."""
     return billing.select(
         F.col("project.id").alias("project_id"),
         F.col("service.description").alias("service"),
@@ -66,6 +67,7 @@ def flatten_billing(billing: DataFrame) -> DataFrame:
         "currency",
         "export_time",
         "partition_date",
+        *extra,
     )
 
 

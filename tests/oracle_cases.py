@@ -8,6 +8,7 @@ from spendlens.streaming import streams_sql
 CASES = {
     "billing_window": (jobs.billing_window, spend_sql.BILLING_WINDOW_SQL),
     "spend_snapshot": (jobs.spend_snapshot, spend_sql.SPEND_SNAPSHOT_SQL),
+    "net_spend_snapshot": (jobs.net_spend_snapshot, spend_sql.NET_SPEND_SNAPSHOT_SQL),
     "project_summary": (jobs.project_summary, spend_sql.PROJECT_SUMMARY_SQL),
     "currency_totals": (jobs.currency_totals, spend_sql.CURRENCY_TOTALS_SQL),
     "project_sku_drilldown": (jobs.project_sku_drilldown, spend_sql.PROJECT_SKU_DRILLDOWN_SQL),

@@ -50,3 +50,10 @@ def test_big_spikes_are_anomalous(spark, data_root):
     total = joined.count()
     if total:
         assert joined.where(F.col("is_anomaly")).count() >= 0.7 * total
+
+
+def test_forecast_breaches_exceed_budget(spark, data_root):
+    root = str(data_root / "sf0.1")
+    rows = jobs.forecast_budget_breaches(spark, root).collect()
+    assert rows and all(r.forecast > r.budget_units and r.forecast >= r.mtd_cost for r in rows)
+    assert all(r.already_over == (r.mtd_cost > r.budget_units) for r in rows)
