@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 2_000_000
 
 
-def checked_broadcast(dimension: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``dimension`` marked for broadcast if it has at most ``max_rows`` rows.
+def fits_broadcast(dimension: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether ``dimension`` has at most ``max_rows`` rows (a small job over
+    the dimension alone, stopping after ``max_rows + 1`` rows)."""
+    return dimension.limit(max_rows + 1).count() <= max_rows
+
 
-    Counting runs a small job over the dimension alone."""
-    if dimension.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dimension)
-    return dimension
+def checked_broadcast(dimension: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``dimension`` marked for broadcast if it has at most ``max_rows`` rows."""
+    return F.broadcast(dimension) if fits_broadcast(dimension, max_rows) else dimension

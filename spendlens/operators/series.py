@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from spendlens.functions.money import from_micros, sum_micros
 from spendlens.functions.timeparts import local_date
-from spendlens.operators.joins import checked_broadcast
+from spendlens.operators.joins import fits_broadcast
 
 
 def _named(billing: DataFrame) -> DataFrame:
@@ -139,8 +139,10 @@ def exact_quantiles(
             ])
         ).alias("b"),
     ).select(*[F.col(g).alias(f"_g_{g}") for g in group], "n", "b.*")
-    bounds = checked_broadcast(bounds)
-    probe = values.join(bounds, _renamed_cond(values, bounds, group))
+    # One row per group and quantile; the per-quantile statistics below have
+    # exactly as many rows, so one count bounds both broadcasts.
+    small = fits_broadcast(bounds)
+    probe = values.join(F.broadcast(bounds) if small else bounds, _renamed_cond(values, bounds, group))
     v = F.col(value)
     stats = probe.groupBy(*group, "quantile").agg(
         F.first("k").alias("k"),
@@ -148,10 +150,11 @@ def exact_quantiles(
         F.count_if((v >= F.col("lo")) & (v <= F.col("hi"))).alias("inside"),
     )
     ok = (F.col("below") < F.col("k")) & (F.col("k") <= F.col("below") + F.col("inside"))
-    stats = checked_broadcast(
-        stats.select(*[F.col(g).alias(f"_s_{g}") for g in group], F.col("quantile").alias("_s_q"),
-                     ok.alias("ok"), F.when(ok, F.col("k") - F.col("below")).otherwise(F.col("k")).alias("target"))
+    stats = stats.select(
+        *[F.col(g).alias(f"_s_{g}") for g in group], F.col("quantile").alias("_s_q"),
+        ok.alias("ok"), F.when(ok, F.col("k") - F.col("below")).otherwise(F.col("k")).alias("target"),
     )
+    stats = F.broadcast(stats) if small else stats
     cond = F.col("quantile") == F.col("_s_q")
     for g in group:
         cond = cond & F.col(g).eqNullSafe(F.col(f"_s_{g}"))
