@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens import session as S
-from spendlens.functions.money import from_micros
 from spendlens.functions.timeparts import UTC
 from spendlens.operators import audits as audit_ops
 from spendlens.operators import breakdowns as breakdown_ops
