@@ -269,6 +269,14 @@ def post_cap_spend(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def cap_request_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """What became of each disable request, per the current billing status."""
+    actions = cap_actions_batch(spark, root)
+    status = read_table(spark, root, "billing_status")
+    after = audit_ops.post_cap_spend(read_table(spark, root, "billing_export"), actions)
+    return audit_ops.cap_request_outcomes(actions, status, after)
+
+
 def disabled_project_spend(spark: SparkSession, root: str) -> DataFrame:
     """Disabled projects that still export usage after their status check."""
     billing = _billing(spark, root)

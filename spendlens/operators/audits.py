@@ -219,3 +219,37 @@ def budget_name_mismatches(billing: DataFrame, latest: DataFrame) -> DataFrame:
         "project_id", "candidate",
         F.when(F.col("candidate").isNotNull(), F.lit("case_or_space")).otherwise(F.lit("unknown")).alias("reason"),
     )
+
+
+def cap_request_outcomes(actions: DataFrame, status: DataFrame, after: DataFrame) -> DataFrame:
+    """What became of each disable request, per the current billing status.
+
+    ``outcome``: 'disabled' (a good lookup shows billing off), 're_enabled'
+    (billing on under a later enable epoch), 'still_enabled' (on under the
+    request's epoch), 'unknown' (no status row or a failed lookup). Spend
+    after the request (``after``, from ``post_cap_spend``) is summed over
+    currencies as line counts and the latest usage.
+    """
+    s = status.select(
+        "project_id", F.col("billing_enabled").alias("_on"), F.col("lookup_ok").alias("_ok"),
+        F.col("enable_epoch").alias("_epoch"), "checked_at",
+    )
+    spent = after.groupBy("project_id", "enable_epoch").agg(
+        F.sum("lines_after").cast("long").alias("lines_after"), F.max("last_usage").alias("last_usage")
+    )
+    outcome = (
+        F.when(F.col("_ok").isNull() | ~F.col("_ok"), F.lit("unknown"))
+        .when(F.col("_on") == F.lit(False), F.lit("disabled"))
+        .when(F.col("_on") & (F.col("_epoch") > F.col("enable_epoch")), F.lit("re_enabled"))
+        .when(F.col("_on"), F.lit("still_enabled"))
+        .otherwise(F.lit("unknown"))
+    )
+    return (
+        actions.join(checked_broadcast(s), "project_id", "left")
+        .join(spent, ["project_id", "enable_epoch"], "left")
+        .select(
+            "project_id", "enable_epoch", "message_id", F.col("publish_time").alias("requested_for"),
+            outcome.alias("outcome"), "checked_at",
+            F.coalesce(F.col("lines_after"), F.lit(0)).cast("long").alias("lines_after"), "last_usage",
+        )
+    )

@@ -133,3 +133,21 @@ FROM billing_status s JOIN billing_export b ON b.project.id = s.project_id AND b
 WHERE s.lookup_ok AND s.billing_enabled = false
 GROUP BY 1, 2
 """
+
+CAP_REQUEST_OUTCOMES_SQL = f"""
+WITH a AS ({CAP_ACTIONS_BATCH_SQL}),
+sp AS (
+  SELECT a.project_id, a.enable_epoch, count(*) AS lines_after, max(b.usage_start_time) AS last_usage
+  FROM a JOIN billing_export b ON b.project.id = a.project_id AND b.usage_start_time >= a.publish_time
+  GROUP BY 1, 2
+)
+SELECT a.project_id, a.enable_epoch, a.message_id, a.publish_time AS requested_for,
+       CASE WHEN s.lookup_ok IS NULL OR NOT s.lookup_ok THEN 'unknown'
+            WHEN s.billing_enabled = false THEN 'disabled'
+            WHEN s.billing_enabled AND s.enable_epoch > a.enable_epoch THEN 're_enabled'
+            WHEN s.billing_enabled THEN 'still_enabled'
+            ELSE 'unknown' END AS outcome,
+       s.checked_at, coalesce(sp.lines_after, 0) AS lines_after, sp.last_usage
+FROM a LEFT JOIN billing_status s ON a.project_id = s.project_id
+LEFT JOIN sp ON a.project_id = sp.project_id AND a.enable_epoch = sp.enable_epoch
+"""

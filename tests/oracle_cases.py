@@ -66,6 +66,7 @@ CASES = {
     "budget_threshold_crossings": (jobs.budget_threshold_crossings, notifications_sql.BUDGET_THRESHOLD_CROSSINGS_SQL),
     "budget_status_board": (jobs.budget_status_board, notifications_sql.BUDGET_STATUS_BOARD_SQL),
     "notification_export_reconcile": (jobs.notification_export_reconcile, notifications_sql.NOTIFICATION_EXPORT_RECONCILE_SQL),
+    "cap_request_outcomes": (jobs.cap_request_outcomes, notifications_sql.CAP_REQUEST_OUTCOMES_SQL),
     "post_cap_spend": (jobs.post_cap_spend, notifications_sql.POST_CAP_SPEND_SQL),
     "disabled_project_spend": (jobs.disabled_project_spend, notifications_sql.DISABLED_PROJECT_SPEND_SQL),
 }
