@@ -217,3 +217,16 @@ def test_outbox_replaces_only_the_same_run(spark, tmp_path):
     write_outbox(spark.createDataFrame([("b",)], "text string"), path, "r1")
     stored = read_runs(spark, path, "text string, run_key string")
     assert sorted((r.run_key, r.text) for r in stored.collect()) == [("r1", "b"), ("r2", "a"), ("r2", "a")]
+
+
+def test_report_job_replaces_its_run(spark, data_root, tmp_path):
+    from spendlens import jobs
+
+    root, outbox_path = str(data_root / "sf0.001"), str(tmp_path / "pages")
+    first = jobs.daily_cost_report(spark, root, run_key="k1", outbox_path=outbox_path).count()
+    jobs.daily_cost_report(spark, root, run_key="k2", outbox_path=outbox_path)
+    again = jobs.daily_cost_report(spark, root, run_key="k1", outbox_path=outbox_path)
+    assert first > 0 and again.count() == first
+    stored = spark.read.parquet(outbox_path)
+    assert stored.where(F.col("run_key") == "k1").count() == first
+    assert stored.where(F.col("run_key") == "k2").count() == first
