@@ -103,9 +103,9 @@ FROM (
 
 NOTIFICATION_EXPORT_RECONCILE_SQL = f"""
 WITH n AS (
-  SELECT budget_display_name AS project_id, strftime(cost_interval_start, '%Y%m') AS month, currency_code,
+  SELECT budget_display_name AS project_id, strftime(timezone('UTC', cost_interval_start), '%Y%m') AS month, currency_code,
          cost_amount AS notified_cost,
-         row_number() OVER (PARTITION BY budget_display_name, strftime(cost_interval_start, '%Y%m')
+         row_number() OVER (PARTITION BY budget_display_name, strftime(timezone('UTC', cost_interval_start), '%Y%m')
                             ORDER BY last_publish_time DESC) AS rn
   FROM ({BUDGET_STATUS_BOARD_SQL})
 ), e AS (

@@ -12,7 +12,7 @@ def window_rows(hours: int, as_of: str = AS_OF) -> str:
     that were exported by as_of."""
     return f"""
     SELECT * FROM billing_export
-    WHERE CAST(partition_date AS TIMESTAMPTZ) >= {as_of} - INTERVAL {hours} HOUR
+    WHERE timezone('UTC', CAST(partition_date AS TIMESTAMP)) >= {as_of} - INTERVAL {hours} HOUR
       AND export_time <= {as_of}"""
 
 
@@ -29,7 +29,7 @@ WITH m AS (
   SELECT project.id AS project_id, currency,
          CASE WHEN service.description = 'Cloud Storage' THEN 'Storage Cost' ELSE 'Compute Cost' END AS cost_category,
          CAST(cost AS DECIMAL(18, 6)) AS c,
-         (CAST(partition_date AS TIMESTAMPTZ) >= {as_of} - INTERVAL 48 HOUR
+         (timezone('UTC', CAST(partition_date AS TIMESTAMP)) >= {as_of} - INTERVAL 48 HOUR
           AND export_time > {as_of} - INTERVAL 24 HOUR) AS is_day
   FROM ({window_rows(32 * 24, as_of)})
   WHERE invoice.month = strftime(timezone({tz}, {as_of}), '%Y%m')
@@ -110,7 +110,7 @@ WITH m AS (
          CASE WHEN service.description = 'Cloud Storage' THEN 'Storage Cost' ELSE 'Compute Cost' END AS cost_category,
          CAST(cost AS DECIMAL(18, 6)) AS c,
          coalesce((SELECT sum(CAST(x.amount AS DECIMAL(18, 6))) FROM unnest(credits) AS t(x)), 0) AS cr,
-         (CAST(partition_date AS TIMESTAMPTZ) >= {AS_OF} - INTERVAL 48 HOUR
+         (timezone('UTC', CAST(partition_date AS TIMESTAMP)) >= {AS_OF} - INTERVAL 48 HOUR
           AND export_time > {AS_OF} - INTERVAL 24 HOUR) AS is_day
   FROM ({window_rows(32 * 24)})
   WHERE invoice.month = strftime(timezone({TZ}, {AS_OF}), '%Y%m')

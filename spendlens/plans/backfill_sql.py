@@ -15,9 +15,9 @@ m AS (
   SELECT d.report_date, b.project.id AS project_id, b.currency,
          CASE WHEN b.service.description = 'Cloud Storage' THEN 'Storage Cost' ELSE 'Compute Cost' END AS cost_category,
          CAST(b.cost AS DECIMAL(18, 6)) AS c,
-         (CAST(b.partition_date AS TIMESTAMPTZ) >= d.as_of - INTERVAL 48 HOUR AND b.export_time > d.as_of - INTERVAL 24 HOUR) AS is_day
+         (timezone('UTC', CAST(b.partition_date AS TIMESTAMP)) >= d.as_of - INTERVAL 48 HOUR AND b.export_time > d.as_of - INTERVAL 24 HOUR) AS is_day
   FROM days d JOIN billing_export b
-    ON CAST(b.partition_date AS TIMESTAMPTZ) >= d.as_of - INTERVAL 768 HOUR
+    ON timezone('UTC', CAST(b.partition_date AS TIMESTAMP)) >= d.as_of - INTERVAL 768 HOUR
    AND b.export_time <= d.as_of
    AND b.invoice.month = strftime(timezone({TZ}, d.as_of), '%Y%m')
 )

@@ -2,14 +2,14 @@
 billing ingest, once every file has been processed."""
 
 HOURLY_SPEND_STREAM_SQL = """
-SELECT date_trunc('hour', export_time) AS window_start, project.id AS project_id, currency,
+SELECT date_trunc('hour', timezone('UTC', export_time)) AS window_start, project.id AS project_id, currency,
        CAST(sum(CAST(cost AS DECIMAL(18, 6))) AS DOUBLE) AS cost, count(*) AS lines
 FROM billing_export GROUP BY 1, 2, 3
 """
 
 ROLLING_24H_SPEND_STREAM_SQL = """
 WITH h AS (
-  SELECT date_trunc('hour', export_time) AS h, project.id AS project_id, currency,
+  SELECT date_trunc('hour', timezone('UTC', export_time)) AS h, project.id AS project_id, currency,
          sum(CAST(cost AS DECIMAL(18, 6))) AS c, count(*) AS n
   FROM billing_export GROUP BY 1, 2, 3
 ), w AS (SELECT h - INTERVAL (k) HOUR AS window_start, project_id, currency, c, n FROM h, range(24) AS t(k))
