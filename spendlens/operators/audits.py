@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.money import from_micros, sum_micros
 from spendlens.functions.timeparts import as_utc, hours_between, local_date, month_start
-from spendlens.operators.joins import checked_broadcast
+from spendlens.operators.joins import checked_broadcast, fits_broadcast
 
 
 def late_rows_audit(billing: DataFrame) -> DataFrame:
@@ -43,20 +43,24 @@ def post_close_cost(billing: DataFrame, tz: str) -> DataFrame:
 def duplicate_line_audit(billing: DataFrame) -> DataFrame:
     """Per ingestion day: lines, distinct lines, extra copies and their cost.
 
-    Exact, without shuffling every full row: a first pass groups rows by
-    day and two independent 64-bit hashes of the whole row (24 bytes per
-    row through the shuffle). Only rows whose hash pair repeats, which
-    includes every true copy, are grouped by their full value in a second
-    pass, so hash collisions can never merge distinct rows.
+    Exact, without shuffling every full row when copies are rare: a first
+    pass counts rows by day and two independent hashes of the whole row
+    (24 bytes a row through the shuffle). Rows whose hash pair repeats, which
+    includes every true copy, are then grouped by their full value, so a
+    hash collision can never merge distinct rows. The repeated hash pairs are
+    broadcast to select those rows only after their number is checked; when
+    there are too many, the whole table is grouped by full value instead
+    (one shuffle, with map-side merging of local copies), which is exact too.
     """
-    columns = [c for c in billing.columns]
-    h1 = F.xxhash64(*columns)
-    h2 = F.hash(*columns)
-    hashed = billing.withColumn("_h1", h1).withColumn("_h2", h2)
+    columns = list(billing.columns)
+    hashed = billing.withColumn("_h1", F.xxhash64(*columns)).withColumn("_h2", F.hash(*columns))
     counts = hashed.groupBy("partition_date", "_h1", "_h2").agg(F.count(F.lit(1)).alias("n"))
     per_day = counts.groupBy("partition_date").agg(F.sum("n").cast("long").alias("lines"))
     repeated = counts.where(F.col("n") > 1).select("partition_date", "_h1", "_h2")
-    candidates = hashed.join(repeated, ["partition_date", "_h1", "_h2"], "left_semi")
+    if fits_broadcast(repeated):
+        candidates = hashed.join(F.broadcast(repeated), ["partition_date", "_h1", "_h2"], "left_semi")
+    else:
+        candidates = billing
     exact = candidates.groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
     extra = exact.where(F.col("n") > 1).groupBy("partition_date").agg(
         F.sum(F.col("n") - 1).cast("long").alias("extra_copies"),

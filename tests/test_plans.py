@@ -81,3 +81,15 @@ def test_results_do_not_depend_on_partition_count(spark, data_root):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert len(a) == len(b) > 0
     assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
+
+
+def test_duplicate_audit_fallback_is_exact(spark, data_root, monkeypatch):
+    """With too many repeated hashes to broadcast, the audit groups the whole
+    table by full value and gives the same answer."""
+    from spendlens.operators import audits
+
+    billing = read_table(spark, str(data_root / "odd"), "billing_export")
+    selected = sorted(map(tuple, audits.duplicate_line_audit(billing).collect()))
+    monkeypatch.setattr(audits, "fits_broadcast", lambda df, max_rows=0: False)
+    whole = sorted(map(tuple, audits.duplicate_line_audit(billing).collect()))
+    assert selected == whole and any(r[3] > 0 for r in whole)
