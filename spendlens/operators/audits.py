@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.money import from_micros, sum_micros
 from spendlens.functions.timeparts import as_utc, hours_between, local_date, month_start
-from spendlens.operators.joins import checked_broadcast, fits_broadcast
+from spendlens.operators.joins import checked_broadcast, checked_dimension
 
 
 def late_rows_audit(billing: DataFrame) -> DataFrame:
@@ -55,9 +55,9 @@ def duplicate_line_audit(billing: DataFrame) -> DataFrame:
     columns = list(billing.columns)
     hashed = billing.withColumn("_h1", F.xxhash64(*columns)).withColumn("_h2", F.hash(*columns))
     counts = hashed.groupBy("partition_date", "_h1", "_h2").agg(F.count(F.lit(1)).alias("n"))
-    per_day = counts.groupBy("partition_date").agg(F.sum("n").cast("long").alias("lines"))
-    repeated = counts.where(F.col("n") > 1).select("partition_date", "_h1", "_h2")
-    if fits_broadcast(repeated):
+    per_day = billing.groupBy("partition_date").agg(F.count(F.lit(1)).alias("lines"))
+    repeated, small = checked_dimension(counts.where(F.col("n") > 1).select("partition_date", "_h1", "_h2"))
+    if small:
         candidates = hashed.join(F.broadcast(repeated), ["partition_date", "_h1", "_h2"], "left_semi")
     else:
         candidates = billing

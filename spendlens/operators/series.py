@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from spendlens.functions.money import from_micros, sum_micros
 from spendlens.functions.timeparts import local_date
-from spendlens.operators.joins import fits_broadcast
+from spendlens.operators.joins import checked_dimension
 
 
 def _named(billing: DataFrame) -> DataFrame:
@@ -141,7 +141,7 @@ def exact_quantiles(
     ).select(*[F.col(g).alias(f"_g_{g}") for g in group], "n", "b.*")
     # One row per group and quantile; the per-quantile statistics below have
     # exactly as many rows, so one count bounds both broadcasts.
-    small = fits_broadcast(bounds)
+    bounds, small = checked_dimension(bounds)
     probe = values.join(F.broadcast(bounds) if small else bounds, _renamed_cond(values, bounds, group))
     v = F.col(value)
     stats = probe.groupBy(*group, "quantile").agg(
