@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendlens.operators import notifications as N
 from spendlens.sources.schemas import BUDGET_MESSAGES
-from spendlens.streaming.partials import read_partials, start_partial_stream
+from spendlens.streaming.partials import compact_partials, read_partials, start_partial_stream
 
 UNIQUE_PARTIAL = T.StructType([
     T.StructField("message_id", T.StringType()),
@@ -52,16 +52,25 @@ def start_unique(stream: DataFrame, out_path: str, checkpoint: str, available_no
     return start_partial_stream(stream, unique_partial, out_path, checkpoint, available_now)
 
 
-def unique_notifications(spark: SparkSession, out_path: str) -> DataFrame:
-    """One row per message id over every batch so far."""
-    merged = read_partials(spark, out_path, UNIQUE_PARTIAL).groupBy("message_id").agg(
+def merge_unique(partials: DataFrame) -> DataFrame:
+    """Re-aggregate per-message partials into per-message partials."""
+    return partials.groupBy("message_id").agg(
         F.any_value("publish_time").alias("publish_time"),
         F.any_value("attributes").alias("attributes"),
         F.any_value("data").alias("data"),
         F.sum("deliveries").cast("long").alias("deliveries"),
         F.min("min_attempt").alias("min_attempt"),
-        F.sum("first_deliveries").alias("first_deliveries"),
+        F.sum("first_deliveries").cast("long").alias("first_deliveries"),
     )
+
+
+def compact_unique(spark: SparkSession, out_path: str, checkpoint: str) -> int | None:
+    return compact_partials(spark, out_path, checkpoint, UNIQUE_PARTIAL, merge_unique)
+
+
+def unique_notifications(spark: SparkSession, out_path: str) -> DataFrame:
+    """One row per message id over every batch so far."""
+    merged = merge_unique(read_partials(spark, out_path, UNIQUE_PARTIAL))
     return merged.select(
         "message_id", "publish_time", "attributes", "data", "deliveries",
         F.when(F.col("first_deliveries") > 0, F.lit(None)).otherwise(F.col("min_attempt")).cast("int").alias("first_attempt"),
@@ -76,6 +85,15 @@ def start_board(stream: DataFrame, out_path: str, checkpoint: str, available_now
     return start_partial_stream(stream, board_partial, out_path, checkpoint, available_now)
 
 
+def merge_board(partials: DataFrame) -> DataFrame:
+    """Re-aggregate per-message board partials (one row per budget, interval and message)."""
+    return partials.groupBy("budget_display_name", "cost_interval_start", "message_id").agg(F.max("last").alias("last"))
+
+
+def compact_board(spark: SparkSession, out_path: str, checkpoint: str) -> int | None:
+    return compact_partials(spark, out_path, checkpoint, BOARD_PARTIAL, merge_board)
+
+
 def status_board(spark: SparkSession, out_path: str) -> DataFrame:
     """Latest report and distinct message count per (budget, interval)."""
     partials = read_partials(spark, out_path, BOARD_PARTIAL).drop("batch_id")

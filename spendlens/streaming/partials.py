@@ -6,8 +6,13 @@ overwrites its own partition, and the checkpoint makes a restart resume
 after the last committed batch. The current result is a merge of the
 stored partials, which are far smaller than the input. Nothing is ever
 dropped as late: a late row simply lands in a later batch's partial and
-merges into the same key. A long-running stream compacts old partials by
-re-aggregating them into one batch folder; the merge is unchanged.
+merges into the same key.
+
+A long-running stream compacts its partials: ``compact_partials`` merges
+every batch up to the last one committed in the checkpoint into one new
+snapshot folder, and readers use the newest complete snapshot plus the
+batches after it. Snapshots are written once and never changed; nothing is
+deleted.
 """
 
 from __future__ import annotations
@@ -52,15 +57,83 @@ def start_partial_stream(
     return writer.start()
 
 
+COMPACTED = "_compacted"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _numbered_children(spark: SparkSession, path: str, prefix: str = "") -> list[tuple[int, str]]:
+    fs, folder = _fs(spark, path)
+    if not fs.exists(folder):
+        return []
+    found = []
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if name.startswith(prefix) and name[len(prefix):].isdigit():
+            found.append((int(name[len(prefix):]), status.getPath().toString()))
+    return sorted(found)
+
+
+def last_committed_batch(spark: SparkSession, checkpoint: str) -> int | None:
+    """The newest batch id the stream has committed in its checkpoint."""
+    commits = _numbered_children(spark, f"{checkpoint}/commits")
+    return commits[-1][0] if commits else None
+
+
+def _latest_snapshot(spark: SparkSession, out_path: str) -> tuple[int, str] | None:
+    complete = []
+    for upto, path in _numbered_children(spark, f"{out_path}/{COMPACTED}", "upto="):
+        fs, marker = _fs(spark, f"{path}/_SUCCESS")
+        if fs.exists(marker):
+            complete.append((upto, path))
+    return complete[-1] if complete else None
+
+
 def read_partials(spark: SparkSession, out_path: str, schema: T.StructType) -> DataFrame:
-    """All stored partials (empty when no batch has produced rows yet)."""
+    """All stored partials: the newest complete snapshot, if any, and every
+    batch after it (empty when no batch has produced rows yet)."""
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
     try:
-        return spark.read.schema(full).parquet(out_path)
+        batches = spark.read.schema(full).parquet(out_path)
     except Exception as err:  # no batch has written yet
         if "PATH_NOT_FOUND" not in str(err):
             raise
-        return spark.createDataFrame([], full)
+        batches = spark.createDataFrame([], full)
+    snapshot = _latest_snapshot(spark, out_path)
+    if snapshot is None:
+        return batches
+    upto, path = snapshot
+    merged = spark.read.schema(schema).parquet(path).withColumn("batch_id", F.lit(upto).cast("long"))
+    return merged.unionByName(batches.where(F.col("batch_id") > upto))
+
+
+def compact_partials(
+    spark: SparkSession,
+    out_path: str,
+    checkpoint: str,
+    schema: T.StructType,
+    merge: Callable[[DataFrame], DataFrame],
+) -> int | None:
+    """Merge the stored partials up to the last committed batch into a new
+    snapshot and return that batch id (None when there is nothing new).
+
+    ``merge`` re-aggregates partial rows into partial rows of the same
+    schema. Only committed batches are covered, so a batch replayed after a
+    restart is always read from its own folder.
+    """
+    upto = last_committed_batch(spark, checkpoint)
+    latest = _latest_snapshot(spark, out_path)
+    if upto is None or (latest is not None and latest[0] >= upto):
+        return None
+    covered = read_partials(spark, out_path, schema).where(F.col("batch_id") <= upto).drop("batch_id")
+    merge(covered).select(*[f.name for f in schema.fields]).write.mode("errorifexists").parquet(
+        f"{out_path}/{COMPACTED}/upto={upto}"
+    )
+    return upto
 
 
 def run_to_completion(query: StreamingQuery) -> None:

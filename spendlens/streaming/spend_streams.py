@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendlens.functions.categories import cost_category
 from spendlens.functions.money import from_micros, sum_micros, to_micros
-from spendlens.streaming.partials import read_partials, start_partial_stream
+from spendlens.streaming.partials import compact_partials, read_partials, start_partial_stream
 
 HOURLY_KEY = ["window_start", "project_id", "currency"]
 MTD_KEY = ["invoice_month", "project_id", "currency", "cost_category"]
@@ -58,6 +58,23 @@ def start_mtd(stream: DataFrame, out_path: str, checkpoint: str, available_now:
     return start_partial_stream(stream, mtd_partial, out_path, checkpoint, available_now)
 
 
+def merge_sums(key: list[str]):
+    """Re-aggregation of cost and line partials by ``key`` (for compaction)."""
+
+    def merge(partials: DataFrame) -> DataFrame:
+        return partials.groupBy(*key).agg(F.sum("micros").alias("micros"), F.sum("lines").alias("lines"))
+
+    return merge
+
+
+def compact_hourly(spark: SparkSession, out_path: str, checkpoint: str) -> int | None:
+    return compact_partials(spark, out_path, checkpoint, HOURLY_PARTIAL, merge_sums(HOURLY_KEY))
+
+
+def compact_mtd(spark: SparkSession, out_path: str, checkpoint: str) -> int | None:
+    return compact_partials(spark, out_path, checkpoint, MTD_PARTIAL, merge_sums(MTD_KEY))
+
+
 def _merge(partials: DataFrame, key: list[str]) -> DataFrame:
     return partials.groupBy(*key).agg(
         from_micros(F.sum("micros")).alias("cost"), F.sum("lines").cast("long").alias("lines")

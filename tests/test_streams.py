@@ -115,3 +115,56 @@ def test_unique_notifications_across_batches(spark, data_root, work):
     batch = N.unique_messages(read_table(spark, str(root), "budget_messages"))
     cols = ["message_id", "deliveries", "first_attempt"]
     assert _rows(streamed, cols) == _rows(batch, cols)
+
+
+@pytest.mark.parametrize("view", ["hourly", "rolling"])
+def test_hourly_streams_count_late_rows(spark, data_root, work, view):
+    """Files arrive in random order, so later batches hold earlier export
+    times; every row is still counted in its window."""
+    root = data_root / "odd"
+    full = _split_copy(spark, root, "billing_export", 6, work / "all")
+    out, ckpt = str(work / "hourly"), str(work / "hourly_ckpt")
+    run_to_completion(spend_streams.start_hourly(_stream(spark, full, "billing_export", per_batch=1), out, ckpt))
+    billing = read_table(spark, str(root), "billing_export")
+    if view == "hourly":
+        streamed = spend_streams.hourly_spend(spark, out)
+        batch = spend_streams.hourly_partial(billing)
+    else:
+        streamed = spend_streams.rolling_24h_spend(spark, out)
+        batch = spend_streams.hourly_partial(billing).select(
+            F.explode(F.sequence(F.lit(0), F.lit(23))).alias("k"), "window_start", "project_id", "currency", "lines"
+        ).withColumn("window_start", F.col("window_start") - F.make_interval(hours=F.col("k"))).groupBy(
+            *spend_streams.HOURLY_KEY
+        ).agg(F.sum("lines").alias("lines"))
+    cols = spend_streams.HOURLY_KEY + ["lines"]
+    assert _rows(streamed, cols) == _rows(batch.select(*spend_streams.HOURLY_KEY, F.col("lines").cast("long")), cols)
+
+
+def test_compaction_keeps_results(spark, data_root, work):
+    """Compacting between runs, including twice, leaves the merged result
+    unchanged and later batches still count."""
+    root = data_root / "odd"
+    full = _split_copy(spark, root, "billing_export", 6, work / "all")
+    files = _files(full)
+    inbox = work / "inbox"
+    inbox.mkdir()
+    out, ckpt = str(work / "mtd"), str(work / "mtd_ckpt")
+    for i, f in enumerate(files):
+        shutil.copy(f, inbox / f.name)
+        run_to_completion(spend_streams.start_mtd(_stream(spark, inbox, "billing_export"), out, ckpt))
+        if i in (1, 3):
+            assert spend_streams.compact_mtd(spark, out, ckpt) is not None
+    assert spend_streams.compact_mtd(spark, out, ckpt) is not None
+    assert spend_streams.compact_mtd(spark, out, ckpt) is None
+    streamed = spend_streams.mtd_spend(spark, out)
+    batch = spend_streams.mtd_partial(read_table(spark, str(root), "billing_export"))
+    cols = spend_streams.MTD_KEY + ["lines"]
+    assert _rows(streamed, cols) == _rows(batch, cols)
+
+    uniq_out, uniq_ckpt = str(work / "uniq"), str(work / "uniq_ckpt")
+    msgs = _split_copy(spark, root, "budget_messages", 3, work / "msgs")
+    run_to_completion(NS.start_unique(_stream(spark, msgs, "budget_messages"), uniq_out, uniq_ckpt))
+    NS.compact_unique(spark, uniq_out, uniq_ckpt)
+    got = NS.unique_notifications(spark, uniq_out)
+    want = N.unique_messages(read_table(spark, str(root), "budget_messages"))
+    assert _rows(got, ["message_id", "deliveries", "first_attempt"]) == _rows(want, ["message_id", "deliveries", "first_attempt"])
