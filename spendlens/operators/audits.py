@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.money import from_micros, sum_micros
@@ -78,15 +78,19 @@ def duplicate_line_audit(billing: DataFrame) -> DataFrame:
 
 def missing_export_days(billing: DataFrame) -> DataFrame:
     """Dates strictly between an account's first and last ingestion day with
-    no exported line for that account."""
+    no exported line for that account.
+
+    One pass over the account's distinct ingestion days: each day emits the
+    dates up to the next day present (found with ``lead``)."""
     days = billing.groupBy("billing_account_id", "partition_date").agg(F.count(F.lit(1)).alias("_n"))
-    span = days.groupBy("billing_account_id").agg(F.min("partition_date").alias("lo"), F.max("partition_date").alias("hi"))
-    calendar = span.where(F.datediff("hi", "lo") > 1).select(
+    order = Window.partitionBy("billing_account_id").orderBy("partition_date")
+    gaps = days.withColumn("_next", F.lead("partition_date").over(order)).where(
+        F.datediff("_next", "partition_date") > 1
+    )
+    return gaps.select(
         "billing_account_id",
-        F.explode(F.sequence(F.date_add("lo", 1), F.date_sub("hi", 1))).alias("missing_date"),
+        F.explode(F.sequence(F.date_add("partition_date", 1), F.date_sub("_next", 1))).alias("missing_date"),
     )
-    present = days.select("billing_account_id", F.col("partition_date").alias("missing_date"))
-    return calendar.join(present, ["billing_account_id", "missing_date"], "left_anti")
 
 
 def export_freshness(billing: DataFrame, as_of: datetime) -> DataFrame:

@@ -136,28 +136,25 @@ def top_projects_by_month(billing: DataFrame, k: int = 10) -> DataFrame:
 
 
 def month_over_month_change(billing: DataFrame) -> DataFrame:
-    """Each (project, currency, invoice month) against the calendar month before."""
+    """Each (project, currency, invoice month) against the calendar month before.
+
+    The previous row of the group (``lag``) is the previous calendar month
+    only when its month is exactly one before; otherwise the previous cost
+    is 0. One aggregate and one window, no self-join."""
     monthly = billing.groupBy(
         F.col("project.id").alias("project_id"), "currency", F.col("invoice.month").alias("invoice_month")
     ).agg(sum_micros(F.col("cost")).alias("micros"))
-    prev = monthly.select(
-        F.col("project_id").alias("p_project"), F.col("currency").alias("p_currency"),
-        shift_month(F.col("invoice_month"), 1).alias("p_next"), F.col("micros").alias("p_micros"),
-    )
-    joined = monthly.join(
-        prev,
-        monthly["project_id"].eqNullSafe(prev["p_project"])
-        & monthly["currency"].eqNullSafe(prev["p_currency"])
-        & (monthly["invoice_month"] == prev["p_next"]),
-        "left",
-    )
-    prev_micros = F.coalesce(F.col("p_micros"), F.lit(0))
-    return joined.select(
+    order = Window.partitionBy("project_id", "currency").orderBy("invoice_month")
+    follows = F.lag("invoice_month").over(order) == shift_month(F.col("invoice_month"), -1)
+    prev_micros = F.when(F.coalesce(follows, F.lit(False)), F.lag("micros").over(order)).otherwise(F.lit(0))
+    with_prev = monthly.withColumn("prev_micros", prev_micros)
+    prev = F.col("prev_micros")
+    return with_prev.select(
         "project_id", "currency", "invoice_month",
         from_micros(F.col("micros")).alias("cost"),
-        from_micros(prev_micros).alias("prev_cost"),
-        from_micros(F.col("micros") - prev_micros).alias("change"),
-        F.when(prev_micros <= 0, F.lit(None).cast("double")).otherwise(F.col("micros") / prev_micros).alias("ratio"),
+        from_micros(prev).alias("prev_cost"),
+        from_micros(F.col("micros") - prev).alias("change"),
+        F.when(prev <= 0, F.lit(None).cast("double")).otherwise(F.col("micros") / prev).alias("ratio"),
     )
 
 

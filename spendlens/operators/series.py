@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from spendlens.functions.money import from_micros, sum_micros
 from spendlens.functions.timeparts import local_date
 from spendlens.operators.joins import checked_dimension
+from spendlens.session import ensure_rdd_checkpoint_dir
 
 
 def _named(billing: DataFrame) -> DataFrame:
@@ -115,6 +116,10 @@ def exact_quantiles(
     rules out, falls back to ranking that group's values in full, so the
     result is exact either way.
     """
+    # The values are read three times (summary, counts, candidates); store
+    # them once so their upstream aggregate is not recomputed each time.
+    ensure_rdd_checkpoint_dir(values.sparkSession)
+    values = values.checkpoint()
     names = list(quantiles)
     margin = 2.0 / accuracy
     probes: list[float] = []
@@ -207,11 +212,21 @@ def daily_cost_spikes(billing: DataFrame, tz: str, factor: float = 3.0, min_cost
 
 def dense_daily(days: DataFrame) -> DataFrame:
     """Fill each (project, currency) series with 0-cost rows for every
-    calendar day between its first and last day with cost."""
-    spans = days.groupBy("project_id", "currency").agg(F.min("usage_day").alias("lo"), F.max("usage_day").alias("hi"))
-    calendar = spans.select("project_id", "currency", F.explode(F.sequence("lo", "hi")).alias("usage_day"))
-    return calendar.join(days, ["project_id", "currency", "usage_day"], "left").withColumn(
-        "day_micros", F.coalesce(F.col("day_micros"), F.lit(0))
+    calendar day between its first and last day with cost.
+
+    One pass over the daily rows: each row also emits the empty days up to
+    the group's next day with cost (found with ``lead``), so the series is
+    never rebuilt from a separate span table joined back."""
+    order = Window.partitionBy("project_id", "currency").orderBy("usage_day")
+    gap_end = F.coalesce(F.date_sub(F.lead("usage_day").over(order), 1), F.col("usage_day"))
+    return (
+        days.withColumn("_to", gap_end)
+        .withColumn("_day", F.explode(F.sequence("usage_day", "_to")))
+        .select(
+            "project_id", "currency",
+            F.col("_day").alias("usage_day"),
+            F.when(F.col("_day") == F.col("usage_day"), F.col("day_micros")).otherwise(F.lit(0)).alias("day_micros"),
+        )
     )
 
 
