@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.money import from_micros, sum_micros
 from spendlens.functions.timeparts import as_utc, hours_between, local_date, month_start
-from spendlens.operators.joins import checked_broadcast, checked_dimension
+from spendlens.operators.joins import checked_broadcast, checked_dimension, stored_dimension
 
 
 def late_rows_audit(billing: DataFrame) -> DataFrame:
@@ -219,7 +219,9 @@ def budget_name_mismatches(billing: DataFrame, latest: DataFrame) -> DataFrame:
     project it equals after trimming and lower-casing (the smallest if
     several)."""
     pid = F.col("project.id")
-    billed = billing.where(pid.isNotNull() & (pid != "")).groupBy(pid.alias("billed")).agg(F.count(F.lit(1)).alias("_n"))
+    billed = stored_dimension(
+        billing.where(pid.isNotNull() & (pid != "")).groupBy(pid.alias("billed")).agg(F.count(F.lit(1)).alias("_n"))
+    )
     unmatched = latest.select("project_id").join(billed, F.col("project_id") == F.col("billed"), "left_anti")
     folded = billed.select("billed", _folded(F.col("billed")).alias("_key"))
     candidates = unmatched.withColumn("_key", _folded(F.col("project_id"))).join(folded, "_key", "left")
