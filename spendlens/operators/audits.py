@@ -44,21 +44,22 @@ def duplicate_line_audit(billing: DataFrame) -> DataFrame:
     """Per ingestion day: lines, distinct lines, extra copies and their cost.
 
     Exact, without shuffling every full row when copies are rare: a first
-    pass counts rows by day and two independent hashes of the whole row
-    (24 bytes a row through the shuffle). Rows whose hash pair repeats, which
-    includes every true copy, are then grouped by their full value, so a
-    hash collision can never merge distinct rows. The repeated hash pairs are
-    broadcast to select those rows only after their number is checked; when
-    there are too many, the whole table is grouped by full value instead
-    (one shuffle, with map-side merging of local copies), which is exact too.
+    pass counts rows by day and a 64-bit hash of the whole row (16 bytes a
+    row through the shuffle). Rows whose hash repeats, which includes every
+    true copy, are then grouped by their full value, so a hash collision
+    can never merge distinct rows (it only adds a candidate). The repeated
+    hashes are broadcast to select those rows only after their number is
+    checked; when there are too many, the whole table is grouped by full
+    value instead (one shuffle, with map-side merging of local copies),
+    which is exact too.
     """
     columns = list(billing.columns)
-    hashed = billing.withColumn("_h1", F.xxhash64(*columns)).withColumn("_h2", F.hash(*columns))
-    counts = hashed.groupBy("partition_date", "_h1", "_h2").agg(F.count(F.lit(1)).alias("n"))
+    hashed = billing.withColumn("_h", F.xxhash64(*columns))
+    counts = hashed.groupBy("partition_date", "_h").agg(F.count(F.lit(1)).alias("n"))
     per_day = billing.groupBy("partition_date").agg(F.count(F.lit(1)).alias("lines"))
-    repeated, small = checked_dimension(counts.where(F.col("n") > 1).select("partition_date", "_h1", "_h2"))
+    repeated, small = checked_dimension(counts.where(F.col("n") > 1).select("partition_date", "_h"))
     if small:
-        candidates = hashed.join(F.broadcast(repeated), ["partition_date", "_h1", "_h2"], "left_semi")
+        candidates = hashed.join(F.broadcast(repeated), ["partition_date", "_h"], "left_semi").drop("_h")
     else:
         candidates = billing
     exact = candidates.groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
