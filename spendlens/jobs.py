@@ -363,6 +363,11 @@ def sku_unit_cost(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataF
     return series_ops.sku_unit_cost(_billing(spark, root), tz)
 
 
+def sku_price_changes(spark: SparkSession, root: str, tz: str = DEFAULT_TZ, min_change: float = 0.1) -> DataFrame:
+    """SKU days whose effective unit cost moved by more than 10% from the day before."""
+    return series_ops.sku_price_changes(series_ops.sku_unit_cost(_billing(spark, root), tz), min_change)
+
+
 def currency_mix_projects(spark: SparkSession, root: str) -> DataFrame:
     """Projects billed in more than one currency within an invoice month."""
     return breakdown_ops.currency_mix_projects(_billing(spark, root))

@@ -79,6 +79,22 @@ def sku_unit_cost(billing: DataFrame, tz: str) -> DataFrame:
     )
 
 
+def sku_price_changes(unit_costs: DataFrame, min_change: float = 0.1) -> DataFrame:
+    """Days on which a SKU's effective unit cost (per currency and usage
+    unit) moved by more than ``min_change`` (a share) against the previous
+    day that had a unit cost. ``unit_costs`` is the ``sku_unit_cost`` output;
+    the window runs over one SKU's days."""
+    priced = unit_costs.where(F.col("unit_cost").isNotNull())
+    order = Window.partitionBy("sku_id", "currency", "unit").orderBy("usage_day")
+    with_prev = priced.withColumn("prev_day", F.lag("usage_day").over(order)).withColumn(
+        "prev_unit_cost", F.lag("unit_cost").over(order)
+    )
+    change = (F.col("unit_cost") - F.col("prev_unit_cost")) / F.abs(F.col("prev_unit_cost"))
+    return with_prev.where(
+        F.col("prev_unit_cost").isNotNull() & (F.col("prev_unit_cost") != 0) & (F.abs(change) > F.lit(min_change))
+    ).select("sku_id", "currency", "unit", "usage_day", "unit_cost", "prev_day", "prev_unit_cost", change.alias("change"))
+
+
 def distinct_skus_per_project(billing: DataFrame) -> DataFrame:
     """Exact distinct SKUs and services per (project, invoice month).
 

@@ -96,3 +96,16 @@ cal AS (
 )
 SELECT project_id, currency, usage_day, x AS day_cost, level FROM ema
 """
+
+SKU_PRICE_CHANGES_SQL = f"""
+WITH u AS ({SKU_UNIT_COST_SQL}),
+p AS (
+  SELECT sku_id, currency, unit, usage_day, unit_cost,
+         lag(usage_day) OVER w AS prev_day, lag(unit_cost) OVER w AS prev_unit_cost
+  FROM u WHERE unit_cost IS NOT NULL
+  WINDOW w AS (PARTITION BY sku_id, currency, unit ORDER BY usage_day)
+)
+SELECT *, (unit_cost - prev_unit_cost) / abs(prev_unit_cost) AS change
+FROM p
+WHERE prev_unit_cost IS NOT NULL AND prev_unit_cost <> 0 AND abs((unit_cost - prev_unit_cost) / abs(prev_unit_cost)) > 0.1
+"""

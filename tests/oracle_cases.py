@@ -47,6 +47,7 @@ CASES = {
     "rolling_7day_cost": (jobs.rolling_7day_cost, series_sql.ROLLING_7DAY_COST_SQL),
     "hourly_cost_profile": (jobs.hourly_cost_profile, series_sql.HOURLY_COST_PROFILE_SQL),
     "sku_unit_cost": (jobs.sku_unit_cost, series_sql.SKU_UNIT_COST_SQL),
+    "sku_price_changes": (jobs.sku_price_changes, series_sql.SKU_PRICE_CHANGES_SQL),
     "distinct_skus_per_project": (jobs.distinct_skus_per_project, series_sql.DISTINCT_SKUS_PER_PROJECT_SQL),
     "daily_cost_percentiles": (jobs.daily_cost_percentiles, series_sql.DAILY_COST_PERCENTILES_SQL),
     "daily_cost_spikes": (jobs.daily_cost_spikes, series_sql.DAILY_COST_SPIKES_SQL),
