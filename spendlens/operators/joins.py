@@ -26,7 +26,7 @@ from spendlens.session import ensure_rdd_checkpoint_dir
 MAX_BROADCAST_ROWS = 2_000_000
 
 # Logical plan nodes whose output is worth storing before it is used twice.
-_COMPUTED_NODES = {"Aggregate", "Join", "Window", "Generate", "Union", "Expand", "Sort", "Deduplicate"}
+_COMPUTED_NODES = {"Aggregate", "Join", "Window", "Generate", "Expand", "Sort", "Deduplicate"}
 
 
 def _plan_nodes(df: DataFrame) -> set[str]:
