@@ -481,7 +481,7 @@ def budget_burn_down(spark: SparkSession, root: str, month: str = DEFAULT_MONTH,
     billing = _billing(spark, root).where(F.col("invoice.month") == F.lit(month))
     latest = budget_ops.latest_budgets(read_table(spark, root, "budgets"))
     usable = checked_broadcast(
-        latest.where(F.col("budget_units").isNotNull() & (F.col("budget_units") != 0)).select("project_id")
+        latest.where(F.col("budget_units").isNotNull() & (F.col("budget_units") != 0)).select("project_id"), store=True
     )
     rows = billing.join(usable, billing["project.id"] == usable["project_id"], "left_semi")
     return budget_ops.budget_burn_down(series_ops.daily_micros(rows, tz), latest)

@@ -57,7 +57,7 @@ def duplicate_line_audit(billing: DataFrame) -> DataFrame:
     hashed = billing.withColumn("_h", F.xxhash64(*columns))
     counts = hashed.groupBy("partition_date", "_h").agg(F.count(F.lit(1)).alias("n"))
     per_day = billing.groupBy("partition_date").agg(F.count(F.lit(1)).alias("lines"))
-    repeated, small = checked_dimension(counts.where(F.col("n") > 1).select("partition_date", "_h"))
+    repeated, small = checked_dimension(counts.where(F.col("n") > 1).select("partition_date", "_h"), store=True)
     if small:
         candidates = hashed.join(F.broadcast(repeated), ["partition_date", "_h"], "left_semi").drop("_h")
     else:
@@ -135,7 +135,7 @@ def project_activity(billing: DataFrame, tz: str) -> DataFrame:
     )
 
 
-def spend_after(billing: DataFrame, since: DataFrame, keys: list[str]) -> DataFrame:
+def spend_after(billing: DataFrame, since: DataFrame, keys: list[str], store: bool = False) -> DataFrame:
     """Cost of each project's lines with usage starting at or after the
     moment in ``since`` (columns ``project_id``, ``since`` and ``keys``),
     per ``keys`` and currency.
@@ -146,7 +146,7 @@ def spend_after(billing: DataFrame, since: DataFrame, keys: list[str]) -> DataFr
     lines = billing.select(
         F.col("project.id").alias("project_id"), "usage_start_time", "currency", "cost"
     )
-    joined = lines.join(checked_broadcast(since), "project_id").where(F.col("usage_start_time") >= F.col("since"))
+    joined = lines.join(checked_broadcast(since, store=store), "project_id").where(F.col("usage_start_time") >= F.col("since"))
     return joined.groupBy(*keys, "currency").agg(
         from_micros(sum_micros(F.col("cost"))).alias("cost_after"),
         F.count(F.lit(1)).alias("lines_after"),
@@ -165,7 +165,7 @@ def disabled_project_spend(billing: DataFrame, status: DataFrame) -> DataFrame:
 def post_cap_spend(billing: DataFrame, actions: DataFrame) -> DataFrame:
     """Spend that kept accruing on capped projects after the disable request."""
     requests = actions.select("project_id", "enable_epoch", F.col("publish_time").alias("since"))
-    return spend_after(billing, requests, ["project_id", "enable_epoch"])
+    return spend_after(billing, requests, ["project_id", "enable_epoch"], store=True)
 
 
 def reconcile_notifications(board: DataFrame, billing: DataFrame) -> DataFrame:
@@ -198,7 +198,7 @@ def dormant_budgets(billing: DataFrame, latest: DataFrame, as_of: datetime, look
     lines = billing.where(F.col("export_time") <= F.lit(as_of)).select(
         F.col("project.id").alias("project_id"), "export_time"
     )
-    budgeted = checked_broadcast(budgeted)
+    budgeted = checked_broadcast(budgeted, store=True)
     lines = lines.join(budgeted, lines["project_id"] == budgeted["_pid"], "left_semi")
     seen = lines.groupBy("project_id").agg(
         F.max("export_time").alias("last_export_time"),

@@ -69,7 +69,7 @@ def budget_utilisation(summary: DataFrame, latest: DataFrame) -> DataFrame:
     or 0; ``used_pct`` rounds it to a whole percent, halves to even. A
     currency mismatch is noted, never converted.
     """
-    joined = summary.join(checked_broadcast(latest), "project_id", "left")
+    joined = summary.join(checked_broadcast(latest, store=True), "project_id", "left")
     units = F.col("budget_units")
     month = F.col("month_micros")
     ratio = F.when(
@@ -92,7 +92,7 @@ def budget_gaps(summary: DataFrame, latest: DataFrame) -> DataFrame:
         .when(F.col("budget_units").isNull() | (F.col("budget_units") == 0), F.lit("unusable_amount"))
     )
     return (
-        summary.join(checked_broadcast(latest.withColumn("_matched", F.lit(True))), "project_id", "left")
+        summary.join(checked_broadcast(latest.withColumn("_matched", F.lit(True)), store=True), "project_id", "left")
         .withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
         .drop("_matched")
@@ -134,7 +134,7 @@ def budget_burn_down(daily: DataFrame, latest: DataFrame) -> DataFrame:
         Window.unboundedPreceding, Window.currentRow
     )
     return (
-        daily.join(checked_broadcast(usable), "project_id")
+        daily.join(checked_broadcast(usable, store=True), "project_id")
         .withColumn("cumulative_micros", F.sum("day_micros").over(running))
         .select(
             "project_id",

@@ -8,16 +8,14 @@ partitions. Broadcasting an unchecked side, or waiting for adaptive
 execution to switch strategy after the large side has already been
 shuffled, is what this avoids.
 
-A dimension computed by aggregates, joins or windows is first stored with
-``checkpoint()`` in the session's shared checkpoint folder, so counting it
-and joining it do not compute it twice, and a lost executor cannot take it
-with it.
+A dimension computed by aggregates or joins is first stored with
+``checkpoint()`` in the session's shared checkpoint folder (``store=True``),
+so counting it and joining it do not compute it twice, and a lost executor
+cannot take it with it.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,31 +23,26 @@ from spendlens.session import ensure_rdd_checkpoint_dir
 
 MAX_BROADCAST_ROWS = 2_000_000
 
-# Logical plan nodes whose output is worth storing before it is used twice.
-_COMPUTED_NODES = {"Aggregate", "Join", "Window", "Generate", "Expand", "Sort", "Deduplicate"}
-
-
-def _plan_nodes(df: DataFrame) -> set[str]:
-    tree = df._jdf.queryExecution().optimizedPlan().treeString()
-    return {m.group(1) for m in re.finditer(r"^[\s:+\-|]*([A-Za-z]+)", tree, flags=re.M)}
-
 
 def stored_dimension(dimension: DataFrame) -> DataFrame:
-    """``dimension`` itself when it is a plain scan, else a checkpointed copy."""
-    if _plan_nodes(dimension) & _COMPUTED_NODES:
-        ensure_rdd_checkpoint_dir(dimension.sparkSession)
-        return dimension.checkpoint()
-    return dimension
+    """A checkpointed copy of a computed dimension, written once to the
+    shared checkpoint folder."""
+    ensure_rdd_checkpoint_dir(dimension.sparkSession)
+    return dimension.checkpoint()
 
 
-def checked_dimension(dimension: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+def checked_dimension(
+    dimension: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, store: bool = False
+) -> tuple[DataFrame, bool]:
     """The dimension ready for reuse, and whether it has at most ``max_rows``
-    rows (counting stops after ``max_rows + 1``)."""
-    stored = stored_dimension(dimension)
-    return stored, stored.limit(max_rows + 1).count() <= max_rows
+    rows (counting stops after ``max_rows + 1``). ``store`` checkpoints a
+    dimension computed by aggregates or joins first, so the count does not
+    compute it a second time; a plain table read is counted as it is."""
+    ready = stored_dimension(dimension) if store else dimension
+    return ready, ready.limit(max_rows + 1).count() <= max_rows
 
 
-def checked_broadcast(dimension: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def checked_broadcast(dimension: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, store: bool = False) -> DataFrame:
     """``dimension`` marked for broadcast if it has at most ``max_rows`` rows."""
-    stored, small = checked_dimension(dimension, max_rows)
-    return F.broadcast(stored) if small else stored
+    ready, small = checked_dimension(dimension, max_rows, store)
+    return F.broadcast(ready) if small else ready

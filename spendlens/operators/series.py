@@ -162,7 +162,7 @@ def exact_quantiles(
     ).select(*[F.col(g).alias(f"_g_{g}") for g in group], "n", "b.*")
     # One row per group and quantile; the per-quantile statistics below have
     # exactly as many rows, so one count bounds both broadcasts.
-    bounds, small = checked_dimension(bounds)
+    bounds, small = checked_dimension(bounds, store=True)
     probe = values.join(F.broadcast(bounds) if small else bounds, _renamed_cond(values, bounds, group))
     v = F.col(value)
     stats = probe.groupBy(*group, "quantile").agg(

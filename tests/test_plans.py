@@ -90,6 +90,6 @@ def test_duplicate_audit_fallback_is_exact(spark, data_root, monkeypatch):
 
     billing = read_table(spark, str(data_root / "odd"), "billing_export")
     selected = sorted(map(tuple, audits.duplicate_line_audit(billing).collect()))
-    monkeypatch.setattr(audits, "checked_dimension", lambda df, max_rows=0: (df, False))
+    monkeypatch.setattr(audits, "checked_dimension", lambda df, max_rows=0, store=False: (df, False))
     whole = sorted(map(tuple, audits.duplicate_line_audit(billing).collect()))
     assert selected == whole and any(r[3] > 0 for r in whole)
