@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.timeparts import as_utc, window_start_date
 from spendlens.sources import schemas
+from spendlens.sources.storage import is_directory
 
 
 def table_path(root: str, name: str) -> str:
@@ -26,13 +27,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
-
-
 def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Streaming read of one input table, file by file.
 
@@ -44,7 +38,7 @@ def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int
     reader = spark.readStream.schema(schemas.TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if _is_directory(spark, path):
+    if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
 

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from spendlens.sources.storage import exists, numbered_children
+
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     """Store one micro-batch's rows under ``batch_id``, replacing a replay."""
@@ -60,35 +62,16 @@ def start_partial_stream(
 COMPACTED = "_compacted"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
-
-
-def _numbered_children(spark: SparkSession, path: str, prefix: str = "") -> list[tuple[int, str]]:
-    fs, folder = _fs(spark, path)
-    if not fs.exists(folder):
-        return []
-    found = []
-    for status in fs.listStatus(folder):
-        name = status.getPath().getName()
-        if name.startswith(prefix) and name[len(prefix):].isdigit():
-            found.append((int(name[len(prefix):]), status.getPath().toString()))
-    return sorted(found)
-
-
 def last_committed_batch(spark: SparkSession, checkpoint: str) -> int | None:
     """The newest batch id the stream has committed in its checkpoint."""
-    commits = _numbered_children(spark, f"{checkpoint}/commits")
+    commits = numbered_children(spark, f"{checkpoint}/commits")
     return commits[-1][0] if commits else None
 
 
 def _latest_snapshot(spark: SparkSession, out_path: str) -> tuple[int, str] | None:
     complete = []
-    for upto, path in _numbered_children(spark, f"{out_path}/{COMPACTED}", "upto="):
-        fs, marker = _fs(spark, f"{path}/_SUCCESS")
-        if fs.exists(marker):
+    for upto, path in numbered_children(spark, f"{out_path}/{COMPACTED}", "upto="):
+        if exists(spark, f"{path}/_SUCCESS"):
             complete.append((upto, path))
     return complete[-1] if complete else None
 
