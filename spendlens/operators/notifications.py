@@ -62,6 +62,31 @@ def evaluate_once(df: DataFrame, *columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*columns))))
 
 
+def top_level_values(text: Column) -> Column:
+    """How many times the bracket depth of JSON text returns to zero: 1 for a
+    single object or array, 2 or more when further values follow it.
+    Brackets inside string literals (and escaped quotes) are skipped."""
+    start = F.struct(
+        F.lit(False).alias("in_str"), F.lit(False).alias("esc"), F.lit(0).alias("depth"), F.lit(0).alias("closes")
+    )
+
+    def step(acc, c):
+        opening = (c == "{") | (c == "[")
+        closing = (c == "}") | (c == "]")
+        plain = ~acc["esc"] & ~acc["in_str"]
+        in_str = (
+            F.when(acc["esc"], acc["in_str"])
+            .when(acc["in_str"], c != '"')
+            .otherwise(c == '"')
+        )
+        esc = ~acc["esc"] & acc["in_str"] & (c == "\\")
+        depth = F.when(plain & opening, acc["depth"] + 1).when(plain & closing, acc["depth"] - 1).otherwise(acc["depth"])
+        closes = F.when(plain & closing & (acc["depth"] == 1), acc["closes"] + 1).otherwise(acc["closes"])
+        return F.struct(in_str.alias("in_str"), esc.alias("esc"), depth.alias("depth"), closes.alias("closes"))
+
+    return F.aggregate(F.split(text, ""), start, step)["closes"]
+
+
 def decode_notifications(raw: DataFrame, passthrough: tuple[str, ...] = ()) -> DataFrame:
     """Envelopes to typed rows; one output row per input row.
 
@@ -93,8 +118,12 @@ def decode_notifications(raw: DataFrame, passthrough: tuple[str, ...] = ()) -> D
     )
     strict = F.col("_v").isNotNull()
     # The parsers stop at the end of the first value; text after the closing
-    # brace (other than JSON white space) makes the payload bad JSON.
-    ends_with_object = F.col("_text").rlike(r"\}[ \t\n\r]*$")
+    # brace (other than JSON white space), or a second value, makes the
+    # payload bad JSON.
+    # The character scan only runs where a '}' is followed later by a '{',
+    # which a flat payload never has.
+    single_value = F.when(F.col("_text").rlike(r"(?s)\}.*\{"), top_level_values(F.col("_text")) == 1).otherwise(True)
+    ends_with_object = F.col("_text").rlike(r"\}[ \t\n\r]*$") & single_value
     is_object = ends_with_object & F.when(strict, F.expr("schema_of_variant(_v)").startswith("OBJECT")).otherwise(
         F.col("_j").isNotNull() & F.col("_j._corrupt").isNull() & F.ltrim(F.col("_text")).startswith("{")
     )

@@ -41,6 +41,8 @@ def payload(**changes):
         (envelope("[1, 2]"), "bad_json"),
         (envelope(json.dumps(SAMPLE) + " trailing"), "bad_json"),
         (envelope(json.dumps(SAMPLE) + "\n"), None),
+        (envelope(json.dumps(SAMPLE) + " " + json.dumps(SAMPLE)), "bad_json"),
+        (envelope(json.dumps(payload(budgetDisplayName='p}{"x')) + " "), None),
         (envelope(payload(costAmount="110.01")), "bad_amount"),
         (envelope(payload(budgetAmount=...)), "bad_amount"),
         (envelope('{"budgetDisplayName": "p", "costAmount": NaN, "budgetAmount": 1.0}'), "bad_amount"),
