@@ -133,3 +133,9 @@ def test_decode_steps_appear_once_in_the_plan(spark):
     assert plan.count("parseJson") == 1
     assert plan.count("unbase64") == 1
     assert plan.count("from_json") == 1
+
+
+def test_repeated_key_keeps_last_value(spark):
+    text = '{"budgetDisplayName": "p", "costAmount": 1.0, "costAmount": 200.0, "budgetAmount": 100.0}'
+    row = N.decode_notifications(messages(spark, [message_row("m1", "2024-01-01T00:00:00", envelope(text))])).first()
+    assert (row.cost_amount, row.reject_reason) == (200.0, None)
