@@ -114,24 +114,35 @@ def top_skus_per_project(billing: DataFrame, month: str, k: int = 5) -> DataFram
     )
 
 
-def top_projects_by_month(billing: DataFrame, k: int = 10) -> DataFrame:
+def top_projects_by_month(billing: DataFrame, k: int = 10, buckets: int = 64) -> DataFrame:
     """The ``k`` costliest named projects per invoice month and currency, with
-    their share of all cost of that month and currency."""
+    their share of all cost of that month and currency.
+
+    Ranked in two steps so no task ranks every project of a month: the top
+    ``k`` of each of ``buckets`` hash buckets of projects, then the top
+    ``k`` of those survivors. The order (cost descending, project id) is
+    total, so the result is exact. Totals come from a per-month aggregate."""
     per_project = billing.groupBy(
         F.col("invoice.month").alias("invoice_month"), "currency", F.col("project.id").alias("project_id")
     ).agg(sum_micros(F.col("cost")).alias("micros"))
-    month = Window.partitionBy("invoice_month", "currency")
-    with_total = per_project.withColumn("total", F.sum("micros").over(month))
-    named = with_total.where(F.col("project_id").isNotNull() & (F.col("project_id") != ""))
-    order = Window.partitionBy("invoice_month", "currency").orderBy(F.col("micros").desc(), F.col("project_id"))
-    return (
-        named.withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= k)
-        .select(
-            "invoice_month", "currency", F.col("rank").cast("int").alias("rank"), "project_id",
-            from_micros(F.col("micros")).alias("cost"),
-            F.when(F.col("total") == 0, F.lit(None).cast("double")).otherwise(F.col("micros") / F.col("total")).alias("share"),
-        )
+    totals = per_project.groupBy("invoice_month", "currency").agg(F.sum("micros").alias("total"))
+    named = per_project.where(F.col("project_id").isNotNull() & (F.col("project_id") != ""))
+    ranking = [F.col("micros").desc(), F.col("project_id")]
+    bucket = F.pmod(F.xxhash64("project_id"), F.lit(buckets))
+    in_bucket = Window.partitionBy("invoice_month", "currency", "_bucket").orderBy(*ranking)
+    survivors = (
+        named.withColumn("_bucket", bucket)
+        .withColumn("_r", F.row_number().over(in_bucket))
+        .where(F.col("_r") <= k)
+        .drop("_bucket", "_r")
+    )
+    order = Window.partitionBy("invoice_month", "currency").orderBy(*ranking)
+    top = survivors.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    eq = [top["invoice_month"].eqNullSafe(totals["invoice_month"]), top["currency"].eqNullSafe(totals["currency"])]
+    return top.join(totals, eq).select(
+        top["invoice_month"], top["currency"], F.col("rank").cast("int").alias("rank"), "project_id",
+        from_micros(F.col("micros")).alias("cost"),
+        F.when(F.col("total") == 0, F.lit(None).cast("double")).otherwise(F.col("micros") / F.col("total")).alias("share"),
     )
 
 

@@ -70,3 +70,14 @@ def test_each_digest_line_on_one_page(spark, data_root, folder):
     per_page = {(r.section, r.page_no): r.n_lines for r in pages.collect()}
     counted = {(r.section, r.page_no): r["count"] for r in lines.groupBy("section", "page_no").count().collect()}
     assert per_page == counted
+
+
+@pytest.mark.parametrize("buckets", [1, 2, 7])
+def test_two_step_top_k_equals_one_step(spark, data_root, buckets):
+    from spendlens.operators.breakdowns import top_projects_by_month
+    from spendlens.sources.tables import read_table
+
+    billing = read_table(spark, str(data_root / "sf0.01"), "billing_export")
+    one = sorted(map(tuple, top_projects_by_month(billing, k=4, buckets=1).collect()), key=repr)
+    many = sorted(map(tuple, top_projects_by_month(billing, k=4, buckets=buckets).collect()), key=repr)
+    assert one == many and len(one) > 0
