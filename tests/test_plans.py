@@ -93,3 +93,21 @@ def test_duplicate_audit_fallback_is_exact(spark, data_root, monkeypatch):
     monkeypatch.setattr(audits, "checked_dimension", lambda df, max_rows=0, store=False: (df, False))
     whole = sorted(map(tuple, audits.duplicate_line_audit(billing).collect()))
     assert selected == whole and any(r[3] > 0 for r in whole)
+
+
+def test_checked_broadcast_respects_its_bound(spark):
+    from pyspark.sql import functions as F
+
+    from spendlens.operators.joins import checked_broadcast
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        facts = spark.range(1000).withColumn("k", F.col("id") % 10)
+        dim = spark.range(10).withColumnRenamed("id", "k")
+        small = plan_text(facts.join(checked_broadcast(dim, max_rows=10), "k"))
+        large = plan_text(facts.join(checked_broadcast(dim, max_rows=9), "k"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in small
+    assert "BroadcastHashJoin" not in large and "SortMergeJoin" in large
