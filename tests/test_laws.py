@@ -81,3 +81,20 @@ def test_two_step_top_k_equals_one_step(spark, data_root, buckets):
     one = sorted(map(tuple, top_projects_by_month(billing, k=4, buckets=1).collect()), key=repr)
     many = sorted(map(tuple, top_projects_by_month(billing, k=4, buckets=buckets).collect()), key=repr)
     assert one == many and len(one) > 0
+
+
+def test_results_do_not_depend_on_input_order(spark, data_root):
+    from spendlens.operators import breakdowns, spend
+    from spendlens.sources.tables import read_billing, read_table
+
+    root = str(data_root / "odd")
+    as_of = jobs.DEFAULT_AS_OF
+    items = read_billing(spark, root, as_of, 32)
+    shuffled = items.orderBy(F.rand(11)).repartition(7)
+    a = spend.public_snapshot(spend.spend_snapshot(items, as_of, jobs.DEFAULT_TZ)).collect()
+    b = spend.public_snapshot(spend.spend_snapshot(shuffled, as_of, jobs.DEFAULT_TZ)).collect()
+    assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
+    billing = read_table(spark, root, "billing_export")
+    c = breakdowns.invoice_month_totals(billing).collect()
+    d = breakdowns.invoice_month_totals(billing.orderBy(F.rand(5)).repartition(5)).collect()
+    assert sorted(map(tuple, c), key=repr) == sorted(map(tuple, d), key=repr)
