@@ -8,9 +8,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlens.llm.decontamination import benchmark_overlaps
 from spendlens.llm.labelled import fold
 from spendlens.llm.lines import keep_lines, repeated_line_bitmaps
 from spendlens.llm.mixing import mix_sources
+from spendlens.llm.neighbours import nearest_codes, sign_code
 from spendlens.llm.pages import extract_main_text
 from spendlens.llm.quality import quality_scores
 from spendlens.llm.texts import table
@@ -58,3 +60,25 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return extract_main_text(table(spark, folder, "pages"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that documents share with the benchmark."""
+    return benchmark_overlaps(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest rows, by sign code, of every vector whose id is a
+    multiple of 100."""
+    rows = table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), sign_code("embedding").alias("code"))
+    return nearest_codes(rows, rows.where("id % 100 = 0"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share most of their four-word shingles."""
+    raise NotImplementedError
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What of every document also stands elsewhere, in passages of 400 bytes."""
+    raise NotImplementedError
