@@ -15,6 +15,7 @@ from spendlens.llm.mixing import mix_sources
 from spendlens.llm.neighbours import nearest_codes, sign_code
 from spendlens.llm.pages import extract_main_text
 from spendlens.llm.quality import quality_scores
+from spendlens.llm.similarity import similar_groups
 from spendlens.llm.texts import table
 from spendlens.llm.token_counts import token_counts
 from spendlens.llm.toxicity import toxicity_scores
@@ -76,7 +77,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share most of their four-word shingles."""
-    raise NotImplementedError
+    return similar_groups(table(spark, folder, "documents"))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

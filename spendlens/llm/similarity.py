@@ -1,2 +1,212 @@
-def similar_groups(documents, size, threshold):
-    raise NotImplementedError
+"""Groups of documents whose word shingles nearly agree, exactly.
+
+The shingles of a document are ordered from rare to frequent. Two documents
+that agree to a threshold share a shingle among the first few of both, so only
+these are joined. Pairs that the sizes or the places of the shared shingle rule
+out are dropped, and the others are verified once on their whole sets.
+
+Documents with equal sets are one node of the join. Within a family of near
+copies not every pair is needed to see that it hangs together: each document is
+first compared with the most central one of every shingle it shares, and after
+that only pairs that are not yet connected are compared.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from spendlens.llm.components import components
+from spendlens.llm.texts import LOWER, column_bytes, mix, shingle_hashes, slices, words
+from spendlens.session import ensure_rdd_checkpoint_dir
+
+#: A shingle counts as frequent if more than one document in so many has it.
+FREQUENT_SHARE = 5000
+FREQUENT_LEAST = 32
+
+
+def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
+    """The sorted distinct shingle hashes of each text."""
+    hashes, first = words(*column_bytes(texts), LOWER)
+    for start, end in zip(first[:-1], first[1:], strict=True):
+        yield np.unique(shingle_hashes(hashes[start:end], size))
+
+
+def _set_id(shingles: np.ndarray) -> int:
+    """A fingerprint of the whole set."""
+    total = mix(shingles).sum(dtype=np.uint64, keepdims=True)
+    return int(mix(total + np.uint64(len(shingles))).view(np.int64)[0])
+
+
+def _longs(values: list[np.ndarray]) -> pa.Array:
+    return pa.array(np.concatenate([*values, np.zeros(0, np.uint64)]).astype(np.uint64).view(np.int64))
+
+
+def _frequent(documents: DataFrame, size: int, total: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that stand in many documents, and in how many.
+
+    Every batch of documents reports what repeats in it, and the sums over all
+    batches count. At most FREQUENT_SHARE times the mean set size can pass, at
+    any number of documents, which bounds what is sent to every task.
+    """
+
+    def repeated(batches):
+        for batch in batches:
+            found = np.sort(np.concatenate([np.zeros(0, np.uint64), *(s for part in slices(batch, "text") for s in _sets(part.column("text"), size))]))
+            edges = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1], [True]])) if len(found) else np.zeros(1, np.int64)
+            counts = np.diff(edges)
+            often = counts >= 4
+            yield pa.RecordBatch.from_arrays([_longs([found[edges[:-1][often]]]), pa.array(counts[often].astype(np.int64))], ["shingle", "n"])
+
+    sums = documents.select("text").mapInArrow(repeated, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    table = sums.where(F.col("n") > max(FREQUENT_LEAST, total // FREQUENT_SHARE)).toArrow()
+    shingles, counts = table["shingle"].to_numpy().view(np.uint64), table["n"].to_numpy()
+    order = np.argsort(shingles)
+    return shingles[order], counts[order]
+
+
+def _needed(n: Column, m: Column, threshold: int) -> Column:
+    """Shingles that sets of these sizes share at the threshold."""
+    return F.ceil(threshold * (n + m) / (100 + threshold) - 1e-9)
+
+
+def similar_groups(documents: DataFrame, size: int = 4, threshold: int = 85) -> DataFrame:
+    """One row per document: ``doc_id``, ``n_shingles`` (distinct shingles of
+    ``size`` words) and ``component_id``.
+
+    Two documents are linked if 100 times the shingles they share is at least
+    ``threshold`` times those that either has; ``component_id`` is the smallest
+    id that links lead to. Case of A-Z does not count. A text of fewer words is
+    one shingle; one without words, or null, has none and is linked with
+    nothing. Rows that share an id are one document.
+    """
+    spark = documents.sparkSession
+    ensure_rdd_checkpoint_dir(spark)
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    texts = documents.select("doc_id", "text")
+
+    def describe(batches):
+        for whole in batches:
+            for batch in slices(whole, "text"):
+                sets = [(len(s), _set_id(s) if len(s) else None) for s in _sets(batch.column("text"), size)]
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([n for n, _ in sets], pa.int64()), pa.array([k for _, k in sets], pa.int64())], ["doc_id", "n_shingles", "set_id"])
+
+    described = texts.mapInArrow(describe, f"doc_id {id_type}, n_shingles long, set_id long").checkpoint()
+    known_frequent = spark.sparkContext.broadcast(_frequent(texts, size, described.count()))
+
+    def prefixes(batches):
+        frequent, counts = known_frequent.value
+        for whole in batches:
+            seen = set()
+            for batch in slices(whole, "text"):
+                chosen, rows = [], []
+                for s in _sets(batch.column("text"), size):
+                    key = _set_id(s) if len(s) else None
+                    if key is None or key in seen:
+                        continue
+                    seen.add(key)
+                    at = np.searchsorted(frequent, s)
+                    at[at == len(frequent)] = 0
+                    often = np.where(frequent[at] == s, counts[at], 0) if len(frequent) else np.zeros(len(s), np.int64)
+                    first = len(s) - -(-threshold * len(s) // 100) + 1
+                    chosen.append(s[np.argsort(often, kind="stable")[:first]])
+                    rows.append((key, len(s), first))
+                ids, sizes, lengths = (np.array([r[k] for r in rows], np.int64) for k in range(3))
+                place = np.concatenate([np.zeros(0, np.int64), *(np.arange(n) for n in lengths)])
+                yield pa.RecordBatch.from_arrays(
+                    [_longs(chosen), pa.array(np.repeat(ids, lengths)), pa.array(np.repeat(sizes, lengths).astype(np.int32)), pa.array(place.astype(np.int32))], ["shingle", "set_id", "n", "place"]
+                )
+
+    def shared(batches):
+        """Of rows sorted by shingle and set, those whose shingle several sets have."""
+        held, passed = None, False
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks().to_batches()[0]
+            shingle, key = rows.column("shingle").to_numpy(), rows.column("set_id").to_numpy()
+            new = np.ones(len(key), bool)
+            new[1:] = (shingle[1:] != shingle[:-1]) | (key[1:] != key[:-1])
+            rows, shingle = rows.filter(pa.array(new)), shingle[new]
+            same = np.zeros(len(shingle) + 1, bool)
+            same[1:-1] = shingle[1:] == shingle[:-1]
+            keep = same[:-1] | same[1:]
+            yield rows.slice(int(passed)).filter(pa.array(keep[int(passed) :]))
+            # The last row stays to be compared with the next batch.
+            held, passed = rows.slice(rows.num_rows - 1), bool(keep[-1])
+
+    schema = "shingle long, set_id long, n int, place int"
+    entries = texts.mapInArrow(prefixes, schema).repartition("shingle").sortWithinPartitions("shingle", "set_id").mapInArrow(shared, schema)
+    # Sets of one band may agree by their sizes.
+    band = F.floor(F.log(F.col("n").cast("double")) / -np.log(threshold / 100)).cast("int")
+    entries = entries.withColumn("band", band).checkpoint()
+
+    def possible(a: str, b: str) -> Column:
+        n, m, i, j = F.col(f"{a}.n"), F.col(f"{b}.n"), F.col(f"{a}.place"), F.col(f"{b}.place")
+        return (100 * F.least(n, m) >= threshold * F.greatest(n, m)) & (F.least(n - i, m - j) >= _needed(n, m, threshold))
+
+    def pair(a: str, b: str) -> list[Column]:
+        return [F.least(f"{a}.set_id", f"{b}.set_id").alias("a"), F.greatest(f"{a}.set_id", f"{b}.set_id").alias("b")]
+
+    centres = entries.groupBy("shingle", "band").agg(F.min(F.struct("place", "set_id", "n")).alias("c")).select("shingle", "band", "c.*")
+    first = entries.alias("x").join(centres.alias("y"), ["shingle", "band"]).where(F.col("x.set_id") != F.col("y.set_id")).where(possible("x", "y")).select(*pair("x", "y")).distinct().checkpoint()
+
+    # The whole sets of all documents that any pair may need, stored once.
+    wanted = entries.select("set_id").distinct()
+    holders = described.where("doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("_id")).join(wanted, "set_id", "left_semi")
+
+    def gather(batches):
+        for whole in batches:
+            for batch in slices(whole, "text"):
+                sets = list(_sets(batch.column("text"), size))
+                right = np.array([len(s) > 0 and _set_id(s) == k for s, k in zip(sets, batch.column("set_id").to_pylist(), strict=True)], bool)
+                found = pa.RecordBatch.from_arrays([batch.column("set_id"), pa.array([s.tobytes() for s in sets], pa.binary())], ["set_id", "shingles"])
+                yield found.filter(pa.array(right))
+
+    whole_sets = texts.join(holders, texts["doc_id"] == holders["_id"]).select("set_id", "text").mapInArrow(gather, "set_id long, shingles binary").dropDuplicates(["set_id"]).checkpoint()
+
+    def verify(batches):
+        for batch in batches:
+            linked = [_agree(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), threshold) for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        x = whole_sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
+        y = whole_sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
+        return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(verify, "a long, b long").checkpoint()
+
+    links = verified(first)
+    known = components(links)
+
+    # Pairs that are not connected yet: one side is outside the shingle's largest component.
+    own = entries.join(known.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    parts = own.groupBy("shingle", "component").agg(F.count("*").alias("k")).groupBy("shingle").agg(F.max(F.struct("k", "component")).alias("top"), F.count("*").alias("parts"))
+    split = own.join(parts.where("parts > 1").select("shingle", F.col("top.component").alias("largest")), "shingle").checkpoint()
+    x, y = split.where("component <> largest").alias("x"), split.alias("y")
+    rest = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component")) & possible("x", "y")).select(*pair("x", "y")).distinct()
+    links = links.unionByName(verified(rest.join(first, ["a", "b"], "left_anti")))
+
+    # Rows with one id are one document, whatever their texts.
+    ids = described.where("doc_id is not null and set_id is not null")
+    doubled = ids.groupBy("doc_id").agg(F.min("set_id").alias("b"), F.max("set_id").alias("_most")).where("b <> _most")
+    links = links.unionByName(ids.join(doubled, "doc_id").select(F.col("set_id").alias("a"), "b"))
+    known = components(links)
+    rows = described.join(known.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    least = rows.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return rows.join(least, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def _agree(x: np.ndarray, y: np.ndarray, threshold: int) -> bool:
+    """Whether two sorted sets reach the threshold. Sizes of equal ranges of
+    the hashes bound how much they can share before they are compared."""
+    cuts = np.arange(1, 8, dtype=np.uint64) << np.uint64(61)
+    apart = np.abs(np.diff(np.r_[0, np.searchsorted(x, cuts), len(x)]) - np.diff(np.r_[0, np.searchsorted(y, cuts), len(y)])).sum()
+    most = (len(x) + len(y) - apart) // 2
+    if 100 * most < threshold * (len(x) + len(y) - most):
+        return False
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * both >= threshold * (len(x) + len(y) - both)
