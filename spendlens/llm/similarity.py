@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.llm.components import components
+from spendlens.llm.filters import may_hold
 from spendlens.llm.texts import LOWER, column_bytes, mix, shingle_hashes, slices, words
 from spendlens.session import ensure_rdd_checkpoint_dir
 
@@ -155,10 +156,6 @@ def similar_groups(documents: DataFrame, size: int = 4, threshold: int = 85) ->
     centres = entries.groupBy("shingle", "band").agg(F.min(F.struct("place", "set_id", "n")).alias("c")).select("shingle", "band", "c.*")
     first = entries.alias("x").join(centres.alias("y"), ["shingle", "band"]).where(F.col("x.set_id") != F.col("y.set_id")).where(possible("x", "y")).select(*pair("x", "y")).distinct().checkpoint()
 
-    # The whole sets of all documents that any pair may need, stored once.
-    wanted = entries.select("set_id").distinct()
-    holders = described.where("doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("_id")).join(wanted, "set_id", "left_semi")
-
     def gather(batches):
         for whole in batches:
             for batch in slices(whole, "text"):
@@ -167,14 +164,16 @@ def similar_groups(documents: DataFrame, size: int = 4, threshold: int = 85) ->
                 found = pa.RecordBatch.from_arrays([batch.column("set_id"), pa.array([s.tobytes() for s in sets], pa.binary())], ["set_id", "shingles"])
                 yield found.filter(pa.array(right))
 
-    whole_sets = texts.join(holders, texts["doc_id"] == holders["_id"]).select("set_id", "text").mapInArrow(gather, "set_id long, shingles binary").dropDuplicates(["set_id"]).checkpoint()
-
     def verify(batches):
         for batch in batches:
             linked = [_agree(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), threshold) for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     def verified(pairs: DataFrame) -> DataFrame:
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        holders = described.where("doc_id is not null").join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("_id")).checkpoint()
+        near = may_hold(texts, "doc_id", holders, "_id")
+        whole_sets = near.join(holders, near["doc_id"] == holders["_id"]).select("set_id", "text").mapInArrow(gather, "set_id long, shingles binary").dropDuplicates(["set_id"]).checkpoint()
         x = whole_sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
         y = whole_sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
         return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(verify, "a long, b long").checkpoint()
@@ -188,7 +187,7 @@ def similar_groups(documents: DataFrame, size: int = 4, threshold: int = 85) ->
     split = own.join(parts.where("parts > 1").select("shingle", F.col("top.component").alias("largest")), "shingle").checkpoint()
     x, y = split.where("component <> largest").alias("x"), split.alias("y")
     rest = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component")) & possible("x", "y")).select(*pair("x", "y")).distinct()
-    links = links.unionByName(verified(rest.join(first, ["a", "b"], "left_anti")))
+    links = links.unionByName(verified(rest.join(first, ["a", "b"], "left_anti").checkpoint()))
 
     # Rows with one id are one document, whatever their texts.
     ids = described.where("doc_id is not null and set_id is not null")
