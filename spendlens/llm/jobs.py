@@ -14,6 +14,7 @@ from spendlens.llm.lines import keep_lines, repeated_line_bitmaps
 from spendlens.llm.mixing import mix_sources
 from spendlens.llm.neighbours import nearest_codes, sign_code
 from spendlens.llm.pages import extract_main_text
+from spendlens.llm.passages import remove_repeated_passages
 from spendlens.llm.quality import quality_scores
 from spendlens.llm.similarity import similar_groups
 from spendlens.llm.texts import table
@@ -82,4 +83,4 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What of every document also stands elsewhere, in passages of 400 bytes."""
-    raise NotImplementedError
+    return remove_repeated_passages(table(spark, folder, "documents")).drop("kept")
