@@ -15,20 +15,23 @@ def _bit(column: str) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(BITS))
 
 
-def may_hold(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> DataFrame:
-    """The rows whose ``key`` may be among the wanted ones: none of those is
-    lost, few others pass while there are far fewer keys than bits. The join
-    that follows decides."""
+def may_hold(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be among the wanted ones, and all other rows.
+    The first holds every wanted row, and few others while there are far fewer
+    keys than bits; the join that follows decides."""
     bit = wanted.select(_bit(wanted_key).alias("bit"))
     words = bit.groupBy(F.floor(F.col("bit") / 8).alias("place")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1), (F.col("bit") % 8).cast("int"))).alias("bits")).toArrow()
     table = np.zeros(BITS // 8, np.uint8)
     table[words["place"].to_numpy()] = words["bits"].to_numpy()
     known = rows.sparkSession.sparkContext.broadcast(table)
 
-    def select(batches):
-        for batch in batches:
-            bit = batch.column("_bit").to_numpy()
-            passed = (known.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1
-            yield batch.drop_columns(["_bit"]).filter(pa.array(passed.astype(bool)))
+    def select(held: int) -> DataFrame:
+        def passing(batches):
+            for batch in batches:
+                bit = batch.column("_bit").to_numpy()
+                found = (known.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1
+                yield batch.drop_columns(["_bit"]).filter(pa.array(found == held))
 
-    return rows.withColumn("_bit", _bit(key)).mapInArrow(select, rows.schema)
+        return rows.withColumn("_bit", _bit(key)).mapInArrow(passing, rows.schema)
+
+    return select(1), select(0)

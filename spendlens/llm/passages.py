@@ -110,7 +110,7 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
                 )
 
     ragged = anchors.where("open").groupBy(F.col("row").alias("_row")).agg(F.collect_list("place").alias("places")).checkpoint()
-    near = may_hold(texts, "row", ragged, "_row")
+    near, _ = may_hold(texts, "row", ragged, "_row")
     exact = (
         near.join(ragged, near["row"] == ragged["_row"])
         .select("row", "text", "places")
@@ -153,6 +153,8 @@ def remove_repeated_passages(documents: DataFrame, length: int = 400) -> DataFra
                 types = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.string())
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"])
 
-    # The left side holds every text; adaptive execution splits its large partitions.
-    joined = rows.join(spans, rows["row"] == spans["_row"], "left").select("doc_id", "text", "spans")
+    # Only texts that may lose something are moved to their spans.
+    near, whole = may_hold(rows, "row", spans, "_row")
+    joined = near.join(spans, near["row"] == spans["_row"], "left").select("doc_id", "text", "spans")
+    joined = joined.unionByName(whole.select("doc_id", "text").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType)))
     return joined.mapInArrow(cut, extended(documents.select("doc_id").schema, n_bytes="long", n_removed="long", n_spans="long", kept="binary", kept_sha256="string"))

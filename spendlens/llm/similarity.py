@@ -1,9 +1,10 @@
 """Groups of documents whose word shingles nearly agree, exactly.
 
 The shingles of a document are ordered from rare to frequent. Two documents
-that agree to a threshold share a shingle among the first few of both, so only
-these are joined. Pairs that the sizes or the places of the shared shingle rule
-out are dropped, and the others are verified once on their whole sets.
+that agree to a threshold share some among the first few of both, so only
+these are joined. Pairs that the sizes, the places of the shared shingles or
+their number rule out are dropped, and the others are verified once on their
+whole sets.
 
 Documents with equal sets are one node of the join. Within a family of near
 copies not every pair is needed to see that it hangs together: each document is
@@ -28,6 +29,8 @@ from spendlens.session import ensure_rdd_checkpoint_dir
 #: A shingle counts as frequent if more than one document in so many has it.
 FREQUENT_SHARE = 5000
 FREQUENT_LEAST = 32
+#: Shingles that two documents must share among the first ones of both.
+SHARED = 4
 
 
 def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -70,11 +73,6 @@ def _frequent(documents: DataFrame, size: int, total: int) -> tuple[np.ndarray,
     return shingles[order], counts[order]
 
 
-def _needed(n: Column, m: Column, threshold: int) -> Column:
-    """Shingles that sets of these sizes share at the threshold."""
-    return F.ceil(threshold * (n + m) / (100 + threshold) - 1e-9)
-
-
 def similar_groups(documents: DataFrame, size: int = 4, threshold: int = 85) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` (distinct shingles of
     ``size`` words) and ``component_id``.
@@ -113,7 +111,7 @@ def similar_groups(documents: DataFrame, size: int = 4, threshold: int = 85) ->
                     at = np.searchsorted(frequent, s)
                     at[at == len(frequent)] = 0
                     often = np.where(frequent[at] == s, counts[at], 0) if len(frequent) else np.zeros(len(s), np.int64)
-                    first = len(s) - -(-threshold * len(s) // 100) + 1
+                    first = min(len(s), len(s) - -(-threshold * len(s) // 100) + SHARED)
                     chosen.append(s[np.argsort(often, kind="stable")[:first]])
                     rows.append((key, len(s), first))
                 ids, sizes, lengths = (np.array([r[k] for r in rows], np.int64) for k in range(3))
@@ -146,15 +144,20 @@ def similar_groups(documents: DataFrame, size: int = 4, threshold: int = 85) ->
     band = F.floor(F.log(F.col("n").cast("double")) / -np.log(threshold / 100)).cast("int")
     entries = entries.withColumn("band", band).checkpoint()
 
-    def possible(a: str, b: str) -> Column:
-        n, m, i, j = F.col(f"{a}.n"), F.col(f"{b}.n"), F.col(f"{a}.place"), F.col(f"{b}.place")
-        return (100 * F.least(n, m) >= threshold * F.greatest(n, m)) & (F.least(n - i, m - j) >= _needed(n, m, threshold))
-
-    def pair(a: str, b: str) -> list[Column]:
-        return [F.least(f"{a}.set_id", f"{b}.set_id").alias("a"), F.greatest(f"{a}.set_id", f"{b}.set_id").alias("b")]
+    def candidates(joined: DataFrame) -> DataFrame:
+        """Pairs that may agree, of rows x and y that share a shingle: by their
+        sizes, by what is left of both after it, and by how many they share."""
+        n, m, i, j = (F.col(c) for c in ("x.n", "y.n", "x.place", "y.place"))
+        needed = F.ceil(threshold * (n + m) / (100 + threshold) - 1e-9)
+        left = F.least(n - i, m - j) + F.least(F.lit(SHARED), needed) - 1
+        shingles = joined.where((100 * F.least(n, m) >= threshold * F.greatest(n, m)) & (left >= needed)).select(
+            F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"), "x.shingle", F.least(F.lit(SHARED), needed).alias("least")
+        )
+        return shingles.distinct().groupBy("a", "b").agg(F.count("*").alias("k"), F.max("least").alias("least")).where("k >= least").select("a", "b")
 
     centres = entries.groupBy("shingle", "band").agg(F.min(F.struct("place", "set_id", "n")).alias("c")).select("shingle", "band", "c.*")
-    first = entries.alias("x").join(centres.alias("y"), ["shingle", "band"]).where(F.col("x.set_id") != F.col("y.set_id")).where(possible("x", "y")).select(*pair("x", "y")).distinct().checkpoint()
+    central = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.band") == F.col("y.band")) & (F.col("x.set_id") != F.col("y.set_id"))
+    first = candidates(entries.alias("x").join(centres.alias("y"), central)).checkpoint()
 
     def gather(batches):
         for whole in batches:
@@ -172,7 +175,7 @@ def similar_groups(documents: DataFrame, size: int = 4, threshold: int = 85) ->
     def verified(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
         holders = described.where("doc_id is not null").join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("_id")).checkpoint()
-        near = may_hold(texts, "doc_id", holders, "_id")
+        near, _ = may_hold(texts, "doc_id", holders, "_id")
         whole_sets = near.join(holders, near["doc_id"] == holders["_id"]).select("set_id", "text").mapInArrow(gather, "set_id long, shingles binary").dropDuplicates(["set_id"]).checkpoint()
         x = whole_sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
         y = whole_sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
@@ -186,7 +189,7 @@ def similar_groups(documents: DataFrame, size: int = 4, threshold: int = 85) ->
     parts = own.groupBy("shingle", "component").agg(F.count("*").alias("k")).groupBy("shingle").agg(F.max(F.struct("k", "component")).alias("top"), F.count("*").alias("parts"))
     split = own.join(parts.where("parts > 1").select("shingle", F.col("top.component").alias("largest")), "shingle").checkpoint()
     x, y = split.where("component <> largest").alias("x"), split.alias("y")
-    rest = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component")) & possible("x", "y")).select(*pair("x", "y")).distinct()
+    rest = candidates(x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))))
     links = links.unionByName(verified(rest.join(first, ["a", "b"], "left_anti").checkpoint()))
 
     # Rows with one id are one document, whatever their texts.
