@@ -144,16 +144,19 @@ def similar_groups(documents: DataFrame, size: int = 4, threshold: int = 85) ->
     band = F.floor(F.log(F.col("n").cast("double")) / -np.log(threshold / 100)).cast("int")
     entries = entries.withColumn("band", band).checkpoint()
 
+    leading = entries.groupBy("set_id").agg(F.collect_list("shingle").alias("leading")).checkpoint()
+
     def candidates(joined: DataFrame) -> DataFrame:
         """Pairs that may agree, of rows x and y that share a shingle: by their
-        sizes, by what is left of both after it, and by how many they share."""
+        sizes, by what is left of both after their first shared shingle, and by
+        how many of their leading shingles they share."""
         n, m, i, j = (F.col(c) for c in ("x.n", "y.n", "x.place", "y.place"))
         needed = F.ceil(threshold * (n + m) / (100 + threshold) - 1e-9)
-        left = F.least(n - i, m - j) + F.least(F.lit(SHARED), needed) - 1
-        shingles = joined.where((100 * F.least(n, m) >= threshold * F.greatest(n, m)) & (left >= needed)).select(
-            F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"), "x.shingle", F.least(F.lit(SHARED), needed).alias("least")
+        pairs = joined.where((100 * F.least(n, m) >= threshold * F.greatest(n, m)) & (F.least(n - i, m - j) >= needed)).select(
+            F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"), F.least(F.lit(SHARED), needed).alias("least")
         )
-        return shingles.distinct().groupBy("a", "b").agg(F.count("*").alias("k"), F.max("least").alias("least")).where("k >= least").select("a", "b")
+        p, q = (leading.select(F.col("set_id").alias(c), F.col("leading").alias(f"leading_{c}")) for c in "ab")
+        return pairs.distinct().join(p, "a").join(q, "b").where(F.size(F.array_intersect("leading_a", "leading_b")) >= F.col("least")).select("a", "b")
 
     centres = entries.groupBy("shingle", "band").agg(F.min(F.struct("place", "set_id", "n")).alias("c")).select("shingle", "band", "c.*")
     central = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.band") == F.col("y.band")) & (F.col("x.set_id") != F.col("y.set_id"))
