@@ -83,16 +83,23 @@ def net_spend_snapshot(spark: SparkSession, root: str, as_of: datetime = DEFAULT
     return spend_ops.net_spend_snapshot(items, as_of, tz)
 
 
+def _summary(spark: SparkSession, root: str, as_of: datetime, tz: str) -> DataFrame:
+    S.prepare(spark)
+    snapshot = spend_ops.spend_snapshot(read_billing(spark, root, as_of, 32), as_of, tz)
+    return spend_ops.with_totals_as_doubles(spend_ops.project_summary(snapshot))
+
+
 def project_summary(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
     """Per project and currency: day cost by category, day total, month total."""
-    f = _frames(spark, root, as_of, tz)
-    return f.summary.select("project_id", "currency", "day_costs", "day_total", "month_total")
+    return _summary(spark, root, as_of, tz).select("project_id", "currency", "day_costs", "day_total", "month_total")
 
 
 def currency_totals(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
     """All-project totals per currency from the floored snapshot."""
-    f = _frames(spark, root, as_of, tz)
-    return f.totals.select("currency", "day_costs", "day_total", "month_total")
+    S.prepare(spark)
+    snapshot = spend_ops.spend_snapshot(read_billing(spark, root, as_of, 32), as_of, tz)
+    totals = spend_ops.with_totals_as_doubles(spend_ops.currency_totals(snapshot))
+    return totals.select("currency", "day_costs", "day_total", "month_total")
 
 
 def latest_budgets(spark: SparkSession, root: str) -> DataFrame:
@@ -160,7 +167,7 @@ def daily_cost_report(
     items = read_billing(spark, root, as_of, 32)
     pages = report_plan.daily_report(items, read_table(spark, root, "budgets"), as_of, tz, run_key)
     path = outbox_path or f"{S.storage_root(spark)}/spendlens/outbox/daily_cost_report"
-    outbox.write_run(pages.select(*PAGE_COLUMNS), path)
+    outbox.write_outbox(pages.select(*PAGE_COLUMNS), path, run_key)
     stored = outbox.read_runs(spark, path, pages.select(*PAGE_COLUMNS).schema)
     return stored.where(F.col("run_key") == F.lit(run_key)).select(*PAGE_COLUMNS)
 
@@ -270,8 +277,10 @@ def post_cap_spend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cap_request_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    """What became of each disable request, per the current billing status."""
-    actions = cap_actions_batch(spark, root)
+    """What became of each disable request in the ledger, per the current
+    billing status."""
+    S.prepare(spark)
+    actions = audit_ops.ledger_requests(read_table(spark, root, "cap_ledger"))
     status = read_table(spark, root, "billing_status")
     after = audit_ops.post_cap_spend(read_table(spark, root, "billing_export"), actions)
     return audit_ops.cap_request_outcomes(actions, status, after)
@@ -504,7 +513,7 @@ def _stream_folder(spark: SparkSession, kind: str) -> str:
 def budget_cap_stream(spark: SparkSession, root: str) -> DataFrame:
     """Continuous capping over the notification stream; returns the requests written."""
     base = _stream_folder(spark, "budget_cap_stream")
-    stream = stream_table(spark, root, "budget_messages", files_per_batch=1)
+    stream = stream_table(spark, root, "budget_messages")
     query = cap_stream.start_cap_stream(
         stream, table_path(root, "billing_status"), table_path(root, "cap_ledger"), base
     )
@@ -515,7 +524,7 @@ def budget_cap_stream(spark: SparkSession, root: str) -> DataFrame:
 def unique_notifications(spark: SparkSession, root: str) -> DataFrame:
     """Streaming de-duplication of redelivered notifications."""
     base = _stream_folder(spark, "unique_notifications")
-    stream = stream_table(spark, root, "budget_messages", files_per_batch=1)
+    stream = stream_table(spark, root, "budget_messages")
     run_to_completion(note_streams.start_unique(stream, f"{base}/partials", f"{base}/checkpoint"))
     return note_streams.unique_notifications(spark, f"{base}/partials")
 
@@ -523,7 +532,7 @@ def unique_notifications(spark: SparkSession, root: str) -> DataFrame:
 def budget_status_board(spark: SparkSession, root: str) -> DataFrame:
     """Streaming board of each budget's latest reported cost per interval."""
     base = _stream_folder(spark, "budget_status_board")
-    stream = stream_table(spark, root, "budget_messages", files_per_batch=1)
+    stream = stream_table(spark, root, "budget_messages")
     run_to_completion(note_streams.start_board(stream, f"{base}/partials", f"{base}/checkpoint"))
     return note_streams.status_board(spark, f"{base}/partials")
 
@@ -531,7 +540,7 @@ def budget_status_board(spark: SparkSession, root: str) -> DataFrame:
 def hourly_spend_stream(spark: SparkSession, root: str) -> DataFrame:
     """Streaming hourly cost per project and currency on export time."""
     base = _stream_folder(spark, "hourly_spend_stream")
-    stream = stream_table(spark, root, "billing_export", files_per_batch=1)
+    stream = stream_table(spark, root, "billing_export")
     run_to_completion(spend_streams.start_hourly(stream, f"{base}/partials", f"{base}/checkpoint"))
     return spend_streams.hourly_spend(spark, f"{base}/partials")
 
@@ -539,7 +548,7 @@ def hourly_spend_stream(spark: SparkSession, root: str) -> DataFrame:
 def rolling_24h_spend_stream(spark: SparkSession, root: str) -> DataFrame:
     """Streaming rolling 24-hour cost per project and currency, hourly."""
     base = _stream_folder(spark, "rolling_24h_spend_stream")
-    stream = stream_table(spark, root, "billing_export", files_per_batch=1)
+    stream = stream_table(spark, root, "billing_export")
     run_to_completion(spend_streams.start_hourly(stream, f"{base}/partials", f"{base}/checkpoint"))
     return spend_streams.rolling_24h_spend(spark, f"{base}/partials")
 
@@ -547,7 +556,7 @@ def rolling_24h_spend_stream(spark: SparkSession, root: str) -> DataFrame:
 def mtd_spend_stream(spark: SparkSession, root: str) -> DataFrame:
     """Streaming invoice-month cost per project, currency and category."""
     base = _stream_folder(spark, "mtd_spend_stream")
-    stream = stream_table(spark, root, "billing_export", files_per_batch=1)
+    stream = stream_table(spark, root, "billing_export")
     run_to_completion(spend_streams.start_mtd(stream, f"{base}/partials", f"{base}/checkpoint"))
     return spend_streams.mtd_spend(spark, f"{base}/partials")
 
@@ -555,6 +564,6 @@ def mtd_spend_stream(spark: SparkSession, root: str) -> DataFrame:
 def billing_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream export files into a flattened table partitioned by ingestion day."""
     base = _stream_folder(spark, "billing_stream_ingest")
-    stream = stream_table(spark, root, "billing_export", files_per_batch=1)
+    stream = stream_table(spark, root, "billing_export")
     run_to_completion(spend_streams.start_ingest(stream, f"{base}/table", f"{base}/checkpoint"))
     return spend_streams.read_ingested(spark, f"{base}/table")

@@ -232,6 +232,13 @@ def budget_name_mismatches(billing: DataFrame, latest: DataFrame) -> DataFrame:
     )
 
 
+def ledger_requests(ledger: DataFrame) -> DataFrame:
+    """The first request of each project and enable epoch in the cap ledger."""
+    first = F.min(F.struct(F.col("requested_at").alias("publish_time"), "message_id")).alias("first")
+    requests = ledger.where("project_id IS NOT NULL AND enable_epoch IS NOT NULL AND requested_at IS NOT NULL")
+    return requests.groupBy("project_id", "enable_epoch").agg(first).select("project_id", "enable_epoch", "first.*")
+
+
 def cap_request_outcomes(actions: DataFrame, status: DataFrame, after: DataFrame) -> DataFrame:
     """What became of each disable request, per the current billing status.
 

@@ -15,7 +15,6 @@ from spendlens.functions.money import digest_amount
 
 TOTALS_LABEL = "_All projects:_"
 NO_DAILY_COST = "No daily cost"
-NO_MONTHLY_COST = "No monthly cost"
 NO_FLAGGED = ("No flagged projects", "-")
 SECTION_HEADERS = {"flagged": "*Flagged Projects*", "projects": "*Projects*"}
 TEXT_HEADER = "*24h cost/Month cost (% used)*"
@@ -91,7 +90,7 @@ def render_lines(flags: DataFrame, totals: DataFrame, home_currency: str = "AUD"
     text = F.concat(
         F.coalesce(_wrap(day, hl), F.lit(NO_DAILY_COST)),
         F.lit(" / "),
-        F.coalesce(_wrap(month, hl), F.lit(NO_MONTHLY_COST)),
+        _wrap(month, hl),
     )
     return rows.withColumn("text", text).withColumn("label", _wrap(F.col("label"), hl))
 
@@ -203,7 +202,6 @@ def legend_text(progress: float) -> str:
     """The first page's legend, stating the month's progress as a whole percentage."""
     pct = int(round(progress * 100))
     return (
-        "Costs are Compute (C), Storage (S) and Total (T): the past 24 hours, then the invoice month so far. "
-        f"The month is {pct}% through; a project is flagged when it has used at least {pct}% of its budget, "
-        "and flagged projects are listed first, by share of budget used, then by 24-hour cost."
+        "C, S and T stand for compute, storage and everything together. Each amount pair gives the last day first, the month second. "
+        f"{pct}% of the month has passed: projects that used this share of their budget or more come first, the fullest budget on top."
     )

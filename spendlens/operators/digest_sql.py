@@ -56,7 +56,7 @@ SELECT kind, project_id, currency,
        CASE WHEN hl THEN '*' || label0 || '*' ELSE label0 END AS label,
        coalesce(CASE WHEN hl AND day_text IS NOT NULL THEN '*' || day_text || '*' ELSE day_text END, 'No daily cost')
        || ' / ' ||
-       coalesce(CASE WHEN hl THEN '*' || month_part || '*' ELSE month_part END, 'No monthly cost') AS text
+       CASE WHEN hl THEN '*' || month_part || '*' ELSE month_part END AS text
 FROM rows
 """
 

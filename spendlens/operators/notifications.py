@@ -19,7 +19,8 @@ from spendlens.sources.schemas import NOTIFICATION_PAYLOAD
 
 # Standard base64 alphabet, '=' padding only at the end; the length check
 # below completes the "padded, multiple of 4" rule.
-_BASE64_TEXT = r"^[A-Za-z0-9+/]*={0,2}$"
+_BASE64_TEXT = r"\A[A-Za-z0-9+/]*={0,2}\z"
+_FULL_DATE = r"\A\d{4}-\d{2}-\d{2}"
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 _LENIENT_SCHEMA = T.StructType(NOTIFICATION_PAYLOAD.fields + [T.StructField("_corrupt", T.StringType())])
 _LENIENT_OPTIONS = {
@@ -123,7 +124,10 @@ def decode_notifications(raw: DataFrame, passthrough: tuple[str, ...] = ()) -> D
     # The character scan only runs where a '}' is followed later by a '{',
     # which a flat payload never has.
     single_value = F.when(F.col("_text").rlike(r"(?s)\}.*\{"), top_level_values(F.col("_text")) == 1).otherwise(True)
-    ends_with_object = F.col("_text").rlike(r"\}[ \t\n\r]*$") & single_value
+    # The strict parser too stops after a first value, but text with anything
+    # after it fails as an array element or as a member of an object.
+    alone = F.expr("try_parse_json('[' || _text || ']') IS NOT NULL AND try_parse_json('{\"a\":' || _text || '}') IS NOT NULL")
+    ends_with_object = F.col("_text").rlike(r"\}[ \t\n\r]*\z") & F.when(strict, alone).otherwise(single_value)
     is_object = ends_with_object & F.when(strict, F.expr("schema_of_variant(_v)").startswith("OBJECT")).otherwise(
         F.col("_j").isNotNull() & F.col("_j._corrupt").isNull() & F.ltrim(F.col("_text")).startswith("{")
     )
@@ -166,7 +170,7 @@ def decode_notifications(raw: DataFrame, passthrough: tuple[str, ...] = ()) -> D
         kept(F.col("_currency")).alias("currency_code"),
         kept(F.col("_amount_type")).alias("budget_amount_type"),
         kept(F.col("_threshold")).alias("alert_threshold_exceeded"),
-        kept(F.col("_interval").try_cast("timestamp")).alias("cost_interval_start"),
+        kept(F.when(F.col("_interval").rlike(_FULL_DATE), F.col("_interval").try_cast("timestamp"))).alias("cost_interval_start"),
         reason.alias("reject_reason"),
     )
 

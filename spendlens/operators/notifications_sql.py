@@ -134,8 +134,13 @@ WHERE s.lookup_ok AND s.billing_enabled = false
 GROUP BY 1, 2
 """
 
-CAP_REQUEST_OUTCOMES_SQL = f"""
-WITH a AS ({CAP_ACTIONS_BATCH_SQL}),
+CAP_REQUEST_OUTCOMES_SQL = """
+WITH a AS (
+  SELECT project_id, enable_epoch, message_id, requested_at AS publish_time
+  FROM cap_ledger
+  WHERE project_id IS NOT NULL AND enable_epoch IS NOT NULL AND requested_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY project_id, enable_epoch ORDER BY requested_at, message_id NULLS FIRST) = 1
+),
 sp AS (
   SELECT a.project_id, a.enable_epoch, count(*) AS lines_after, max(b.usage_start_time) AS last_usage
   FROM a JOIN billing_export b ON b.project.id = a.project_id AND b.usage_start_time >= a.publish_time

@@ -3,8 +3,9 @@ here for another system to deliver."""
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -25,8 +26,8 @@ def write_run(df: DataFrame, path: str, run_key_column: str = "run_key") -> None
 
 def write_outbox(df: DataFrame, path: str, run_key: str) -> None:
     """Store ``df`` as run ``run_key`` of the outbox at ``path``, replacing
-    an earlier run with that key."""
-    write_run(df.withColumn("run_key", F.lit(run_key)), path)
+    an earlier run with that key, also by a run without rows."""
+    df.drop("run_key").write.mode("overwrite").parquet(f"{path}/run_key={quote(run_key, safe=' ')}")
 
 
 def read_runs(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

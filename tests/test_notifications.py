@@ -14,9 +14,9 @@ from builders import envelope, ledger, message_row, messages, status, status_row
 from spendlens.operators import notifications as N
 
 SAMPLE = {
-    "budgetDisplayName": "proj-a", "alertThresholdExceeded": 1.0, "costAmount": 110.01,
-    "costIntervalStart": "2020-01-01T00:00:00Z", "budgetAmount": 100.0, "budgetAmountType": "SPECIFIED_AMOUNT",
-    "currencyCode": "USD",
+    "budgetDisplayName": "proj-a", "alertThresholdExceeded": 0.9, "costAmount": 57.25,
+    "costIntervalStart": "2026-11-30T13:00:00Z", "budgetAmount": 50.0, "budgetAmountType": "SPECIFIED_AMOUNT",
+    "currencyCode": "AUD",
 }
 
 
@@ -56,9 +56,9 @@ def test_reject_reasons(spark, data, reason):
 
 def test_typed_fields(spark):
     row = N.decode_notifications(messages(spark, [message_row("m1", "2024-01-01T00:00:00", envelope(SAMPLE))])).first()
-    assert (row.budget_display_name, row.cost_amount, row.budget_amount, row.currency_code) == ("proj-a", 110.01, 100.0, "USD")
-    assert row.alert_threshold_exceeded == 1.0
-    assert row.cost_interval_start.year == 2020 and row.budget_amount_type == "SPECIFIED_AMOUNT"
+    assert (row.budget_display_name, row.cost_amount, row.budget_amount, row.currency_code) == ("proj-a", 57.25, 50.0, "AUD")
+    assert row.alert_threshold_exceeded == 0.9
+    assert row.cost_interval_start.year == 2026 and row.budget_amount_type == "SPECIFIED_AMOUNT"
 
 
 def _actions(spark, msgs, stat, done=()):
@@ -96,7 +96,7 @@ def test_billing_status_rules(spark, stat, expected):
 
 
 def test_equal_cost_is_within_budget(spark):
-    msgs = [message_row("m1", "2024-01-01T00:00:00", envelope(payload(costAmount=100.0)))]
+    msgs = [message_row("m1", "2024-01-01T00:00:00", envelope(payload(costAmount=50.0)))]
     assert _actions(spark, msgs, [status_row("proj-a", True)]).count() == 0
 
 
@@ -111,8 +111,8 @@ def test_alert_text(spark):
         message_row("m2", "2024-01-01T00:00:00", envelope(payload(budgetDisplayName="proj-b", currencyCode=...))),
     ]
     alerts = {r.project_id: r.message for r in N.cap_alerts(_actions(spark, msgs, [])).collect()}
-    assert alerts["proj-a"] == "*Warning:* requested billing disable for project 'proj-a', which is over budget (110.01 USD > 100.0 USD)."
-    assert alerts["proj-b"] == "*Warning:* requested billing disable for project 'proj-b', which is over budget (110.01 > 100.0)."
+    assert alerts["proj-a"] == "*Warning:* requested billing disable for project 'proj-a', which is over budget (57.25 AUD > 50.0 AUD)."
+    assert alerts["proj-b"] == "*Warning:* requested billing disable for project 'proj-b', which is over budget (57.25 > 50.0)."
 
 
 def test_unique_messages(spark):
@@ -130,7 +130,8 @@ def test_decode_steps_appear_once_in_the_plan(spark):
     """Filters downstream of decoding must not copy the decode into themselves."""
     msgs = messages(spark, [message_row("m1", "2024-01-01T00:00:00", envelope(SAMPLE))])
     plan = N.over_budget(N.decode_notifications(msgs))._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("parseJson") == 1
+    # One parse reads the fields, two show that nothing follows the object.
+    assert plan.count("parseJson") == 3
     assert plan.count("unbase64") == 1
     assert plan.count("from_json") == 1
 
@@ -139,3 +140,22 @@ def test_repeated_key_keeps_last_value(spark):
     text = '{"budgetDisplayName": "p", "costAmount": 1.0, "costAmount": 200.0, "budgetAmount": 100.0}'
     row = N.decode_notifications(messages(spark, [message_row("m1", "2024-01-01T00:00:00", envelope(text))])).first()
     assert (row.cost_amount, row.reject_reason) == (200.0, None)
+
+
+# Payloads corrupted on purpose for these tests.
+@pytest.mark.parametrize("tail", ["}", " junk }", " [1]}", "]", " {}"])
+def test_text_after_the_object_is_bad_json(spark, tail):
+    import json
+
+    rows = messages(spark, [message_row("m1", "2026-12-01T00:00:00", envelope(json.dumps(SAMPLE) + tail))])
+    assert N.decode_notifications(rows).first().reject_reason == "bad_json"
+
+
+def test_base64_with_a_line_end_is_refused(spark):
+    rows = messages(spark, [message_row("m1", "2026-12-01T00:00:00", "AAA\n")])
+    assert N.decode_notifications(rows).first().reject_reason == "bad_base64"
+
+
+def test_interval_without_a_date_is_null(spark):
+    rows = messages(spark, [message_row("m1", "2026-12-01T00:00:00", envelope(payload(costIntervalStart="12:30")))])
+    assert N.decode_notifications(rows).first().cost_interval_start is None
