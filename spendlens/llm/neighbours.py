@@ -58,7 +58,8 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
     found, results = None, []
     for radius in range(WIDTH + 1):
         # All values that differ from the query's own in as many bits as the radius.
-        flips = F.filter(F.sequence(F.lit(0).cast("long"), F.lit((1 << WIDTH) - 1).cast("long")), lambda m: F.bit_count(m) == radius)
+        # As one literal they are parsed once, not for every row.
+        flips = F.split(F.lit(",".join(str(m) for m in range(1 << WIDTH) if m.bit_count() == radius)), ",").cast("array<long>")
         own = active.select("query", F.inline(_segments(F.col("query"))))
         probes = own.select("query", "segment", "value", F.explode(flips).alias("flip")).select("query", "segment", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
         new = probes.join(index, ["segment", "value"]).select("query", "code", "ids").distinct()
