@@ -2,9 +2,9 @@
 
 The shingles of a document are ordered from rare to frequent. Two documents
 that agree to a threshold share some among the first few of both, so only
-these are joined. Pairs that the sizes, the places of the shared shingles or
-their number rule out are dropped, and the others are verified once on their
-whole sets.
+these are joined. Pairs that the sizes, the places of the shared shingles, a
+sketch of the whole sets or the number of shared shingles rule out are dropped,
+and the others are verified once on their whole sets.
 
 Documents with equal sets are one node of the join. Within a family of near
 copies not every pair is needed to see that it hangs together: each document is
@@ -31,6 +31,9 @@ FREQUENT_SHARE = 5000
 FREQUENT_LEAST = 32
 #: Shingles that two documents must share among the first ones of both.
 SHARED = 4
+#: Longs of a sketch, which has one bit for each range of hashes: whether the
+#: set has an odd number of shingles there.
+SKETCH = 8
 
 
 def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -46,6 +49,22 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix(total + np.uint64(len(shingles))).view(np.int64)[0])
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    ranges = (shingles >> np.uint64(64 - (64 * SKETCH - 1).bit_length())).astype(np.int64)
+    return np.packbits((np.bincount(ranges, minlength=64 * SKETCH) & 1).astype(bool)).view(np.int64)
+
+
+def _least_apart(x: str, y: str) -> Column:
+    """How many shingles at least stand in only one of two sets, by their
+    sketches: a bit differs only if the sets do in its range."""
+    return sum((F.bit_count(F.col(x)[k].bitwiseXOR(F.col(y)[k])) for k in range(SKETCH)), F.lit(0))
+
+
+def _needed(n: Column, m: Column, threshold: int) -> Column:
+    """Shingles that sets of these sizes must share to reach the threshold."""
+    return F.ceil(threshold * (n + m) / (100 + threshold) - 1e-9)
+
+
 def _longs(values: list[np.ndarray]) -> pa.Array:
     return pa.array(np.concatenate([*values, np.zeros(0, np.uint64)]).astype(np.uint64).view(np.int64))
 
@@ -91,10 +110,13 @@ def similar_groups(documents: DataFrame, size: int = 4, threshold: int = 85) ->
     def describe(batches):
         for whole in batches:
             for batch in slices(whole, "text"):
-                sets = [(len(s), _set_id(s) if len(s) else None) for s in _sets(batch.column("text"), size)]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([n for n, _ in sets], pa.int64()), pa.array([k for _, k in sets], pa.int64())], ["doc_id", "n_shingles", "set_id"])
+                sets = [(len(s), _set_id(s) if len(s) else None, _sketch(s)) for s in _sets(batch.column("text"), size)]
+                sizes, keys, sketches = zip(*sets, strict=True)
+                columns = [pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(sketches, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_shingles", "set_id", "sketch"])
 
-    described = texts.mapInArrow(describe, f"doc_id {id_type}, n_shingles long, set_id long").checkpoint()
+    described = texts.mapInArrow(describe, f"doc_id {id_type}, n_shingles long, set_id long, sketch array<long>").checkpoint()
+    sketches = described.where("set_id is not null").select("set_id", "sketch").dropDuplicates(["set_id"]).checkpoint()
     known_frequent = spark.sparkContext.broadcast(_frequent(texts, size, described.count()))
 
     def prefixes(batches):
@@ -148,15 +170,17 @@ def similar_groups(documents: DataFrame, size: int = 4, threshold: int = 85) ->
 
     def candidates(joined: DataFrame) -> DataFrame:
         """Pairs that may agree, of rows x and y that share a shingle: by their
-        sizes, by what is left of both after their first shared shingle, and by
-        how many of their leading shingles they share."""
+        sizes, by what is left of both after their first shared shingle, by their
+        sketches, and by how many of their leading shingles they share."""
         n, m, i, j = (F.col(c) for c in ("x.n", "y.n", "x.place", "y.place"))
-        needed = F.ceil(threshold * (n + m) / (100 + threshold) - 1e-9)
+        needed = _needed(n, m, threshold)
         pairs = joined.where((100 * F.least(n, m) >= threshold * F.greatest(n, m)) & (F.least(n - i, m - j) >= needed)).select(
-            F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"), F.least(F.lit(SHARED), needed).alias("least")
+            F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"), F.least(F.lit(SHARED), needed).alias("least"), (n + m - 2 * needed).alias("apart")
         )
+        s, t = (sketches.select(F.col("set_id").alias(c), F.col("sketch").alias(f"sketch_{c}")) for c in "ab")
+        pairs = pairs.distinct().join(s, "a").join(t, "b").where(_least_apart("sketch_a", "sketch_b") <= F.col("apart")).select("a", "b", "least")
         p, q = (leading.select(F.col("set_id").alias(c), F.col("leading").alias(f"leading_{c}")) for c in "ab")
-        return pairs.distinct().join(p, "a").join(q, "b").where(F.size(F.array_intersect("leading_a", "leading_b")) >= F.col("least")).select("a", "b")
+        return pairs.join(p, "a").join(q, "b").where(F.size(F.array_intersect("leading_a", "leading_b")) >= F.col("least")).select("a", "b")
 
     centres = entries.groupBy("shingle", "band").agg(F.min(F.struct("place", "set_id", "n")).alias("c")).select("shingle", "band", "c.*")
     central = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.band") == F.col("y.band")) & (F.col("x.set_id") != F.col("y.set_id"))
@@ -190,9 +214,11 @@ def similar_groups(documents: DataFrame, size: int = 4, threshold: int = 85) ->
     # Pairs that are not connected yet: one side is outside the shingle's largest component.
     own = entries.join(known.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     parts = own.groupBy("shingle", "component").agg(F.count("*").alias("k")).groupBy("shingle").agg(F.max(F.struct("k", "component")).alias("top"), F.count("*").alias("parts"))
-    split = own.join(parts.where("parts > 1").select("shingle", F.col("top.component").alias("largest")), "shingle").checkpoint()
+    split = own.join(parts.where("parts > 1").select("shingle", F.col("top.component").alias("largest")), "shingle").join(sketches, "set_id").checkpoint()
     x, y = split.where("component <> largest").alias("x"), split.alias("y")
-    rest = candidates(x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))))
+    n, m = F.col("x.n"), F.col("y.n")
+    near = _least_apart("x.sketch", "y.sketch") <= n + m - 2 * _needed(n, m, threshold)
+    rest = candidates(x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component")) & near))
     links = links.unionByName(verified(rest.join(first, ["a", "b"], "left_anti").checkpoint()))
 
     # Rows with one id are one document, whatever their texts.
