@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.money import from_micros, sum_micros, to_micros
 from spendlens.functions.timeparts import shift_month
+from spendlens.operators.joins import checked_broadcast, stored_dimension
 
 
 def _cost_and_lines(df: DataFrame, *keys: Column | str) -> DataFrame:
@@ -26,6 +27,17 @@ def _named_projects(df: DataFrame) -> DataFrame:
     return df.where(F.col("project.id").isNotNull() & (F.col("project.id") != ""))
 
 
+def _with_group_totals(sums: DataFrame, keys: list[str], **totals: Column) -> DataFrame:
+    """``sums`` with totals over the rows that agree in ``keys``.
+
+    The sums are stored once, and the totals are aggregated and joined back, so
+    the billing export is read once and no task holds a whole group."""
+    rows = stored_dimension(sums)
+    groups = rows.groupBy(*(F.col(k).alias(f"_{k}") for k in keys)).agg(*(c.alias(name) for name, c in totals.items()))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return rows.join(checked_broadcast(groups, store=True), same).drop(*(f"_{k}" for k in keys))
+
+
 def service_month_cost(billing: DataFrame) -> DataFrame:
     """Cost, lines and distinct projects per invoice month, service and currency."""
     per_project = _cost_and_lines(
@@ -60,9 +72,8 @@ def label_cost_allocation(billing: DataFrame, key: str = "team") -> DataFrame:
     per_team = _cost_and_lines(
         billing, F.col("invoice.month").alias("invoice_month"), "currency", team_label(F.col("labels"), key).alias("team")
     )
-    month = Window.partitionBy("invoice_month", "currency")
-    total = F.sum("micros").over(month)
-    return per_team.select(
+    total = F.col("total")
+    return _with_group_totals(per_team, ["invoice_month", "currency"], total=F.sum("micros")).select(
         "invoice_month", "currency", "team",
         from_micros(F.col("micros")).alias("cost"),
         "lines",
@@ -121,10 +132,13 @@ def top_projects_by_month(billing: DataFrame, k: int = 10, buckets: int = 64) ->
     Ranked in two steps so no task ranks every project of a month: the top
     ``k`` of each of ``buckets`` hash buckets of projects, then the top
     ``k`` of those survivors. The order (cost descending, project id) is
-    total, so the result is exact. Totals come from a per-month aggregate."""
-    per_project = billing.groupBy(
-        F.col("invoice.month").alias("invoice_month"), "currency", F.col("project.id").alias("project_id")
-    ).agg(sum_micros(F.col("cost")).alias("micros"))
+    total, so the result is exact. Totals come from a per-month aggregate of
+    the stored project sums, so the export is read once."""
+    per_project = stored_dimension(
+        billing.groupBy(
+            F.col("invoice.month").alias("invoice_month"), "currency", F.col("project.id").alias("project_id")
+        ).agg(sum_micros(F.col("cost")).alias("micros"))
+    )
     totals = per_project.groupBy("invoice_month", "currency").agg(F.sum("micros").alias("total"))
     named = per_project.where(F.col("project_id").isNotNull() & (F.col("project_id") != ""))
     ranking = [F.col("micros").desc(), F.col("project_id")]
@@ -255,10 +269,12 @@ def unattributed_cost_allocation(billing: DataFrame) -> DataFrame:
         "billing_account_id", F.col("invoice.month").alias("invoice_month"), "currency",
         F.when(pid.isNull() | (pid == ""), F.lit(None)).otherwise(pid).alias("project_id"),
     ).agg(sum_micros(F.col("cost")).alias("micros"))
-    group = Window.partitionBy("billing_account_id", "invoice_month", "currency")
-    unattributed = F.sum(F.when(F.col("project_id").isNull(), F.col("micros"))).over(group)
-    positive = F.sum(F.when(F.col("project_id").isNotNull() & (F.col("micros") > 0), F.col("micros"))).over(group)
-    with_group = per_project.withColumn("u", F.coalesce(unattributed, F.lit(0))).withColumn("p_total", positive)
+    with_group = _with_group_totals(
+        per_project,
+        ["billing_account_id", "invoice_month", "currency"],
+        u=F.coalesce(F.sum(F.when(F.col("project_id").isNull(), F.col("micros"))), F.lit(0)),
+        p_total=F.sum(F.when(F.col("project_id").isNotNull() & (F.col("micros") > 0), F.col("micros"))),
+    )
     share = F.col("micros") / F.col("p_total")
     return with_group.where(F.col("project_id").isNotNull() & (F.col("micros") > 0)).select(
         "billing_account_id", "invoice_month", "currency", "project_id",
