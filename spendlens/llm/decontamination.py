@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.llm.texts import LOWER, SPACE, column_bytes, mix, prefix_hashes, runs, slices, span_hashes
+from spendlens.llm.texts import SPACE, column_bytes, mix, prefix_hashes, runs, slices, span_hashes
 
 MASKS = ((0, 1, 4, 6, 7, 8), (0, 1, 2, 4, 5, 6))
 SHORTEST = 13
@@ -28,10 +28,19 @@ _LETTERS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] =
 _LETTERS[SPACE] = 0
 
 
+def _folded(text: bytes | None) -> bytes | None:
+    """The text without regard to case, in any script. Bytes that are not UTF-8
+    stay as they are."""
+    if text is None or text.isascii():
+        return text and text.lower()
+    return text.decode("utf-8", "surrogateescape").casefold().encode("utf-8", "surrogateescape")
+
+
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = column_bytes(texts)
+    folded = pa.array([_folded(t) for t in texts.cast(pa.large_binary()).to_pylist()], pa.large_binary())
+    data, offsets = column_bytes(folded.cast(pa.large_string(), safe=False))
     starts, ends, first = runs(data, offsets, _LETTERS)
-    return span_hashes(prefix_hashes(data, LOWER), starts, ends), first
+    return span_hashes(prefix_hashes(data), starts, ends), first
 
 
 def _seeds(words: np.ndarray, first: np.ndarray, mask: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
@@ -117,7 +126,7 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     A passage has at least 13 words, of which no more than two in any 13 in a
     row differ; an item of fewer words must stand in the document unchanged.
-    Case of A-Z and punctuation do not count. Null and empty texts share
+    Case, in any script, and punctuation do not count. Null and empty texts share
     nothing. The benchmark is compared in blocks of bounded size, each in a
     pass over the documents, so it may have any size.
     """

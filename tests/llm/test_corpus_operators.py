@@ -133,6 +133,15 @@ def test_benchmark_overlaps_with_changed_words():
     assert known.overlaps(pa.array(["This is A short item.", " ".join(words[:12])])) == [(0, 1, 2, 3, 3)]
 
 
+def test_benchmark_overlaps_in_capitals():
+    text = "El niño pequeño comió piñón después, también bebió café; así creció más. Straße, λόγος, ёлка"
+    known = decontamination.Benchmark([1], pa.array([text]))
+    n = len(text.split())
+    assert known.overlaps(pa.array([text.upper(), text])) == [(0, 0, 0, n, n), (1, 0, 0, n, n)]
+    broken = pa.array([b"\xff " + text.upper().encode()]).cast(pa.string(), safe=False)  # not UTF-8, made up for the test
+    assert known.overlaps(broken) == [(0, 0, 1, n, n)]
+
+
 def test_toxicity_tolerates_inserted_characters():
     chance = random.Random(4)
     clean = [" ".join(chance.choice(["the", "river", "runs", "over", "stones", "slowly", "today"]) for _ in range(12)) for _ in range(300)]
