@@ -69,8 +69,8 @@ class Benchmark:
         self.short = [(k, self.words[self.first[k] : self.first[k + 1]]) for k in np.flatnonzero((lengths > 0) & (lengths < SHORTEST))]
 
     def overlaps(self, texts: pa.Array) -> list[tuple[int, int, int, int, int]]:
-        """(text, item, first word, words, equal words) of the longest overlap
-        of each text and item on each parallel."""
+        """(text, item, first word, words, equal words) of every overlap of
+        each text and item on each parallel."""
         words, first = _word_hashes(texts)
         text = np.repeat(np.arange(len(texts)), np.diff(first))
         pairs = []
@@ -90,9 +90,8 @@ class Benchmark:
             start = max(first[t], self.first[i] + shift)
             end = min(first[t + 1], self.first[i + 1] + shift)
             equal = words[start:end] == self.words[start - shift : end - shift]
-            span = _longest_overlap(equal)
-            if span:
-                out.append((t, i, int(start + span[0] - first[t]), span[1] - span[0], int(equal[span[0] : span[1]].sum())))
+            for a, b in _stretches(equal):
+                out.append((t, i, int(start + a - first[t]), b - a, int(equal[a:b].sum())))
         for i, item_words in self.short:
             n = len(item_words)
             same = np.ones(max(0, len(words) - n + 1), bool)
@@ -104,20 +103,20 @@ class Benchmark:
         return out
 
 
-def _longest_overlap(equal: np.ndarray) -> tuple[int, int] | None:
-    """The longest stretch whose every window of 13 words has at most two
-    changed ones, without changed words at its ends."""
+def _stretches(equal: np.ndarray) -> list[tuple[int, int]]:
+    """The longest stretches whose every window of 13 words has at most two
+    changed ones, without changed words at their ends. Where changed words lie
+    close but not side by side, two stretches may share the words between."""
     if len(equal) < SHORTEST:
-        return None
+        return []
     sums = np.concatenate([[0], np.cumsum(equal)])
     good = np.concatenate([[False], sums[SHORTEST:] - sums[:-SHORTEST] >= SHORTEST - CHANGED, [False]])
     edges = np.flatnonzero(good[1:] != good[:-1])
-    if not len(edges):
-        return None
-    k = int(np.argmax(edges[1::2] - edges[::2]))
-    start, end = int(edges[2 * k]), int(edges[2 * k + 1]) + SHORTEST - 1
-    inside = np.flatnonzero(equal[start:end])
-    return start + int(inside[0]), start + int(inside[-1]) + 1
+    out = []
+    for start, end in zip(edges[::2].tolist(), (edges[1::2] + SHORTEST - 1).tolist(), strict=True):
+        inside = np.flatnonzero(equal[start:end])
+        out.append((start + int(inside[0]), start + int(inside[-1]) + 1))
+    return out
 
 
 def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -142,6 +142,13 @@ def test_benchmark_overlaps_in_capitals():
     assert known.overlaps(broken) == [(0, 0, 1, n, n)]
 
 
+def test_benchmark_overlaps_on_both_sides_of_changed_words():
+    words = [f"w{k}" for k in range(40)]
+    known = decontamination.Benchmark([1], pa.array([" ".join(words)]))
+    words[15:20] = ["other"] * 5
+    assert known.overlaps(pa.array(["x " + " ".join(words)])) == [(0, 0, 1, 15, 15), (0, 0, 21, 20, 20)]
+
+
 def test_toxicity_tolerates_inserted_characters():
     chance = random.Random(4)
     clean = [" ".join(chance.choice(["the", "river", "runs", "over", "stones", "slowly", "today"]) for _ in range(12)) for _ in range(300)]
