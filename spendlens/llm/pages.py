@@ -29,14 +29,15 @@ _TOKEN = re.compile(
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
     re.S | re.I,
 )
-_NAMES = re.compile(r"""(?:class|id|role|itemprop|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDDEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?false)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements whose start ends an open element of the listed kinds.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 #: Elements in which an open paragraph cannot continue from outside.
 SCOPES = set("html body div section article main aside nav footer header td th li form table blockquote figure".split())
 
@@ -51,6 +52,28 @@ ARTICLE_TAGS = {"article", "main"}
 ARTICLE_WORDS = set("article body content entry main post story text".split())
 
 
+def names_of(tag: str, attributes: str) -> set[str]:
+    """The words that name an element; a hidden one is named a modal.
+
+    Ids and labels may be phrases, such as the title of a section. They name
+    furniture only if at least a third of their words do, and the id of a
+    heading never does.
+    """
+    names = set()
+    for name, value in _ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), value.strip("\"'")
+        if name == "hidden" and value.lower() != "false" or name == "aria-hidden" and value.lower() == "true" or name == "style" and _NOT_SHOWN.search(value):
+            names.add("modal")
+        elif name.endswith(("class", "role", "itemprop")):
+            names.update(w.lower() for w in _WORD.findall(value))
+        elif name.endswith(("id", "aria-label")):
+            words = [w.lower() for w in _WORD.findall(value)]
+            furniture = sum(w in FURNITURE_WORDS for w in words)
+            phrase = 3 * furniture < len(words) or tag in HEADINGS and name.endswith("id")
+            names.update(w for w in words if not phrase or w not in FURNITURE_WORDS)
+    return names
+
+
 class Node:
     __slots__ = ("tag", "parent", "depth", "place", "children", "names", "text", "linked", "own", "tags")
 
@@ -108,9 +131,7 @@ def parse(page: str | None) -> tuple[list[Node], list[tuple[int, str]]]:
             continue
         parent = stack[-1]
         attributes = m[4]
-        names = {w.lower() for v in _NAMES.findall(attributes) for w in _WORD.findall(v)} if "=" in attributes else set()
-        if attributes and _HIDDEN.search(attributes):
-            names.add("modal")
+        names = names_of(tag, attributes) if attributes else set()
         if tag in INLINE and not names & FURNITURE_WORDS:
             continue
         nodes.append(Node(tag, parent, nodes[parent].depth + 1, nodes[parent].children, names))

@@ -169,3 +169,24 @@ def test_page_text():
     page = '<nav><a href="/">Home</a></nav><div class="ad">Buy</div><article><h1>News</h1><p>A &amp; B  went\n<b>ho</b>me.<p>Then they slept well.</article><footer>Imprint</footer>'
     model = pages.train([page] * 30)
     assert pages.extract([page, None, ""], model) == ["News A & B went home. Then they slept well.", "", ""]
+
+
+def test_page_furniture_by_attributes():
+    plain = [
+        'div class="overflow-hidden"', 'div title="the hidden valley"', 'div hidden="false"', 'div aria-hidden="false"',
+        'h2 id="search"', 'h2 id="the-search-for-a-cure"', 'section id="the-search-for-a-cure"', 'section aria-label="The search for a cure"',
+    ]
+    furniture = [
+        "div hidden", 'div class="x" hidden=""', 'div aria-hidden="true"', 'div style="display: none"',
+        'div id="site-footer"', 'div id="cookie-consent-banner-wrapper"', 'div class="site-header__main-wrapper"', 'h2 class="comments"',
+    ]
+    for start in plain + furniture:
+        nodes, _ = pages.parse(f"<{start}><p>Some text.</p></{start.split()[0]}>")
+        assert bool(nodes[1].names & pages.FURNITURE_WORDS) == (start in furniture), start
+
+
+def test_page_text_in_clipped_boxes():
+    part = "<nav><a href='/'>Home</a></nav><article><h1>News</h1>{}<p>They went home.</p>{}</article><div hidden>Log in first</div>"
+    model = pages.train([part.format("", "")] * 30)
+    page = part.format('<div class="overflow-hidden"><h2 id="the-search-for-a-cure">The search</h2><p>It took years.</p>', "</div>")
+    assert pages.extract([page], model) == ["News The search It took years. They went home."]
