@@ -34,17 +34,30 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
+def _by_text(docs: DataFrame) -> DataFrame:
+    """``docs`` with ids that tell apart the texts of rows that share an id or
+    have none. Ids keep their order; rows without one come last."""
+    return docs.select(F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_key")).alias("doc_id"), "text")
+
+
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` less the rows whose id by text is a ``doc_id`` of ``dropped``."""
+    gone = dropped.select(F.col("doc_id.id").alias("_id"), F.col("doc_id.text_key").alias("_key")).distinct()
+    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["_id"]) & (F.xxhash64(docs["text"]) == gone["_key"]), "left_anti")
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, the one with the smallest id, of each group whose
-    five-word shingles agree to 0.8 or more."""
-    groups = similar_groups(docs, size=5, threshold=80).where("doc_id <> component_id").select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(groups, docs["doc_id"] == groups["_copy"], "left_anti").dropDuplicates(["doc_id", "text"])
+    five-word shingles agree to 0.8 or more. Each row counts by its own text; one
+    without an id stays only if its group has no ids."""
+    groups = similar_groups(_by_text(docs), size=5, threshold=80)
+    return _without(docs, groups.where("doc_id <> component_id")).dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a passage of the benchmark."""
-    leaks = benchmark_overlaps(docs, table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("_leak")).distinct()
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["_leak"]), "left_anti")
+    """Documents without a passage of the benchmark. Each row counts by its own
+    text, also without an id."""
+    return _without(docs, benchmark_overlaps(_by_text(docs), table(spark, sf_dir, "benchmark")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
