@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.llm.decontamination import benchmark_overlaps
+from spendlens.llm.filter_audit import audit_filters
 from spendlens.llm.labelled import fold
 from spendlens.llm.lines import keep_lines, repeated_line_bitmaps
 from spendlens.llm.mixing import mix_sources
@@ -84,3 +85,9 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What of every document also stands elsewhere, in passages of 400 bytes."""
     return remove_repeated_passages(table(spark, folder, "documents")).drop("kept")
+
+
+def filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five document filters removes, in every order of applying
+    them, per language."""
+    return audit_filters(spark, f"{folder}/documents.parquet", table(spark, folder, "labels"))
