@@ -8,6 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlens.llm.conversation_trie import prefix_trie, turn_sequences
 from spendlens.llm.decontamination import benchmark_overlaps
 from spendlens.llm.filter_audit import audit_filters
 from spendlens.llm.labelled import fold
@@ -91,3 +92,9 @@ def filter_audit(spark: SparkSession, folder: str) -> DataFrame:
     """What each of five document filters removes, in every order of applying
     them, per language."""
     return audit_filters(spark, f"{folder}/documents.parquet", table(spark, folder, "labels"))
+
+
+def shared_conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """The prefix tree of all conversations, and the text that each part of it
+    spares."""
+    return prefix_trie(turn_sequences(table(spark, folder, "conversations")))
