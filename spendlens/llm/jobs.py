@@ -22,6 +22,8 @@ from spendlens.llm.similarity import similar_groups
 from spendlens.llm.texts import table
 from spendlens.llm.token_counts import token_counts
 from spendlens.llm.toxicity import toxicity_scores
+from spendlens.llm.web_archive import archive_pages, look_up
+from spendlens.session import fresh_folder
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,3 +100,11 @@ def shared_conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
     """The prefix tree of all conversations, and the text that each part of it
     spares."""
     return prefix_trie(turn_sequences(table(spark, folder, "conversations")))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all web pages in WARC archives, then find each by its address and
+    read it back."""
+    pages, archive = table(spark, folder, "pages"), fresh_folder(spark, "web-archive")
+    archive_pages(pages, archive, captured_at="1970-01-01T00:00:00Z")
+    return look_up(pages, archive).drop("url", "html")
