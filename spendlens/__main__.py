@@ -1,24 +1,34 @@
 """Run one job and store its result as Parquet.
 
-    python -m spendlens JOB TABLES_ROOT OUTPUT [--as-of ISO] [--tz ZONE] [--run-key KEY]
+    python -m spendlens JOB TABLES_ROOT OUTPUT [--as-of ISO] [--tz ZONE] [--project-id ID] ...
     spark-submit --py-files spendlens.zip spendlens/__main__.py JOB TABLES_ROOT OUTPUT ...
 
 ``JOB`` is a function name in ``spendlens.jobs`` (e.g. ``spend_snapshot``);
-``TABLES_ROOT`` holds ``{table}.parquet`` inputs. Parameters a job does not
-take are rejected.
+``TABLES_ROOT`` holds ``{table}.parquet`` inputs. Every parameter of the job is
+an option (``python -m spendlens JOB --help`` lists them); others are rejected.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
 from spendlens import jobs
 from spendlens.functions.timeparts import as_utc
 
+#: How the text of an option is read, by the annotation of the parameter.
+READERS = {
+    "datetime": lambda text: as_utc(datetime.fromisoformat(text)),
+    "date": date.fromisoformat,
+    "int": int,
+    "float": float,
+    "str": str,
+    "str | None": str,
+}
+
 
 def job_names() -> list[str]:
     return sorted(
@@ -29,25 +39,19 @@ def job_names() -> list[str]:
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> str:
     parser = argparse.ArgumentParser(prog="spendlens", description="Run a spendlens job and store its result.")
-    parser.add_argument("job", choices=job_names())
-    parser.add_argument("tables_root")
-    parser.add_argument("output")
-    parser.add_argument("--as-of", help="report moment, ISO 8601; naive values are UTC")
-    parser.add_argument("--tz", help="report time zone, e.g. Australia/Sydney")
-    parser.add_argument("--run-key", help="outbox run key (daily_cost_report)")
-    args = parser.parse_args(argv)
-    fn = getattr(jobs, args.job)
-    accepted = inspect.signature(fn).parameters
-    params = {}
-    for name, value in (("as_of", args.as_of), ("tz", args.tz), ("run_key", args.run_key)):
-        if value is None:
-            continue
-        if name not in accepted:
-            parser.error(f"{args.job} takes no {name.replace('_', '-')}")
-        params[name] = as_utc(datetime.fromisoformat(value)) if name == "as_of" else value
-    spark = spark or SparkSession.builder.appName(f"spendlens-{args.job}").getOrCreate()
-    fn(spark, args.tables_root, **params).write.mode("overwrite").parquet(args.output)
-    return args.output
+    chosen = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    for name in job_names():
+        job = getattr(jobs, name)
+        options = chosen.add_parser(name, description=inspect.getdoc(job), argument_default=argparse.SUPPRESS)
+        options.add_argument("tables_root")
+        options.add_argument("output")
+        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+            options.add_argument(f"--{parameter.name.replace('_', '-')}", type=READERS[parameter.annotation], help=f"default: {parameter.default}")
+    params = vars(parser.parse_args(argv))
+    job, root, output = (params.pop(name) for name in ("job", "tables_root", "output"))
+    spark = spark or SparkSession.builder.appName(f"spendlens-{job}").getOrCreate()
+    getattr(jobs, job)(spark, root, **params).write.mode("overwrite").parquet(output)
+    return output
 
 
 if __name__ == "__main__":

@@ -8,6 +8,7 @@ a caller gives none.
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ from spendlens.operators.joins import checked_broadcast
 from spendlens.plans import backfill as backfill_plan
 from spendlens.plans import daily_report as report_plan
 from spendlens.sources import outbox
+from spendlens.sources.cap_ledger import CapLedger
 from spendlens.sources.tables import (
     billing_window_filter,
     flatten_billing,
@@ -510,15 +512,44 @@ def _stream_folder(spark: SparkSession, kind: str) -> str:
     return S.fresh_folder(spark, kind)
 
 
-def budget_cap_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Continuous capping over the notification stream; returns the requests written."""
-    base = _stream_folder(spark, "budget_cap_stream")
+def _cap_ledger(spark: SparkSession, root: str, ledger_path: str | None) -> CapLedger:
+    S.prepare(spark)
+    ledger = CapLedger(spark, ledger_path or S.fresh_folder(spark, "cap_ledger"))
+    ledger.import_entries(read_table(spark, root, "cap_ledger"))
+    return ledger
+
+
+def budget_cap_stream(spark: SparkSession, root: str, ledger_path: str | None = None) -> DataFrame:
+    """Continuous capping over the notification stream; returns the requests written.
+
+    ``ledger_path`` is the folder of a lasting ledger: a later run with it resumes
+    the stream and repeats no request. Without it, a new ledger starts from ``cap_ledger``.
+    """
+    ledger = _cap_ledger(spark, root, ledger_path)
     stream = stream_table(spark, root, "budget_messages")
-    query = cap_stream.start_cap_stream(
-        stream, table_path(root, "billing_status"), table_path(root, "cap_ledger"), base
-    )
-    run_to_completion(query)
-    return cap_stream.requests(spark, base).select(*note_ops.ACTION_COLUMNS)
+    run_to_completion(cap_stream.start_cap_stream(stream, table_path(root, "billing_status"), ledger))
+    return ledger.requests().select(*note_ops.ACTION_COLUMNS)
+
+
+def request_caps(spark: SparkSession, root: str, ledger_path: str | None = None, run_key: str | None = None) -> DataFrame:
+    """Batch capping over all notifications; returns the requests that this run
+    added to the ledger at ``ledger_path`` (a new one starts from ``cap_ledger``).
+    A run that is repeated with its ``run_key`` returns what it had requested."""
+    ledger = _cap_ledger(spark, root, ledger_path)
+    made = ledger.request(billed_breaches(spark, root), run_key or f"batch-{uuid.uuid4().hex}")
+    return made.select(*note_ops.ACTION_COLUMNS)
+
+
+def shared_cap_ledger(spark: SparkSession, root: str, ledger_path: str | None = None) -> DataFrame:
+    """Bring one ledger up to date from the notification stream, then from all stored
+    notifications, and return it: one row per project and enable epoch, with
+    ``earlier`` for those that ``cap_ledger`` held."""
+    ledger = _cap_ledger(spark, root, ledger_path)
+    budget_cap_stream(spark, root, ledger.path)
+    request_caps(spark, root, ledger.path)
+    before = read_table(spark, root, "cap_ledger").select("project_id", "enable_epoch", F.lit(True).alias("earlier")).distinct()
+    entries = ledger.entries().join(checked_broadcast(before), ["project_id", "enable_epoch"], "left")
+    return entries.withColumn("earlier", F.coalesce("earlier", F.lit(False)))
 
 
 def unique_notifications(spark: SparkSession, root: str) -> DataFrame:

@@ -248,10 +248,10 @@ def cap_actions(billed: DataFrame, ledger: DataFrame) -> DataFrame:
     return earliest_per_pair(billed).join(done, ["project_id", "enable_epoch"], "left_anti").select(*ACTION_COLUMNS)
 
 
-def cap_alerts(actions: DataFrame) -> DataFrame:
-    """Alert text for each request: the project and its cost over budget."""
+def cap_alert_text() -> Column:
+    """Alert text of a request: the project and its cost over budget."""
     currency = F.when(F.col("currency_code").isNull(), F.lit("")).otherwise(F.concat(F.lit(" "), F.col("currency_code")))
-    message = F.concat(
+    return F.concat(
         F.lit("*Warning:* requested billing disable for project '"),
         F.col("project_id"),
         F.lit("', which is over budget ("),
@@ -260,7 +260,11 @@ def cap_alerts(actions: DataFrame) -> DataFrame:
         plain_amount(F.col("budget_amount")), currency,
         F.lit(")."),
     )
-    return actions.select("project_id", "enable_epoch", message.alias("message"))
+
+
+def cap_alerts(actions: DataFrame) -> DataFrame:
+    """One alert per request."""
+    return actions.select("project_id", "enable_epoch", cap_alert_text().alias("message"))
 
 
 def threshold_crossings(decoded: DataFrame) -> DataFrame:

@@ -24,10 +24,15 @@ def write_run(df: DataFrame, path: str, run_key_column: str = "run_key") -> None
     )
 
 
+def run_folder(path: str, run_key: str) -> str:
+    """Where the run ``run_key`` of the table at ``path`` is stored."""
+    return f"{path}/run_key={quote(run_key, safe=' ')}"
+
+
 def write_outbox(df: DataFrame, path: str, run_key: str) -> None:
     """Store ``df`` as run ``run_key`` of the outbox at ``path``, replacing
     an earlier run with that key, also by a run without rows."""
-    df.drop("run_key").write.mode("overwrite").parquet(f"{path}/run_key={quote(run_key, safe=' ')}")
+    df.drop("run_key").write.mode("overwrite").parquet(run_folder(path, run_key))
 
 
 def read_runs(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -2,13 +2,10 @@
 
 Each micro-batch of raw notifications is decoded (bad messages go to a
 quarantine table with their reason), reduced to over-budget breaches,
-matched to a fresh read of the billing status table, and turned into one
-disable request per (project, enable epoch) that neither the given cap
-ledger nor an earlier batch of this stream has requested. Requests and
-their alerts are stored per batch id: a replayed batch rewrites its own
-rows and is checked only against batches before it, so it can neither
-suppress itself nor repeat a request. The checkpoint, request ledger,
-alert outbox and quarantine live together under one folder.
+matched to a fresh read of the billing status table, and handed to the cap
+ledger, which requests a disable for every project and enable epoch that no
+job has requested before. The checkpoint lies in the ledger's folder: a stream
+of the same name goes on where the last one stopped.
 """
 
 from __future__ import annotations
@@ -20,25 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendlens.operators import notifications as N
 from spendlens.sources import schemas
+from spendlens.sources.cap_ledger import CapLedger
 from spendlens.streaming.partials import read_partials, write_batch_partition
 
-REQUEST_SCHEMA = T.StructType([
-    T.StructField("project_id", T.StringType()),
-    T.StructField("enable_epoch", T.LongType()),
-    T.StructField("message_id", T.StringType()),
-    T.StructField("publish_time", T.TimestampType()),
-    T.StructField("cost_amount", T.DoubleType()),
-    T.StructField("budget_amount", T.DoubleType()),
-    T.StructField("currency_code", T.StringType()),
-    T.StructField("status_assumed", T.BooleanType()),
-    T.StructField("requested_at", T.TimestampType()),
-    T.StructField("run_key", T.StringType()),
-])
-ALERT_SCHEMA = T.StructType([
-    T.StructField("project_id", T.StringType()),
-    T.StructField("enable_epoch", T.LongType()),
-    T.StructField("message", T.StringType()),
-])
 QUARANTINE_SCHEMA = T.StructType(
     [T.StructField(c, t) for c, t in [
         ("message_id", T.StringType()), ("publish_time", T.TimestampType()), ("data", T.StringType()),
@@ -47,67 +28,35 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
-class CapPaths:
-    """Folders of one capping stream."""
+def _folder(ledger: CapLedger, name: str) -> str:
+    return f"{ledger.path}/streams/{name}"
 
-    def __init__(self, base: str):
-        self.base = base.rstrip("/")
-        self.checkpoint = f"{self.base}/checkpoint"
-        self.requests = f"{self.base}/requests"
-        self.alerts = f"{self.base}/alerts"
-        self.quarantine = f"{self.base}/quarantine"
 
-
-def cap_batch(batch: DataFrame, batch_id: int, status_path: str, ledger_path: str, paths: CapPaths) -> None:
+def cap_batch(batch: DataFrame, batch_id: int, status_path: str, ledger: CapLedger, name: str) -> None:
     """Process one micro-batch of raw notifications (see module doc)."""
-    spark = batch.sparkSession
     decoded = N.decode_notifications(batch, passthrough=("data",)).persist()
     try:
         rejected = decoded.where(F.col("reject_reason").isNotNull()).select(*[f.name for f in QUARANTINE_SCHEMA.fields])
-        write_batch_partition(rejected, paths.quarantine, batch_id)
-
-        status = spark.read.schema(schemas.BILLING_STATUS).parquet(status_path)
-        given = spark.read.schema(schemas.CAP_LEDGER).parquet(ledger_path).select("project_id", "enable_epoch")
-        earlier = read_partials(spark, paths.requests, REQUEST_SCHEMA).where(F.col("batch_id") < batch_id).select(
-            "project_id", "enable_epoch"
-        )
-        billed = N.still_billed(N.over_budget(decoded), status)
-        actions = N.cap_actions(billed, given.unionByName(earlier))
-        requests = actions.select(
-            *N.ACTION_COLUMNS,
-            F.current_timestamp().alias("requested_at"),
-            F.lit(f"stream-batch-{batch_id}").alias("run_key"),
-        )
-        write_batch_partition(requests, paths.requests, batch_id)
+        write_batch_partition(rejected, f"{_folder(ledger, name)}/quarantine", batch_id)
+        status = batch.sparkSession.read.schema(schemas.BILLING_STATUS).parquet(status_path)
+        ledger.request(N.still_billed(N.over_budget(decoded), status), f"{name}-batch-{batch_id}")
     finally:
         decoded.unpersist()
-    stored = read_partials(spark, paths.requests, REQUEST_SCHEMA).where(F.col("batch_id") == batch_id)
-    write_batch_partition(N.cap_alerts(stored), paths.alerts, batch_id)
 
 
 def start_cap_stream(
-    raw_stream: DataFrame, status_path: str, ledger_path: str, base: str, available_now: bool = True
+    raw_stream: DataFrame, status_path: str, ledger: CapLedger, name: str = "notifications", available_now: bool = True
 ) -> StreamingQuery:
-    """Start capping on a stream of raw notification envelopes."""
-    paths = CapPaths(base)
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        cap_batch(batch, batch_id, status_path, ledger_path, paths)
-
-    writer = raw_stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", paths.checkpoint)
+    """Start or resume capping on a stream of raw notification envelopes.
+    Streams of different sources need names of their own."""
+    writer = raw_stream.writeStream.foreachBatch(
+        lambda batch, batch_id: cap_batch(batch, batch_id, status_path, ledger, name)
+    ).option("checkpointLocation", f"{_folder(ledger, name)}/checkpoint")
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def requests(spark: SparkSession, base: str) -> DataFrame:
-    """Every disable request the stream has stored."""
-    return read_partials(spark, CapPaths(base).requests, REQUEST_SCHEMA).select(*N.ACTION_COLUMNS, "requested_at", "run_key")
-
-
-def alerts(spark: SparkSession, base: str) -> DataFrame:
-    return read_partials(spark, CapPaths(base).alerts, ALERT_SCHEMA).drop("batch_id")
-
-
-def quarantined(spark: SparkSession, base: str) -> DataFrame:
-    return read_partials(spark, CapPaths(base).quarantine, QUARANTINE_SCHEMA).drop("batch_id")
+def quarantined(spark: SparkSession, ledger: CapLedger, name: str = "notifications") -> DataFrame:
+    """Messages the stream could not use, with the reason."""
+    return read_partials(spark, f"{_folder(ledger, name)}/quarantine", QUARANTINE_SCHEMA).drop("batch_id")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from spendlens.operators import notifications as N
 from spendlens.sources import schemas
 from spendlens.sources.tables import read_table, table_path
-from spendlens.streaming import cap_stream, spend_streams
+from spendlens.streaming import spend_streams
 from spendlens.streaming import notification_streams as NS
 from spendlens.streaming.partials import run_to_completion
 
@@ -45,38 +45,6 @@ def _rows(df, cols):
     return sorted((tuple(r[c] for c in cols) for r in df.select(*cols).collect()), key=repr)
 
 
-def test_cap_stream_restart_and_replay(spark, data_root, work):
-    root = data_root / "sf0.01"
-    inbox = work / "inbox"
-    inbox.mkdir()
-    full = _split_copy(spark, root, "budget_messages", 4, work / "all")
-    files = _files(full)
-    base = str(work / "cap")
-    status_path = table_path(str(root), "billing_status")
-    ledger_path = table_path(str(root), "cap_ledger")
-    for i, f in enumerate(files):
-        shutil.copy(f, inbox / f.name)
-        if i in (1, len(files) - 1):
-            run_to_completion(cap_stream.start_cap_stream(_stream(spark, inbox, "budget_messages"), status_path, ledger_path, base))
-    # Replay the last committed batch: drop its commit marker and run again.
-    commit_dir = Path(base) / "checkpoint" / "commits"
-    last = max((p for p in commit_dir.iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
-    for marker in (last, commit_dir / f".{last.name}.crc"):
-        marker.unlink(missing_ok=True)
-    run_to_completion(cap_stream.start_cap_stream(_stream(spark, inbox, "budget_messages"), status_path, ledger_path, base))
-
-    streamed = cap_stream.requests(spark, base)
-    raw = read_table(spark, str(root), "budget_messages")
-    billed = N.still_billed(N.over_budget(N.decode_notifications(raw)), read_table(spark, str(root), "billing_status"))
-    batch = N.cap_actions(billed, read_table(spark, str(root), "cap_ledger"))
-    assert streamed.count() == streamed.select("project_id", "enable_epoch").distinct().count()
-    assert _rows(streamed, ["project_id", "enable_epoch"]) == _rows(batch, ["project_id", "enable_epoch"])
-    assert cap_stream.alerts(spark, base).count() == streamed.count()
-    assert cap_stream.quarantined(spark, base).count() == N.decode_notifications(raw).where(
-        F.col("reject_reason").isNotNull()
-    ).count()
-
-
 def test_ingest_restart_neither_loses_nor_repeats(spark, data_root, work):
     root = data_root / "sf0.01"
     full = _split_copy(spark, root, "billing_export", 3, work / "all")
