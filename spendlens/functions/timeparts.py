@@ -49,6 +49,11 @@ def local_month(as_of: datetime, tz: str) -> str:
     return as_utc(as_of).astimezone(ZoneInfo(tz)).strftime("%Y%m")
 
 
+def previous_month(invoice_month: str) -> str:
+    """The ``yyyyMM`` month before: 202601 gives 202512."""
+    return (datetime.strptime(invoice_month, "%Y%m") - timedelta(days=1)).strftime("%Y%m")
+
+
 def month_progress(as_of: datetime, tz: str) -> float:
     """Share of the local month elapsed; the current day counts in full."""
     local = as_utc(as_of).astimezone(ZoneInfo(tz))

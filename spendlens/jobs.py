@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens import session as S
-from spendlens.functions.timeparts import UTC
+from spendlens.functions.timeparts import UTC, previous_month
 from spendlens.operators import audits as audit_ops
 from spendlens.operators import breakdowns as breakdown_ops
+from spendlens.operators import budget_plan as planning_ops
 from spendlens.operators import budgets as budget_ops
+from spendlens.operators import capping_history as history_ops
+from spendlens.operators import changes as change_ops
 from spendlens.operators import digest as digest_ops
 from spendlens.operators import models as model_ops
 from spendlens.operators import notifications as note_ops
@@ -27,6 +30,7 @@ from spendlens.operators import sketches as sketch_ops
 from spendlens.operators import spend as spend_ops
 from spendlens.operators.joins import checked_broadcast
 from spendlens.plans import backfill as backfill_plan
+from spendlens.plans import cost_table
 from spendlens.plans import daily_report as report_plan
 from spendlens.sources import outbox
 from spendlens.sources.cap_ledger import CapLedger
@@ -47,6 +51,7 @@ DEFAULT_TZ = "Australia/Sydney"
 DEFAULT_FIRST_REPORT = date(2026, 11, 1)
 DEFAULT_LAST_REPORT = date(2026, 12, 31)
 DEFAULT_MONTH = "202612"
+DEFAULT_PLAN_AS_OF = datetime(2026, 11, 30, 13, 0, tzinfo=UTC)
 
 
 def _billing(spark: SparkSession, root: str) -> DataFrame:
@@ -63,10 +68,10 @@ def billing_window(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_
     return read_billing(spark, root, as_of, lookback_days)
 
 
-def _frames(spark: SparkSession, root: str, as_of: datetime, tz: str) -> report_plan.ReportFrames:
+def _frames(spark: SparkSession, root: str, as_of: datetime, tz: str, store: bool = False) -> report_plan.ReportFrames:
     S.prepare(spark)
     items = read_billing(spark, root, as_of, 32)
-    return report_plan.report_frames(items, read_table(spark, root, "budgets"), as_of, tz)
+    return report_plan.report_frames(items, read_table(spark, root, "budgets"), as_of, tz, store=store)
 
 
 def spend_snapshot(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -143,13 +148,13 @@ def pace_flags(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF,
 
 def render_lines(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
     """Label and text of each project row and each currency-total row."""
-    f = _frames(spark, root, as_of, tz)
+    f = _frames(spark, root, as_of, tz, store=True)
     return digest_ops.render_lines(f.flags, f.totals).select("kind", "project_id", "currency", "label", "text")
 
 
 def digest_lines(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
     """The digest's lines in section order, with line and page numbers."""
-    return report_plan.report_lines(_frames(spark, root, as_of, tz))
+    return report_plan.report_lines(_frames(spark, root, as_of, tz, store=True))
 
 
 PAGE_COLUMNS = ["run_key", "section", "page_no", "n_lines", "labels", "texts", "legend"]
@@ -503,6 +508,50 @@ def usd_normalised_cost(spark: SparkSession, root: str) -> DataFrame:
     return breakdown_ops.usd_normalised_cost(_billing(spark, root))
 
 
+def cost_change_drivers(spark: SparkSession, root: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """How much of each SKU's change of cost since the month before came from
+    usage, and how much from its unit cost."""
+    return change_ops.cost_change_drivers(_billing(spark, root), month, previous_month(month))
+
+
+def cost_change_points(
+    spark: SparkSession, root: str, tz: str = DEFAULT_TZ, min_days: int = 7, strictness: float = 2.0
+) -> DataFrame:
+    """The levels that each project's daily cost stayed on, and since when."""
+    return change_ops.cost_change_points(_billing(spark, root), tz, min_days, strictness)
+
+
+def budget_plan(spark: SparkSession, root: str, as_of: datetime = DEFAULT_PLAN_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
+    """A budget for the coming month for every billed project."""
+    return planning_ops.budget_plan(_billing(spark, root), as_of, tz)
+
+
+def cap_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """When capping would have struck in each past month, and what it would have saved."""
+    return history_ops.cap_backtest(_billing(spark, root), latest_budgets(spark, root))
+
+
+def cap_blind_spots(spark: SparkSession, root: str) -> DataFrame:
+    """Overspent projects that capping never heard of."""
+    budgets = read_table(spark, root, "budgets")
+    return history_ops.cap_blind_spots(_billing(spark, root), budgets, budget_ops.latest_budgets(budgets), _decoded(spark, root))
+
+
+def notification_export_lag(spark: SparkSession, root: str) -> DataFrame:
+    """How far each budget notification ran ahead of the exported cost."""
+    return history_ops.notification_export_lag(_decoded(spark, root), _billing(spark, root))
+
+
+def cost_table_refresh(spark: SparkSession, root: str, tz: str = DEFAULT_TZ, table_path: str | None = None) -> DataFrame:
+    """Bring the daily cost table at ``table_path`` up to date and return it. A
+    new table is filled a month at a time; a later run loads only new ingestion
+    days and the last one again, which is also done at the end of this one."""
+    path = table_path or S.fresh_folder(spark, "cost_table")
+    for _ in range(2):
+        cost_table.refresh(_billing(spark, root), path, tz)
+    return cost_table.daily_costs(spark, path)
+
+
 # --- streams: each job runs its stream over the table's files to the end
 # (available-now trigger) in a fresh folder and returns the stored result.
 

@@ -22,7 +22,9 @@ from spendlens.sources.schemas import NOTIFICATION_PAYLOAD
 _BASE64_TEXT = r"\A[A-Za-z0-9+/]*={0,2}\z"
 _FULL_DATE = r"\A\d{4}-\d{2}-\d{2}"
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
-_LENIENT_SCHEMA = T.StructType(NOTIFICATION_PAYLOAD.fields + [T.StructField("_corrupt", T.StringType())])
+_LENIENT_SCHEMA = T.StructType(
+    [T.StructField(f.name, T.VariantType()) for f in NOTIFICATION_PAYLOAD.fields] + [T.StructField("_corrupt", T.StringType())]
+)
 _LENIENT_OPTIONS = {
     "columnNameOfCorruptRecord": "_corrupt",
     "allowSingleQuotes": "false",
@@ -35,16 +37,20 @@ DECODED_COLUMNS = [
 ]
 
 
-def _variant_type(key: str) -> Column:
-    return F.expr(f"schema_of_variant(variant_get(_v, '$.{key}'))")
+def _payload_field(key: str) -> str:
+    """The value of ``key`` as a variant, from whichever parser took the text."""
+    return f"coalesce(variant_get(_v, '$.{key}', 'variant'), _j.{key})"
 
 
-def _variant_string(key: str) -> Column:
-    return F.when(_variant_type(key) == "STRING", F.expr(f"variant_get(_v, '$.{key}', 'string')"))
+def _payload_string(key: str) -> Column:
+    value = _payload_field(key)
+    return F.when(F.expr(f"schema_of_variant({value})") == "STRING", F.expr(f"variant_get({value}, '$', 'string')"))
 
 
-def _variant_number(key: str) -> Column:
-    return F.when(_variant_type(key).rlike(_NUMBER_TYPES), F.expr(f"variant_get(_v, '$.{key}', 'double')"))
+def _payload_number(key: str) -> Column:
+    """A finite JSON number, or NaN and infinities as the lenient parser reads them."""
+    value = _payload_field(key)
+    return F.when(F.expr(f"schema_of_variant({value})").rlike(_NUMBER_TYPES), F.expr(f"variant_get({value}, '$', 'double')"))
 
 
 def _finite(x: Column) -> Column:
@@ -94,8 +100,9 @@ def decode_notifications(raw: DataFrame, passthrough: tuple[str, ...] = ()) -> D
     ``data`` must be standard padded base64 of strict UTF-8 holding one JSON
     object. JSON types are read from a variant parse, so a quoted amount is a
     string, not a number. Text the strict parser refuses only because of a
-    bare NaN or Infinity is read leniently, so such an amount is reported as
-    a bad amount rather than bad JSON. ``reject_reason`` is one of
+    bare NaN or Infinity or a repeated key is read leniently, with the same
+    checks of types: such an amount is a bad amount, not bad JSON, and of a
+    repeated key the last value counts. ``reject_reason`` is one of
     bad_base64, bad_utf8, bad_json, bad_amount, or NULL for a valid row.
     ``passthrough`` names raw columns to keep beside the typed ones.
     """
@@ -132,22 +139,16 @@ def decode_notifications(raw: DataFrame, passthrough: tuple[str, ...] = ()) -> D
         F.col("_j").isNotNull() & F.col("_j._corrupt").isNull() & F.ltrim(F.col("_text")).startswith("{")
     )
 
-    def text_field(key: str) -> Column:
-        return F.when(strict, _variant_string(key)).otherwise(F.col(f"_j.{key}"))
-
-    def number_field(key: str) -> Column:
-        return F.when(strict, _variant_number(key)).otherwise(F.col(f"_j.{key}"))
-
     parsed = evaluate_once(
         staged,
         F.coalesce(is_object, F.lit(False)).alias("_obj"),
-        text_field("budgetDisplayName").alias("_name"),
-        number_field("costAmount").alias("_cost"),
-        number_field("budgetAmount").alias("_budget"),
-        text_field("currencyCode").alias("_currency"),
-        text_field("budgetAmountType").alias("_amount_type"),
-        number_field("alertThresholdExceeded").alias("_threshold"),
-        text_field("costIntervalStart").alias("_interval"),
+        _payload_string("budgetDisplayName").alias("_name"),
+        _payload_number("costAmount").alias("_cost"),
+        _payload_number("budgetAmount").alias("_budget"),
+        _payload_string("currencyCode").alias("_currency"),
+        _payload_string("budgetAmountType").alias("_amount_type"),
+        _payload_number("alertThresholdExceeded").alias("_threshold"),
+        _payload_string("costIntervalStart").alias("_interval"),
     )
     reason = (
         F.when(~F.col("_b64_ok"), F.lit("bad_base64"))
@@ -169,7 +170,7 @@ def decode_notifications(raw: DataFrame, passthrough: tuple[str, ...] = ()) -> D
         kept(F.when(_finite(F.col("_budget")), F.col("_budget"))).alias("budget_amount"),
         kept(F.col("_currency")).alias("currency_code"),
         kept(F.col("_amount_type")).alias("budget_amount_type"),
-        kept(F.col("_threshold")).alias("alert_threshold_exceeded"),
+        kept(F.when(_finite(F.col("_threshold")), F.col("_threshold"))).alias("alert_threshold_exceeded"),
         kept(F.when(F.col("_interval").rlike(_FULL_DATE), F.col("_interval").try_cast("timestamp"))).alias("cost_interval_start"),
         reason.alias("reject_reason"),
     )

@@ -17,6 +17,7 @@ from spendlens.functions.timeparts import month_progress
 from spendlens.operators import budgets as B
 from spendlens.operators import digest as D
 from spendlens.operators import spend as S
+from spendlens.operators.joins import stored_dimension
 
 
 @dataclass
@@ -36,9 +37,14 @@ def report_frames(
     tz: str,
     highlight_at: float = 0.8,
     floor: float = 0.1,
+    store: bool = False,
 ) -> ReportFrames:
-    """Every intermediate table of the report for one report moment."""
+    """Every intermediate table of the report for one report moment. ``store``
+    keeps the snapshot, about two rows a project, in the shared checkpoint
+    folder: where both the summary and the totals are read, line items are then
+    scanned once."""
     snapshot = S.spend_snapshot(items, as_of, tz, floor=floor)
+    snapshot = stored_dimension(snapshot) if store else snapshot
     summary = S.with_totals_as_doubles(S.project_summary(snapshot))
     totals = S.with_totals_as_doubles(S.currency_totals(snapshot))
     usage = B.budget_utilisation(summary, B.latest_budgets(budgets))
@@ -63,6 +69,6 @@ def daily_report(
     highlight_at: float = 0.8,
 ) -> DataFrame:
     """The report's page table for ``run_key``; empty when there is no spend."""
-    frames = report_frames(items, budgets, as_of, tz, highlight_at)
+    frames = report_frames(items, budgets, as_of, tz, highlight_at, store=True)
     lines = report_lines(frames, home_currency, max_chars)
     return D.digest_pages(lines, D.legend_text(frames.progress), run_key)

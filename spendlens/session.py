@@ -15,9 +15,11 @@ def prepare(spark: SparkSession) -> SparkSession:
 
     Time bounds, partition-date casts and local-date formatting are written
     for a UTC session; in a zone with daylight saving an interval literal can
-    span 25 hours.
+    span 25 hours. Of a repeated key in JSON text the last value counts, also
+    within nested objects.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

@@ -1,8 +1,8 @@
 """Pairs of (job, DuckDB SQL) that must agree on any input tables."""
 
 from spendlens import jobs
-from spendlens.operators import audits_sql, breakdowns_sql, budgets_sql, digest_sql, notifications_sql, series_sql, spend_sql
-from spendlens.plans import backfill_sql
+from spendlens.operators import audits_sql, breakdowns_sql, budgets_sql, capping_history_sql, changes_sql, digest_sql, notifications_sql, series_sql, spend_sql
+from spendlens.plans import backfill_sql, cost_table_sql
 from spendlens.streaming import streams_sql
 
 CASES = {
@@ -70,4 +70,9 @@ CASES = {
     "cap_request_outcomes": (jobs.cap_request_outcomes, notifications_sql.CAP_REQUEST_OUTCOMES_SQL),
     "post_cap_spend": (jobs.post_cap_spend, notifications_sql.POST_CAP_SPEND_SQL),
     "disabled_project_spend": (jobs.disabled_project_spend, notifications_sql.DISABLED_PROJECT_SPEND_SQL),
+    "cost_table_refresh": (jobs.cost_table_refresh, cost_table_sql.COST_TABLE_SQL),
+    "cap_backtest": (jobs.cap_backtest, capping_history_sql.CAP_BACKTEST_SQL),
+    "cap_blind_spots": (jobs.cap_blind_spots, capping_history_sql.CAP_BLIND_SPOTS_SQL),
+    "notification_export_lag": (jobs.notification_export_lag, capping_history_sql.NOTIFICATION_EXPORT_LAG_SQL),
+    "cost_change_drivers": (jobs.cost_change_drivers, changes_sql.COST_CHANGE_DRIVERS_SQL),
 }

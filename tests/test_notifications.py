@@ -12,6 +12,7 @@ import pytest
 
 from builders import envelope, ledger, message_row, messages, status, status_row
 from spendlens.operators import notifications as N
+from spendlens.session import prepare
 
 SAMPLE = {
     "budgetDisplayName": "proj-a", "alertThresholdExceeded": 0.9, "costAmount": 57.25,
@@ -61,6 +62,22 @@ def test_typed_fields(spark):
     assert row.cost_interval_start.year == 2026 and row.budget_amount_type == "SPECIFIED_AMOUNT"
 
 
+@pytest.mark.parametrize(
+    "text, reason, expected",
+    [
+        ('{"budgetDisplayName": "p", "costAmount": NaN, "budgetAmount": "1.0"}', "bad_amount", {"budget_display_name": "p", "budget_amount": None}),
+        ('{"costAmount": 3, "costAmount": 2, "budgetAmount": 1, "alertThresholdExceeded": "0.9"}', None, {"cost_amount": 2.0, "alert_threshold_exceeded": None}),
+        ('{"costAmount": 2, "budgetAmount": 1, "budgetDisplayName": "p", "budgetDisplayName": 7}', None, {"budget_display_name": None, "cost_amount": 2.0}),
+        ('{"costAmount": 2, "budgetAmount": 1, "alertThresholdExceeded": NaN}', None, {"alert_threshold_exceeded": None, "budget_amount": 1.0}),
+        ('{"costAmount": 2, "budgetAmount": -Infinity, "currencyCode": {"a": 1, "a": 2}}', "bad_amount", {"currency_code": None, "cost_amount": 2.0}),
+    ],
+)
+def test_types_are_checked_beside_nan_and_repeated_keys(spark, text, reason, expected):
+    row = N.decode_notifications(messages(prepare(spark), [message_row("m1", "2024-01-01T00:00:00", envelope(text))])).first().asDict()
+    assert row["reject_reason"] == reason
+    assert {key: row[key] for key in expected} == expected
+
+
 def _actions(spark, msgs, stat, done=()):
     decoded = N.decode_notifications(messages(spark, msgs))
     billed = N.still_billed(N.over_budget(decoded), status(spark, stat))

@@ -32,6 +32,12 @@ def test_snapshot_reads_only_needed_leaves(spark, data_root):
     assert len(re.findall(r"^\(\d+\) Scan parquet", plan, flags=re.M)) == 1
 
 
+def test_digest_is_built_from_the_stored_snapshot(spark, data_root):
+    """The one scan of the billing export has happened when the lines are planned."""
+    plan = plan_text(jobs.digest_lines(spark, str(data_root / "sf0.001")))
+    assert "Scan parquet" not in plan
+
+
 @pytest.mark.parametrize("name", ["daily_cost_report", "pace_history", "cap_actions_batch", "daily_cost_percentiles"])
 def test_no_python_in_plans(spark, data_root, name):
     df = getattr(jobs, name)(spark, str(data_root / "sf0.001"))
