@@ -31,7 +31,7 @@ def fit(x: np.ndarray, y: np.ndarray, weight: np.ndarray, trees: int = 40, rate:
     start = float(np.log(share / (1 - share)))
     inner = 2**DEPTH - 1
     all_features, all_thresholds, all_leaves = [], [], []
-    cuts = [np.unique(np.quantile(c, np.linspace(0, 1, BINS + 1)[1:-1])) for c in x.T]
+    cuts = [np.unique(np.quantile(c, np.linspace(0, 1, BINS + 1)[1:-1])) if len(c) else c for c in x.T]
     bins = np.stack([np.searchsorted(q, c, side="left") for q, c in zip(cuts, x.T, strict=True)], axis=1)
     score = np.full(len(x), start)
     for _ in range(trees if len(set(y.tolist())) == 2 else 0):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -190,3 +191,40 @@ def test_page_text_in_clipped_boxes():
     model = pages.train([part.format("", "")] * 30)
     page = part.format('<div class="overflow-hidden"><h2 id="the-search-for-a-cure">The search</h2><p>It took years.</p>', "</div>")
     assert pages.extract([page], model) == ["News The search It took years. They went home."]
+
+
+FRAME = '<header class="top"><a href="/">Home</a></header><nav><a href="/a">More</a></nav><article><h1>News</h1><p>They went home.</p>{}</article><div class="ad"><button>Buy</button></div><footer>Imprint</footer>'
+
+
+@pytest.mark.parametrize(
+    "inside, text",
+    [
+        ('<svg class="icon"/><p>After an icon.</p>', "After an icon."),
+        ("<svg><title>x</title></svg><p>After a drawing.</p>", "After a drawing."),
+        ("<svg><p>After an unclosed one.</p>", "After an unclosed one."),
+        ('<header class="entry-header"><h2>A title</h2></header><p>Its text.</p>', "A title Its text."),
+        ("<p>Let <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> hold; press <button>Go</button> now.</p>", "Let x=2 hold; press Go now."),
+        ('<p class=a">A stray quote.</p><p title="a > b">A quoted bracket.</p>', "A stray quote. A quoted bracket."),
+        ("<p>1 < 2 <!-- not > this --> holds.</p>", "1 < 2 holds."),
+    ],
+)
+def test_article_text_is_whole(inside, text):
+    model = pages.train([FRAME.format("<p>It was late.</p>")] * 30)
+    assert pages.extract([FRAME.format(inside)], model) == ["News They went home. " + text]
+
+
+@pytest.mark.parametrize("piece", ['<a href="x>text ', "<p class='x>a ", "<a ", "<svg>x", '<p "> x', "<!-- x ", "<p a=\"b> <p c='d> x "])
+def test_unclosed_markup_takes_linear_time(piece):
+    start = time.monotonic()
+    pages.parse(piece * (1_000_000 // len(piece)) + '">')
+    assert time.monotonic() - start < 20
+
+
+def test_page_table(spark):
+    """Odd rows and extra columns; the training pages are chosen from the table."""
+    rows = [(i, f"http://a.b/{i}", FRAME.format("<p>More.</p>"), 1) for i in range(40)] + [(40, None, None, 1), (None, "u", "", 1), (41, "u", "<p>" + "long text " * 100_000, 1)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string, text int")
+    found = {r.page_id: r for r in pages.extract_main_text(table, 20).collect()}
+    assert len(found) == len(rows) and found[3].text == "News They went home. More." and found[3].n_chars == 26
+    assert found[40].text == found[None].text == ""
+    assert pages.extract_main_text(table.limit(0)).count() == 0
