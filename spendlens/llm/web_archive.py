@@ -38,7 +38,7 @@ BLOCK_LINES = 2000
 #: Neighbouring records are fetched together up to this size, and split over
 #: tasks by pieces of an archive of the second size.
 READ_BYTES = 8 << 20
-PIECE_BYTES = 64 << 20
+PIECE_BYTES = 16 << 20
 
 _CAPTURE = "page_id long, url_key string, archive string, offset long, length long"
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -250,8 +250,11 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
             if run:
                 yield fetch(source, run)
 
+    # The places are small, the records are not: the number of tasks follows the size of the archives.
+    size = captures.sparkSession.read.parquet(f"{folder}/captures").agg(F.sum("length")).first()[0] or 0
     piece = F.floor(F.col("offset") / PIECE_BYTES)
-    rows = captures.select("archive", "offset", "length").repartition("archive", piece).sortWithinPartitions("archive", "offset")
+    places = captures.select("archive", "offset", "length").repartition(size // PIECE_BYTES + 1, "archive", piece)
+    rows = places.sortWithinPartitions("archive", "offset")
     return rows.mapInArrow(read, schema)
 
 
