@@ -22,6 +22,9 @@ CHANGED = 2
 #: Words of the benchmark that are compared in one pass over the documents.
 BLOCK_WORDS = 2_000_000
 
+#: Pairs of equal seeds that are laid out at a time.
+PAIRS = 1_000_000
+
 #: 1 for letters, digits and non-ASCII bytes; punctuation does not count.
 _LETTERS = np.zeros(256, np.uint8)
 _LETTERS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = 1
@@ -73,18 +76,26 @@ class Benchmark:
         each text and item on each parallel."""
         words, first = _word_hashes(texts)
         text = np.repeat(np.arange(len(texts)), np.diff(first))
-        pairs = []
+        reach = len(words) + len(self.words) + 1
+        parallels = np.zeros(0, np.int64)
         for mask, hashes, at in self.seeds:
             found, place = _seeds(words, first, mask)
             low, high = np.searchsorted(hashes, found, "left"), np.searchsorted(hashes, found, "right")
             hit = np.flatnonzero(high > low)
             count = (high - low)[hit]
-            within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            pairs.append(np.stack([np.repeat(place[hit], count), at[np.repeat(low[hit], count) + within]]))
-        here, there = np.concatenate(pairs, axis=1)
-        item = np.searchsorted(self.first, there, side="right") - 1
+            total = np.cumsum(count)
+            # A word that is repeated in both meets itself everywhere: pairs are laid out
+            # piece by piece, and only the distinct parallels stay.
+            for piece in np.split(np.arange(len(hit)), np.searchsorted(total, np.arange(PAIRS, total[-1], PAIRS))) if len(hit) else []:
+                n = count[piece]
+                within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                here, there = np.repeat(place[hit[piece]], n), at[np.repeat(low[hit[piece]], n) + within]
+                item = np.searchsorted(self.first, there, side="right") - 1
+                keys = (text[here] * len(self.ids) + item) * reach + (here - there + len(self.words))
+                parallels = np.union1d(parallels, keys)
         # One comparison for each text, item and parallel.
-        parallels = np.unique(np.stack([text[here], item, here - there]), axis=1) if len(here) else np.zeros((3, 0), np.int64)
+        where, shifts = np.divmod(parallels, reach)
+        parallels = np.stack([*np.divmod(where, max(1, len(self.ids))), shifts - len(self.words)])
         out = []
         for t, i, shift in parallels.T.tolist():
             start = max(first[t], self.first[i] + shift)

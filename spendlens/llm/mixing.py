@@ -25,6 +25,11 @@ def word_count(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def document_key(seed: int = 17) -> Column:
+    """What tells documents apart in the mix: a hash of id and text."""
+    return F.xxhash64(F.lit(seed), "doc_id", "text")
+
+
 def source_targets(sized: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0) -> DataFrame:
     """``source``, ``documents``, ``source_size`` and ``target``, a row per source.
 
@@ -87,7 +92,7 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), shar
     source of its own.
     """
     ensure_rdd_checkpoint_dir(documents.sparkSession)
-    sized = documents.select("doc_id", "source", word_count().alias("size"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("tie")).checkpoint()
+    sized = documents.select("doc_id", "source", word_count().alias("size"), document_key(seed).alias("tie")).checkpoint()
     targets = source_targets(sized, weights, share, most).checkpoint()
     largest = targets.agg(F.max("documents")).first()[0] or 0
     exact = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)

@@ -228,3 +228,26 @@ def test_page_table(spark):
     assert len(found) == len(rows) and found[3].text == "News They went home. More." and found[3].n_chars == 26
     assert found[40].text == found[None].text == ""
     assert pages.extract_main_text(table.limit(0)).count() == 0
+
+
+def test_overlaps_equal_brute_force(monkeypatch):
+    """Every parallel of every text and item, also where few words repeat a lot."""
+    chance = random.Random(6)
+    draw = lambda n, m: " ".join(str(chance.randrange(m)) for _ in range(n))
+    items = [draw(40, 50), "0 " * 60, draw(30, 2), draw(5, 9), ""]
+    texts = [draw(20, 50) + " " + items[0].replace(" 7", " x") + draw(20, 50), "0 " * 200, draw(80, 2), "", None, draw(50, 9)]
+    expected = set()
+    for t, text in enumerate(texts):
+        words = (text or "").split()
+        for i, item in enumerate(items):
+            other = item.split()
+            if 0 < len(other) < decontamination.SHORTEST:
+                expected |= {(t, i, p, len(other), len(other)) for p in range(len(words) - len(other) + 1) if words[p : p + len(other)] == other}
+                continue
+            for shift in range(-len(other), len(words)):
+                start, end = max(0, shift), min(len(words), shift + len(other))
+                equal = np.array([words[k] == other[k - shift] for k in range(start, end)], bool)
+                expected |= {(t, i, start + a, b - a, int(equal[a:b].sum())) for a, b in decontamination._stretches(equal)}
+    for pairs in (50, 1_000_000):
+        monkeypatch.setattr(decontamination, "PAIRS", pairs)
+        assert set(decontamination.Benchmark(list(range(len(items))), pa.array(items)).overlaps(pa.array(texts))) == expected
