@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spendlens.llm.decontamination import benchmark_overlaps
 from spendlens.llm.lines import keep_lines, repeated_line_bitmaps
-from spendlens.llm.mixing import mix_sources
+from spendlens.llm.mixing import document_key, mix_sources
 from spendlens.llm.similarity import similar_groups
 from spendlens.llm.texts import table
 from spendlens.llm.toxicity import toxicity_scores
@@ -20,18 +20,32 @@ from spendlens.session import fresh_folder
 TOXIC = 0.5
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, with all other columns in one, where no name can
+    clash with what an operator adds."""
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *[c for c in docs.columns if c not in ("doc_id", "text")]).alias("_others"))
+
+
+def _unpacked(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` in their order."""
+    return rows.select([F.col(c) if c in ("doc_id", "text") else F.col("_others")[c].alias(c) for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that do not score as toxic."""
-    scored = toxicity_scores(docs, table(spark, sf_dir, "labels"), F.lit(True))
-    return scored.where(F.col("score") < TOXIC).select(docs.columns)
+    """Documents that do not score as toxic. One without a text has no score
+    above that of an empty text, and one without an id is scored like any other."""
+    scored = toxicity_scores(_packed(docs), table(spark, sf_dir, "labels"), F.lit(True))
+    return _unpacked(scored.where(F.col("score") < TOXIC), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that stand in an earlier one. A document of
-    which nothing is left goes; ``n_chars`` follows the text."""
-    kept = keep_lines(docs, repeated_line_bitmaps(docs))
-    kept = kept.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    which nothing is left goes, one that was empty or null before stays;
+    ``n_chars`` follows the text. Documents without an id come last."""
+    rows = _packed(docs)
+    kept = keep_lines(rows, repeated_line_bitmaps(rows))
+    kept = _unpacked(kept.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")), docs)
+    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else kept
 
 
 def _by_text(docs: DataFrame) -> DataFrame:
@@ -61,9 +75,15 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the mix takes, each with the number of ``copies``
-    and the words ``taken`` from it."""
-    return mix_sources(docs).where("copies > 0").drop("tie")
+    """The documents that the mix takes, with ``copies``, how often to take each,
+    and ``taken``, the words that makes. Columns of these names are replaced.
+
+    A null text is taken like others but adds no words; a null source is a source
+    of its own. Rows that repeat id and text are returned once, with all their copies.
+    """
+    picked = mix_sources(docs).where("copies > 0").groupBy("tie").agg(F.sum("copies").alias("copies"), F.sum("taken").alias("taken"))
+    texts = docs.drop("copies", "taken").withColumn("_tie", document_key()).dropDuplicates(["_tie"])
+    return texts.join(picked, F.col("_tie") == F.col("tie")).drop("_tie", "tie")
 
 
 STAGES = [
