@@ -15,6 +15,7 @@ from spendlens.llm.mixing import document_key, mix_sources
 from spendlens.llm.similarity import similar_groups
 from spendlens.llm.texts import table
 from spendlens.llm.toxicity import toxicity_scores
+from spendlens.operators.joins import checked_broadcast
 from spendlens.session import fresh_folder
 
 TOXIC = 0.5
@@ -81,9 +82,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null text is taken like others but adds no words; a null source is a source
     of its own. Rows that repeat id and text are returned once, with all their copies.
     """
-    picked = mix_sources(docs).where("copies > 0").groupBy("tie").agg(F.sum("copies").alias("copies"), F.sum("taken").alias("taken"))
-    texts = docs.drop("copies", "taken").withColumn("_tie", document_key()).dropDuplicates(["_tie"])
-    return texts.join(picked, F.col("_tie") == F.col("tie")).drop("_tie", "tie")
+    picked = mix_sources(docs).groupBy("tie").agg(F.sum("copies").alias("copies"), F.sum("taken").alias("taken"), F.count(F.lit(1)).alias("_rows"))
+    found = docs.drop("copies", "taken").withColumn("_tie", document_key()).join(checked_broadcast(picked.where("copies > 0"), store=True), F.col("_tie") == F.col("tie"))
+    # Only texts that are there more than once have to meet.
+    once = found.where("_rows = 1").unionByName(found.where("_rows > 1").dropDuplicates(["_tie"]))
+    return once.drop("_tie", "tie", "_rows")
 
 
 STAGES = [
