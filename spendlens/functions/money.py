@@ -30,11 +30,6 @@ def sum_micros(amount: Column) -> Column:
     return F.sum(to_micros(amount))
 
 
-def exact_sum(amount: Column) -> Column:
-    """Exact sum of an amount column, returned as a double."""
-    return from_micros(sum_micros(amount))
-
-
 def micros_to_cents_half_up(micros: Column) -> Column:
     """Round micro-units to whole cents, halves away from zero (exact)."""
     magnitude = F.abs(micros) + F.lit(5000)

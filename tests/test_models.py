@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import builders as B
 from pyspark.sql import functions as F
 
 from spendlens import jobs
+from spendlens.operators.models import spend_profiles
 from spendlens.sources.tables import read_table
 
 
@@ -25,6 +27,18 @@ def test_every_project_gets_one_cluster(spark, data_root):
     assert all(r.cluster_size == sizes[r.cluster] for r in rows)
 
 
+def test_profiles_do_not_depend_on_the_currency(spark):
+    """The same use billed in two currencies, at a rate of 1.5, has one profile."""
+    def line(project, currency, rate, cost, day):
+        return B.billing_row(project, f"s{day % 2}", "k", cost * rate, currency, f"2026-12-{day:02}T05:00:00", "202612", currency_conversion_rate=rate)
+
+    rows = [line(p, c, r, 10.0 * day, day) for p, c, r in (("usd", "USD", 1.0), ("aud", "AUD", 1.5)) for day in (1, 2, 3)]
+    rows.append(line("aud", "AUD", 1.5, 5.0, 4) | {"currency_conversion_rate": None})
+    profiles = {r.project_id: r for r in spend_profiles(B.billing(spark, rows), "UTC").collect()}
+    assert profiles["usd"].total_cost == profiles["aud"].total_cost == 60.0
+    assert profiles["usd"].top_service_share == profiles["aud"].top_service_share
+
+
 def test_anomaly_scores_cover_dense_series(spark, data_root):
     root = str(data_root / "odd")
     scored = jobs.spend_anomaly_model(spark, root)
