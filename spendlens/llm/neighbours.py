@@ -49,7 +49,7 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
         rows.select("id", "code").dropna().distinct()
         .withColumn("n", F.row_number().over(best)).where(F.col("n") <= k + 1)
         .groupBy("code").agg(F.collect_list("id").alias("ids")).checkpoint()
-    )
+    )
     held = codes.agg(F.sum(F.size("ids"))).first()[0] or 0
     index = codes.select("code", "ids", F.inline(_segments(F.col("code")))).checkpoint()
     asked = queries.select("id", "code").dropna().distinct()

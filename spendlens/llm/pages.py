@@ -222,7 +222,7 @@ def features(nodes: list[Node]) -> np.ndarray:
         rows.append((
             bad, up_bad, good, up_good, node.depth, node.place, siblings, node.children, node.text / (node.tags + 1), node.linked / max(1, node.text),
             np.log1p(node.text), node.text / whole, np.log1p(node.own), node.tag in INLINE, node.tag in ("p", "blockquote", "pre"), node.tag in ("li", "ul", "ol"), node.tag in HEADINGS,
-        ))
+        ))
     return np.array(rows, np.float64)
 
 
