@@ -21,4 +21,4 @@ def test_all_four_outcomes(spark):
     rows = audits.cap_request_outcomes(audits.ledger_requests(ledger), status, spent).collect()
     assert {r.project_id: (r.outcome, r.message_id, r.lines_after) for r in rows} == {
         "off": ("disabled", "m-off", 0), "again": ("re_enabled", "m-again", 0), "on": ("still_enabled", "m-on", 3), "gone": ("unknown", "m-gone", 0),
-    }
+    }
