@@ -22,16 +22,19 @@ from spendlens.operators import budget_plan as planning_ops
 from spendlens.operators import budgets as budget_ops
 from spendlens.operators import capping_history as history_ops
 from spendlens.operators import changes as change_ops
+from spendlens.operators import commitments as commitment_ops
 from spendlens.operators import digest as digest_ops
 from spendlens.operators import models as model_ops
 from spendlens.operators import notifications as note_ops
 from spendlens.operators import series as series_ops
 from spendlens.operators import sketches as sketch_ops
 from spendlens.operators import spend as spend_ops
+from spendlens.operators import teams as team_ops
 from spendlens.operators.joins import checked_broadcast
 from spendlens.plans import backfill as backfill_plan
 from spendlens.plans import cost_table
 from spendlens.plans import daily_report as report_plan
+from spendlens.plans import statements
 from spendlens.sources import outbox
 from spendlens.sources.cap_ledger import CapLedger
 from spendlens.sources.tables import (
@@ -146,6 +149,14 @@ def pace_flags(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF,
     )
 
 
+def team_pace_flags(
+    spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, tz: str = DEFAULT_TZ, highlight_at: float = 0.8
+) -> DataFrame:
+    """Month cost of each budgeted team over all its projects, with pace flags."""
+    window = billing_window_filter(_billing(spark, root), as_of, 32)
+    return team_ops.team_pace(flatten_billing(window, "labels"), read_table(spark, root, "team_budgets"), as_of, tz, highlight_at)
+
+
 def render_lines(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
     """Label and text of each project row and each currency-total row."""
     f = _frames(spark, root, as_of, tz, store=True)
@@ -537,6 +548,17 @@ def cap_blind_spots(spark: SparkSession, root: str) -> DataFrame:
     return history_ops.cap_blind_spots(_billing(spark, root), budgets, budget_ops.latest_budgets(budgets), _decoded(spark, root))
 
 
+def reenable_candidates(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Projects whose billing is off, and whether this month's cost is within budget."""
+    status, ledger = (read_table(spark, root, name) for name in ("billing_status", "cap_ledger"))
+    return history_ops.reenable_candidates(_billing(spark, root), latest_budgets(spark, root), status, ledger, as_of, tz)
+
+
+def commitment_plan(spark: SparkSession, root: str, discount: float = 0.25) -> DataFrame:
+    """The hourly spend per account and service that is worth committing to for a discount."""
+    return commitment_ops.commitment_plan(_billing(spark, root), discount)
+
+
 def notification_export_lag(spark: SparkSession, root: str) -> DataFrame:
     """How far each budget notification ran ahead of the exported cost."""
     return history_ops.notification_export_lag(_decoded(spark, root), _billing(spark, root))
@@ -552,6 +574,17 @@ def cost_table_refresh(spark: SparkSession, root: str, tz: str = DEFAULT_TZ, tab
     return cost_table.daily_costs(spark, path)
 
 
+def team_statements(
+    spark: SparkSession, root: str, tz: str = DEFAULT_TZ, close_day: int = 5, statements_path: str | None = None
+) -> DataFrame:
+    """Bring the monthly team statements at ``statements_path`` up to date and return
+    them all. Statements that were issued before are left as they are."""
+    billing = _billing(spark, root)
+    path = statements_path or S.fresh_folder(spark, "statements")
+    statements.issue_statements(billing, path, tz, close_day)
+    return statements.team_statements(spark, path)
+
+
 # --- streams: each job runs its stream over the table's files to the end
 # (available-now trigger) in a fresh folder and returns the stored result.
 

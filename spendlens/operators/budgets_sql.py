@@ -1,6 +1,6 @@
 """DuckDB SQL stating what the budget jobs return (see ``spend_sql``)."""
 
-from spendlens.operators.spend_sql import AS_OF, PROJECT_SUMMARY_SQL, TZ
+from spendlens.operators.spend_sql import AS_OF, PROJECT_SUMMARY_SQL, TZ, window_rows
 
 LATEST_BUDGETS_SQL = r"""
 SELECT display_name AS project_id, name AS budget_name,
@@ -74,3 +74,23 @@ SELECT d.project_id, d.currency, d.usage_day, CAST(d.day_cost AS DOUBLE) AS day_
        CAST(sum(d.day_cost) OVER (PARTITION BY d.project_id, d.currency ORDER BY d.usage_day) AS DOUBLE) / lb.budget_units AS used_ratio
 FROM d JOIN lb ON d.project_id = lb.project_id
 """
+
+TEAM_PACE_FLAGS_SQL = f"""
+WITH c AS (
+  SELECT list_filter(labels, lambda x: x.key = 'team')[1].value AS team, currency, count(DISTINCT nullif(project.id, '')) AS projects,
+         sum(CAST(cost AS DECIMAL(18, 6))) AS total
+  FROM ({window_rows(32 * 24)}) WHERE invoice.month = strftime(timezone({TZ}, {AS_OF}), '%Y%m')
+  GROUP BY ALL
+), b AS (
+  SELECT team, currency, sum(units) AS units FROM team_budgets GROUP BY ALL
+), u AS (
+  SELECT team, currency, coalesce(projects, 0) AS projects, CAST(coalesce(total, 0) AS DOUBLE) AS month_total, CAST(units AS BIGINT) AS budget_units,
+         CAST(total AS DOUBLE) / nullif(units, 0) AS ratio,
+         CAST(day(timezone({TZ}, {AS_OF})) AS DOUBLE) / day(last_day(CAST(timezone({TZ}, {AS_OF}) AS DATE))) AS month_progress
+  FROM c FULL JOIN b USING (team, currency)
+  WHERE team IN (SELECT team FROM team_budgets)
+)
+SELECT team, currency, projects, month_total, budget_units, nullif(ratio, 0) AS used_ratio, month_progress,
+       coalesce(ratio <> 0 AND ratio >= month_progress, false) AS flagged, coalesce(ratio <> 0 AND ratio >= 0.8, false) AS highlighted
+FROM u
+"""

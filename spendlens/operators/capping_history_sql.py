@@ -2,6 +2,7 @@
 
 from spendlens.operators.budgets_sql import LATEST_BUDGETS_SQL
 from spendlens.operators.notifications_sql import DECODED_NOTIFICATIONS_SQL
+from spendlens.operators.spend_sql import AS_OF, TZ
 
 CAP_BACKTEST_SQL = f"""
 WITH l AS (
@@ -42,6 +43,20 @@ FROM o WHERE NOT EXISTS (
 )
 """
 
+REENABLE_CANDIDATES_SQL = f"""
+SELECT s.project_id, s.enable_epoch, l.requested_at AS capped_at, b.budget_units, b.budget_currency,
+       CAST(coalesce(sum(CAST(e.cost AS DECIMAL(18, 6))) FILTER (e.currency = b.budget_currency), 0) AS DOUBLE) AS month_cost,
+       CASE WHEN b.budget_units <> 0 AND count(*) FILTER (e.cost IS NOT NULL AND e.currency IS DISTINCT FROM b.budget_currency) = 0
+            THEN coalesce(sum(CAST(e.cost AS DECIMAL(18, 6))), 0) <= b.budget_units END AS within_budget
+FROM billing_status s
+LEFT JOIN ({LATEST_BUDGETS_SQL}) b ON b.project_id = s.project_id
+LEFT JOIN cap_ledger l ON l.project_id = s.project_id AND l.enable_epoch = s.enable_epoch
+LEFT JOIN billing_export e ON e.project.id = s.project_id AND e.export_time <= {AS_OF}
+  AND e.invoice.month = strftime(timezone({TZ}, {AS_OF}), '%Y%m')
+WHERE s.lookup_ok AND NOT s.billing_enabled
+GROUP BY 1, 2, 3, 4, 5
+"""
+
 NOTIFICATION_EXPORT_LAG_SQL = f"""
 WITH m AS (
   SELECT DISTINCT message_id, publish_time, budget_display_name AS project_id,

@@ -74,6 +74,13 @@ CAP_LEDGER = _struct(
     ("run_key", _S),
 )
 
+TEAM_BUDGETS = _struct(
+    ("name", _S),
+    ("team", _S),
+    ("currency", _S),
+    ("units", T.LongType()),
+)
+
 # The JSON object carried, base64-encoded, in a budget notification.
 NOTIFICATION_PAYLOAD = _struct(
     ("budgetDisplayName", _S),
@@ -91,4 +98,5 @@ TABLES = {
     "budget_messages": BUDGET_MESSAGES,
     "billing_status": BILLING_STATUS,
     "cap_ledger": CAP_LEDGER,
+    "team_budgets": TEAM_BUDGETS,
 }

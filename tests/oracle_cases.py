@@ -1,8 +1,8 @@
 """Pairs of (job, DuckDB SQL) that must agree on any input tables."""
 
 from spendlens import jobs
-from spendlens.operators import audits_sql, breakdowns_sql, budgets_sql, capping_history_sql, changes_sql, digest_sql, notifications_sql, series_sql, spend_sql
-from spendlens.plans import backfill_sql, cost_table_sql
+from spendlens.operators import audits_sql, breakdowns_sql, budgets_sql, capping_history_sql, changes_sql, commitments_sql, digest_sql, notifications_sql, series_sql, spend_sql
+from spendlens.plans import backfill_sql, cost_table_sql, statements_sql
 from spendlens.streaming import streams_sql
 
 CASES = {
@@ -74,5 +74,9 @@ CASES = {
     "cap_backtest": (jobs.cap_backtest, capping_history_sql.CAP_BACKTEST_SQL),
     "cap_blind_spots": (jobs.cap_blind_spots, capping_history_sql.CAP_BLIND_SPOTS_SQL),
     "notification_export_lag": (jobs.notification_export_lag, capping_history_sql.NOTIFICATION_EXPORT_LAG_SQL),
+    "team_pace_flags": (jobs.team_pace_flags, budgets_sql.TEAM_PACE_FLAGS_SQL),
+    "team_statements": (jobs.team_statements, statements_sql.TEAM_STATEMENTS_SQL),
+    "reenable_candidates": (jobs.reenable_candidates, capping_history_sql.REENABLE_CANDIDATES_SQL),
+    "commitment_plan": (jobs.commitment_plan, commitments_sql.COMMITMENT_PLAN_SQL),
     "cost_change_drivers": (jobs.cost_change_drivers, changes_sql.COST_CHANGE_DRIVERS_SQL),
 }

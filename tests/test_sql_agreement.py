@@ -9,7 +9,7 @@ import pytest
 from compare import assert_same_rows
 from oracle_cases import CASES
 
-TABLES = ["billing_export", "budgets", "budget_messages", "billing_status", "cap_ledger"]
+TABLES = ["billing_export", "budgets", "budget_messages", "billing_status", "cap_ledger", "team_budgets"]
 
 
 def duck(root, zone: str = "UTC") -> duckdb.DuckDBPyConnection:
