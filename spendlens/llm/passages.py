@@ -3,9 +3,11 @@
 Sorting every suffix of a corpus would move many times its size. Here only
 suffixes at anchors are moved. Anchors depend on nothing but the bytes around
 them, so equal passages have equal anchors, and every passage of the given
-length has one near its start. Suffixes are dealt out and sorted by a
-fingerprint of their leading bytes, which puts equal ones side by side. Where
-the bytes all around an anchor are equal too, the matter is settled; only at
+length has one near its start. Suffixes are dealt out in ranges, whose bounds are
+sampled, and sorted by their leading bytes and a fingerprint of what follows, so
+that equal ones stand side by side. One that stands in very many places spans
+several ranges; the last suffix of a range is compared with the first of the next.
+Where the bytes all around an anchor are equal too, the matter is settled; only at
 the ragged edges of a repeated passage are the suffixes at all positions
 compared, to find the exact byte where it begins or ends.
 """
@@ -16,7 +18,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.llm.filters import may_hold
@@ -25,6 +27,10 @@ from spendlens.session import ensure_rdd_checkpoint_dir
 
 #: Bytes hashed to choose anchors, and positions among which the least hash is one.
 GRAM = 16
+#: Leading bytes by which suffixes are sorted first.
+HEAD = 8
+_KEY = ["head", "suffix", "around"]
+_SUFFIX = ", ".join(f"{c} long" for c in (*_KEY, "row")) + ", place int"
 
 
 def _sliding(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -55,6 +61,63 @@ def _anchors(sums: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
     return np.flatnonzero(_sliding(np.concatenate([pad, least, pad]), width, np.maximum)[:n] == hashes)
 
 
+def _heads(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The first bytes of the suffixes at some positions, as numbers in byte order."""
+    head = np.zeros(len(at), np.uint64)
+    for k in range(HEAD):
+        head = head << np.uint64(8) | data[at + k].astype(np.uint64)
+    return (head ^ np.uint64(1 << 63)).view(np.int64)
+
+
+def _repeated(suffixes: DataFrame) -> DataFrame:
+    """``row`` and ``place`` of the suffixes that stand in several places.
+
+    ``settled``: one with equal surroundings exists. ``open``: one with other
+    surroundings exists. Of a run of suffixes with equal surroundings only those at
+    its ends are open, which is enough for others to be compared with.
+    """
+    order = [*_KEY, "row", "place"]
+    in_order = suffixes.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
+
+    def compare(batches):
+        # The last row waits for its successor, with what its predecessor said of it.
+        held, said = None, np.zeros((2, 1), bool)
+        edge = 1
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks().to_batches()[0]
+            head, suffix, around = (rows.column(c).to_numpy() for c in _KEY)
+            same = (head[1:] == head[:-1]) & (suffix[1:] == suffix[:-1])
+            alike = same & (around[1:] == around[:-1])
+            links = np.stack([alike, same & ~alike])
+            flags = np.concatenate([said, links], axis=1) | np.pad(links, ((0, 0), (0, 1)))
+            if rows.num_rows > 1:
+                yield found(rows.slice(0, rows.num_rows - 1), flags[:, :-1], edge)
+                edge = 0
+            held, said = rows.slice(rows.num_rows - 1), flags[:, -1:]
+        if held is not None:
+            yield found(held, said, edge or 2)
+
+    def found(rows, flags, edge):
+        """Rows that repeat, and the first and last of a range in any case."""
+        edges = np.zeros(rows.num_rows, np.int32)
+        edges[0] = edge
+        out = pa.RecordBatch.from_arrays([*rows.columns, pa.array(flags[0]), pa.array(flags[1]), pa.array(edges)], [*rows.schema.names, "settled", "open", "edge"])
+        return out.filter(pa.array(flags.any(axis=0) | (edges > 0)))
+
+    repeats = in_order.mapInArrow(compare, f"{_SUFFIX}, part int, settled boolean, open boolean, edge int").checkpoint()
+    columns = ["row", "place", "settled", "open"]
+    # Two rows per range.
+    edges = [e.asDict() for e in repeats.where("edge > 0").orderBy("part", "edge").collect()]
+    for last, first in zip(edges, edges[1:], strict=False):
+        if last["part"] != first["part"] and (last["head"], last["suffix"]) == (first["head"], first["suffix"]):
+            link = "settled" if last["around"] == first["around"] else "open"
+            last[link] = first[link] = True
+    at_edges = [tuple(e[c] for c in columns) for e in edges if e["settled"] or e["open"]]
+    return repeats.where("edge = 0").select(columns).unionByName(suffixes.sparkSession.createDataFrame(at_edges, "row long, place int, settled boolean, open boolean"))
+
+
 def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
     """``row`` (the hash of id and text) and ``spans``, a list of [start, end)
     byte ranges that may overlap, for every document with a string of
@@ -75,22 +138,13 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
                 at, text = at[fits], text[fits]
                 start, end = np.maximum(offsets[text], at - width), np.minimum(offsets[text + 1], at + length)
                 around = mix(span_hashes(sums, start, end) + (at - start).astype(np.uint64))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(span_hashes(sums, at, at + lead).view(np.int64)), pa.array(around.view(np.int64)), batch.column("row").take(pa.array(text)), pa.array((at - offsets[text]).astype(np.int32))],
-                    ["suffix", "around", "row", "place"],
-                )
-
-    same, alike = Window.partitionBy("suffix"), Window.partitionBy("suffix", "around")
-    anchors = (
-        texts.mapInArrow(suffixes, "suffix long, around long, row long, place int")
-        .withColumn("several", F.min("around").over(same) != F.max("around").over(same))
-        .withColumn("copies", F.count("*").over(alike))
-        .withColumn("number", F.row_number().over(alike.orderBy("row", "place")))
-        .where("several or copies > 1")
-        # Of equal surroundings one is enough for others to be compared with.
-        .select("row", "place", (F.col("copies") > 1).alias("settled"), F.expr("several and number = 1").alias("open"))
-        .checkpoint()
-    )
+                yield listed(batch, data, offsets, at, text, span_hashes(sums, at, at + lead), around)
+
+    def listed(batch, data, offsets, at, text, suffix, around):
+        longs = [pa.array(_heads(data, at)), pa.array(suffix.view(np.int64)), pa.array(around.view(np.int64))]
+        return pa.RecordBatch.from_arrays([*longs, batch.column("row").take(pa.array(text)), pa.array((at - offsets[text]).astype(np.int32))], [*_KEY, "row", "place"])
+
+    anchors = _repeated(texts.mapInArrow(suffixes, _SUFFIX))
 
     def edges(batches):
         for whole in batches:
@@ -105,19 +159,11 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
                 text = np.searchsorted(offsets, at, side="right") - 1
                 fits = at + length <= offsets[text + 1]
                 at, text = at[fits], text[fits]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(span_hashes(sums, at, at + length).view(np.int64)), batch.column("row").take(pa.array(text)), pa.array((at - offsets[text]).astype(np.int32))], ["suffix", "row", "place"]
-                )
+                yield listed(batch, data, offsets, at, text, span_hashes(sums, at, at + length), np.zeros(len(at), np.uint64))
 
     ragged = anchors.where("open").groupBy(F.col("row").alias("_row")).agg(F.collect_list("place").alias("places")).checkpoint()
     near, _ = may_hold(texts, "row", ragged, "_row")
-    exact = (
-        near.join(ragged, near["row"] == ragged["_row"])
-        .select("row", "text", "places")
-        .mapInArrow(edges, "suffix long, row long, place int")
-        .withColumn("copies", F.count("*").over(same))
-        .where("copies > 1")
-    )
+    exact = _repeated(near.join(ragged, near["row"] == ragged["_row"]).select("row", "text", "places").mapInArrow(edges, _SUFFIX))
     settled = anchors.where("settled").select("row", F.struct((F.col("place") - width).alias("start"), (F.col("place") + length).alias("end")).alias("span"))
     found = exact.select("row", F.struct(F.col("place").alias("start"), (F.col("place") + length).alias("end")).alias("span"))
     return settled.unionByName(found).groupBy("row").agg(F.collect_list("span").alias("spans"))

@@ -45,20 +45,39 @@ def documents(spark, rows):
     return spark.createDataFrame(rows, SCHEMA).withColumn("score", F.lit("clash")).repartition(5)
 
 
-def test_repeated_passages(documents, rows):
-    length, seen, expected = 100, Counter(), Counter()
-    for _, text, _ in rows:
+def without_repeats(rows, length):
+    """What stays of (id, text) rows if every string of ``length`` bytes is looked up."""
+    seen, kept = Counter(), Counter()
+    for _, text in rows:
         data = (text or "").encode()
         seen.update(data[p : p + length] for p in range(len(data) - length + 1))
-    for i, text, _ in rows:
+    for i, text in rows:
         data = (text or "").encode()
         gone = bytearray(len(data))
         for p in range(len(data) - length + 1):
             if seen[data[p : p + length]] > 1:
                 gone[p : p + length] = b"\1" * length
-        expected[i, bytes(b for b, g in zip(data, gone, strict=True) if not g)] += 1
-    found = remove_repeated_passages(documents, length).collect()
-    assert Counter((r.doc_id, bytes(r.kept)) for r in found) == expected
+        kept[i, bytes(b for b, g in zip(data, gone, strict=True) if not g)] += 1
+    return kept
+
+
+def test_repeated_passages(documents, rows):
+    found = remove_repeated_passages(documents, 100).collect()
+    assert Counter((r.doc_id, bytes(r.kept)) for r in found) == without_repeats([r[:2] for r in rows], 100)
+
+
+def test_passage_in_very_many_places(spark):
+    """One made-up passage stands in most documents and spans many ranges of suffixes."""
+    chance = random.Random(8)
+    text = lambda n: " ".join("".join(chance.choice("abcdefgh") for _ in range(6)) for _ in range(n))
+    passage = text(40)
+    rows = [(k, text(10) + (passage + text(10) if k % 4 else "")) for k in range(600)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), 100).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert Counter((r.doc_id, bytes(r.kept)) for r in found) == without_repeats(rows, 100)
 
 
 def test_repeated_lines(documents, rows):
