@@ -18,19 +18,20 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.llm.filters import may_hold
 from spendlens.llm.texts import column_bytes, extended, mix, prefix_hashes, slices, span_hashes
-from spendlens.session import ensure_rdd_checkpoint_dir
+from spendlens.session import ensure_rdd_checkpoint_dir, fresh_folder
 
 #: Bytes hashed to choose anchors, and positions among which the least hash is one.
 GRAM = 16
 #: Leading bytes by which suffixes are sorted first.
-HEAD = 8
+HEAD = 4
 _KEY = ["head", "suffix", "around"]
-_SUFFIX = ", ".join(f"{c} long" for c in (*_KEY, "row")) + ", place int"
+_SUFFIX = "head int, suffix long, around long, row long, place int"
 
 
 def _sliding(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -63,10 +64,18 @@ def _anchors(sums: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
 
 def _heads(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     """The first bytes of the suffixes at some positions, as numbers in byte order."""
-    head = np.zeros(len(at), np.uint64)
+    head = np.zeros(len(at), np.uint32)
     for k in range(HEAD):
-        head = head << np.uint64(8) | data[at + k].astype(np.uint64)
-    return (head ^ np.uint64(1 << 63)).view(np.int64)
+        head = head << np.uint32(8) | data[at + k]
+    return (head ^ np.uint32(1 << 31)).view(np.int32)
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """The rows as a table in the shared folder, which takes a fraction of the
+    space of a checkpoint."""
+    path = fresh_folder(rows.sparkSession, "passages")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _repeated(suffixes: DataFrame) -> DataFrame:
@@ -100,13 +109,15 @@ def _repeated(suffixes: DataFrame) -> DataFrame:
             yield found(held, said, edge or 2)
 
     def found(rows, flags, edge):
-        """Rows that repeat, and the first and last of a range in any case."""
+        """Rows that repeat, and the first and last of a range in any case. Only
+        these are compared again and keep their key."""
         edges = np.zeros(rows.num_rows, np.int32)
         edges[0] = edge
-        out = pa.RecordBatch.from_arrays([*rows.columns, pa.array(flags[0]), pa.array(flags[1]), pa.array(edges)], [*rows.schema.names, "settled", "open", "edge"])
-        return out.filter(pa.array(flags.any(axis=0) | (edges > 0)))
+        key = [pc.if_else(pa.array(edges > 0), rows.column(c), None) for c in _KEY]
+        columns = [*key, *rows.columns[len(_KEY) :], pa.array(flags[0]), pa.array(flags[1]), pa.array(edges)]
+        return pa.RecordBatch.from_arrays(columns, [*rows.schema.names, "settled", "open", "edge"]).filter(pa.array(flags.any(axis=0) | (edges > 0)))
 
-    repeats = in_order.mapInArrow(compare, f"{_SUFFIX}, part int, settled boolean, open boolean, edge int").checkpoint()
+    repeats = _stored(in_order.mapInArrow(compare, f"{_SUFFIX}, part int, settled boolean, open boolean, edge int"))
     columns = ["row", "place", "settled", "open"]
     # Two rows per range.
     edges = [e.asDict() for e in repeats.where("edge > 0").orderBy("part", "edge").collect()]
@@ -177,7 +188,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = 400) -> DataFra
     anywhere else, judged on the texts as they are given. Texts are UTF-8
     bytes, a null text has none, and strings never reach into another text.
     """
-    spans = repeated_spans(documents, length).withColumnRenamed("row", "_row").checkpoint()
+    spans = _stored(repeated_spans(documents, length).withColumnRenamed("row", "_row"))
     rows = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
 
     def cut(batches):
