@@ -30,6 +30,8 @@ from spendlens.session import ensure_rdd_checkpoint_dir, fresh_folder
 GRAM = 16
 #: Leading bytes by which suffixes are sorted first.
 HEAD = 4
+#: Bytes of text hashed at a time; the arrays of hashes take many times their size.
+PIECE = 1 << 18
 _KEY = ["head", "suffix", "around"]
 _SUFFIX = "head int, suffix long, around long, row long, place int"
 
@@ -140,7 +142,7 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
 
     def suffixes(batches):
         for whole in batches:
-            for batch in slices(whole, "text"):
+            for batch in slices(whole, "text", PIECE):
                 data, offsets = column_bytes(batch.column("text"))
                 sums = prefix_hashes(data)
                 at = _anchors(sums, offsets, width - GRAM + 1)
@@ -159,7 +161,7 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
 
     def edges(batches):
         for whole in batches:
-            for batch in slices(whole, "text"):
+            for batch in slices(whole, "text", PIECE):
                 data, offsets = column_bytes(batch.column("text"))
                 sums, near = prefix_hashes(data), np.zeros(len(data) + 1, np.int32)
                 for k, places in enumerate(batch.column("places")):
@@ -193,7 +195,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = 400) -> DataFra
 
     def cut(batches):
         for whole in batches:
-            for batch in slices(whole, "text"):
+            for batch in slices(whole, "text", PIECE):
                 columns = [[], [], [], [], []]
                 for text, found in zip(batch.column("text").to_pylist(), batch.column("spans"), strict=True):
                     data = np.frombuffer((text or "").encode(), np.uint8)
