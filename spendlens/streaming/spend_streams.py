@@ -3,7 +3,7 @@ hours and month to date, plus the flattened ingest table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -89,17 +89,32 @@ def hourly_spend(spark: SparkSession, out_path: str) -> DataFrame:
 def rolling_24h_spend(spark: SparkSession, out_path: str, hours: int = 24) -> DataFrame:
     """Cost over [s, s + 24h) for every whole hour s, from the hourly partials.
 
-    Hourly sums are merged first, then each is fanned out to the 24 windows
-    that contain its hour: the fan-out multiplies hourly rows, never line
-    items."""
-    hourly = read_partials(spark, out_path, HOURLY_PARTIAL).groupBy(*HOURLY_KEY).agg(
-        F.sum("micros").alias("micros"), F.sum("lines").alias("lines")
+    An hour enters the window that starts 23 hours before it and leaves the one
+    that starts an hour after it. Running sums over these changes give every
+    window of a project and currency, so only hourly rows are shuffled, once,
+    and not each of them 24 times."""
+    hourly = read_partials(spark, out_path, HOURLY_PARTIAL).repartition("project_id", "currency")
+    enters = F.col("window_start") - F.make_interval(hours=F.lit(hours - 1))
+    leaves = F.col("window_start") + F.make_interval(hours=F.lit(1))
+    changes = hourly.select(
+        "project_id", "currency", "micros", "lines",
+        F.explode(F.array(F.struct(enters.alias("start"), F.lit(1).alias("sign")),
+                          F.struct(leaves.alias("start"), F.lit(-1).alias("sign")))).alias("change"),
+    ).select("project_id", "currency", "micros", "lines", "change.*")
+    in_order = Window.partitionBy("project_id", "currency").orderBy("start")
+    steady = changes.select(
+        "project_id", "currency", "start",
+        F.lead("start").over(in_order).alias("until"),
+        F.sum(F.col("sign") * F.col("micros")).over(in_order).alias("micros"),
+        F.sum(F.when(F.col("micros").isNotNull(), F.col("sign"))).over(in_order).alias("priced"),
+        F.sum(F.col("sign") * F.col("lines")).over(in_order).alias("lines"),
+    ).where((F.col("until") > F.col("start")) & (F.col("lines") > 0))
+    hour = F.make_dt_interval(hours=F.lit(1))
+    return steady.select(
+        F.explode(F.sequence(F.col("start"), F.col("until") - hour, hour)).alias("window_start"),
+        "project_id", "currency",
+        F.when(F.col("priced") > 0, from_micros(F.col("micros"))).alias("cost"), "lines",
     )
-    fanned = hourly.select(
-        F.explode(F.sequence(F.lit(0), F.lit(hours - 1))).alias("k"), "window_start", "project_id", "currency",
-        "micros", "lines",
-    ).withColumn("window_start", F.col("window_start") - F.make_interval(hours=F.col("k")))
-    return _merge(fanned, HOURLY_KEY)
 
 
 def mtd_spend(spark: SparkSession, out_path: str) -> DataFrame:

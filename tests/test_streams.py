@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import shutil
 import tempfile
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -15,7 +16,7 @@ from spendlens.sources import schemas
 from spendlens.sources.tables import read_table, table_path
 from spendlens.streaming import spend_streams
 from spendlens.streaming import notification_streams as NS
-from spendlens.streaming.partials import run_to_completion
+from spendlens.streaming.partials import run_to_completion, write_batch_partition
 
 
 def _split_copy(spark, source_root: Path, name: str, pieces: int, dest: Path) -> Path:
@@ -108,6 +109,26 @@ def test_hourly_streams_count_late_rows(spark, data_root, work, view):
     assert _rows(streamed, cols) == _rows(batch.select(*spend_streams.HOURLY_KEY, F.col("lines").cast("long")), cols)
 
 
+def test_rolling_windows_move_hourly_rows_once(spark, work):
+    """Windows are right across gaps and at exactly 24 hours' distance, and the
+    plan shuffles each hour's row, not its 24 copies."""
+    day = datetime(2026, 3, 1)
+    hours = [(0, "a", 5, 1), (1, "a", -2, 1), (24, "a", 7, 2), (60, "a", 1, 1), (3, None, None, 1)]
+    rows = [(day + timedelta(hours=h), project, "EUR", micros, lines) for h, project, micros, lines in hours]
+    write_batch_partition(spark.createDataFrame(rows, spend_streams.HOURLY_PARTIAL), str(work / "hourly"), 0)
+    expected = {}
+    for hour, project, _, micros, lines in rows:
+        for k in range(24):
+            cost, n = expected.get((hour - timedelta(hours=k), project), (None, 0))
+            cost = cost if micros is None else (cost or 0) + micros
+            expected[hour - timedelta(hours=k), project] = (cost, n + lines)
+    rolling = spend_streams.rolling_24h_spend(spark, str(work / "hourly"))
+    plan = rolling._jdf.queryExecution().executedPlan().toString()
+    found = [((r.window_start, r.project_id), (r.cost if r.cost is None else round(r.cost * 1e6), r.lines)) for r in rolling.collect()]
+    assert len(found) == len(expected) and dict(found) == expected
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_compaction_keeps_results(spark, data_root, work):
     """Compacting between runs, including twice, leaves the merged result
     unchanged and later batches still count."""
