@@ -7,6 +7,7 @@ import os
 import random
 import time
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from spendlens.llm.neighbours import nearest_codes
 from spendlens.llm.passages import remove_repeated_passages
 from spendlens.llm.similarity import similar_groups
 from spendlens.llm.token_counts import TokenCounter, token_counts
+from spendlens.session import storage_root
 
 SCHEMA = "doc_id long, text string, source string"
 ODD = [(900, None, None), (901, "", "a"), (902, "ab" * 300, "a"), (903, " \n\t\n", "b"), (None, "no id here at all", "b"), (7, "one more text under a known id", "a")]
@@ -105,6 +107,26 @@ def test_similar_groups(documents, rows):
     assert Counter(map(tuple, similar_groups(documents).collect())) == expected
 
 
+def test_similar_groups_store_little(spark):
+    """Made-up near copies, compared in small batches: every pair is found, and
+    what the search stores stays near the size of the texts."""
+    chance = random.Random(3)
+    rows = []
+    for k in range(0, 600, 2):
+        words = ["".join(chance.choice("abcdefgh") for _ in range(5)) for _ in range(600)]
+        rows += [(k, " ".join(words)), (k + 1, " ".join([*words[:-1], "changed"]))]
+    size = lambda: sum(f.stat().st_size for f in Path(storage_root(spark)).rglob("*") if f.is_file())
+    before = size()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        found = similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(k, k - k % 2) for k in range(600)]
+    stored = (size() - before) / sum(len(text) for _, text in rows)
+    assert stored < 1.6, stored
+
+
 def test_mix(documents, rows):
     found = mix_sources(documents).collect()
     assert len(found) == len(rows)
