@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import time
 from collections import Counter
 from pathlib import Path
@@ -68,6 +69,22 @@ def test_repeated_passages(documents, rows):
     assert Counter((r.doc_id, bytes(r.kept)) for r in found) == without_repeats([r[:2] for r in rows], 100)
 
 
+def test_repeated_passages_take_one_python_worker_per_task(documents):
+    """No stage runs one Python function on the output of another."""
+    plan = remove_repeated_passages(documents, 100)._jdf.queryExecution().executedPlan().toString()
+    above, functions = [], 0
+    for line in plan.splitlines():
+        name = re.search(r"[A-Z]\w+", line)
+        above = [node for node in above if node[0] < name.start()]
+        stage = [kind for _, kind in above]
+        if name[0] == "MapInArrow":
+            functions += 1
+            last = max((k for k, kind in enumerate(stage) if kind == "Exchange"), default=0)
+            assert "MapInArrow" not in stage[last:], plan
+        above.append((name.start(), name[0]))
+    assert functions
+
+
 def test_passage_in_very_many_places(spark):
     """One made-up passage stands in most documents and spans many ranges of suffixes."""
     chance = random.Random(8)
